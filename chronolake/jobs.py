@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from chronolake.functions.time import to_micros
-from chronolake.plans import dashboard
+from chronolake.plans import analytics, dashboard, sequences
 from chronolake.sources.tables import read_readings, read_rollup
 
 DEFAULT_AS_OF = "2026-03-10T00:00:30+00:00"
@@ -56,3 +56,99 @@ def recent_count(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Dat
 
 def low_fuel_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.low_fuel_alert(read_readings(spark, data_dir))
+
+
+# --- layout, summaries, quality -------------------------------------------
+
+
+
+def rows_per_chunk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.rows_per_chunk(read_readings(spark, data_dir))
+
+
+def daily_vehicle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.daily_vehicle_summary(read_readings(spark, data_dir))
+
+
+def fleet_minute_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.fleet_minute_activity(read_readings(spark, data_dir))
+
+
+def hottest_reading_per_minute(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return analytics.hottest_reading_per_minute(read_readings(spark, data_dir),
+                                                _shift(as_of, -3600), as_of)
+
+
+def position_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.position_grid_density(read_readings(spark, data_dir))
+
+
+def quality_by_chunk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.quality_by_chunk(read_readings(spark, data_dir))
+
+
+def duplicate_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.duplicate_readings_report(read_readings(spark, data_dir))
+
+
+def arrival_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.arrival_lag_stats(read_readings(spark, data_dir))
+
+
+def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_speed_quantiles(read_readings(spark, data_dir))
+
+
+def approx_distinct_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_distinct_vehicles(read_readings(spark, data_dir))
+
+
+def latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.latest_reading(read_readings(spark, data_dir))
+
+
+def latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.latest_position(read_readings(spark, data_dir))
+
+
+def late_rows_missed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.late_rows_missed(read_readings(spark, data_dir))
+
+
+def rollup_freshness(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return analytics.rollup_freshness(read_readings(spark, data_dir), read_rollup(spark, data_dir),
+                                      as_of)
+
+
+def engine_temp_anomaly(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return analytics.engine_temp_anomaly(read_readings(spark, data_dir), as_of)
+
+
+# --- per-vehicle sequences -------------------------------------------------
+
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.reporting_gaps(read_readings(spark, data_dir))
+
+
+def trip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.trip_sessions(read_readings(spark, data_dir))
+
+
+def speed_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.speed_moving_average(read_readings(spark, data_dir))
+
+
+def gapfill_speed_series(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return sequences.gapfill_speed_series(read_readings(spark, data_dir), as_of)
+
+
+def distance_per_vehicle_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.distance_per_vehicle_day(read_readings(spark, data_dir))
+
+
+def refuel_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.refuel_events(read_readings(spark, data_dir))
+
+
+def fuel_empty_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return sequences.fuel_empty_forecast(read_readings(spark, data_dir), as_of)

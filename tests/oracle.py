@@ -34,7 +34,7 @@ def _norm_value(v):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
-        return ts.value // 1000 if hasattr(v, "hour") else str(v)[:10]
+        return ts.value // 1000
     if hasattr(v, "item"):
         return v.item()
     return v
