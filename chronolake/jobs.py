@@ -15,8 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from chronolake.functions.time import to_micros
-from chronolake.plans import analytics, dashboard, sequences
-from chronolake.sources.tables import read_readings, read_rollup
+from chronolake.plans import analytics, dashboard, health, sequences
+from chronolake.sources.tables import (read_chunk_files, read_compaction_log, read_managed_tables,
+                                       read_readings, read_rollup)
 
 DEFAULT_AS_OF = "2026-03-10T00:00:30+00:00"
 HOUR_US = 3_600_000_000
@@ -152,3 +153,42 @@ def refuel_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuel_empty_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return sequences.fuel_empty_forecast(read_readings(spark, data_dir), as_of)
+
+
+# --- storage catalog -------------------------------------------------------
+
+def _catalog(spark: SparkSession, data_dir: str):
+    return (read_chunk_files(spark, data_dir), read_compaction_log(spark, data_dir),
+            read_managed_tables(spark, data_dir))
+
+
+def partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.partition_inventory(*_catalog(spark, data_dir))
+
+
+def chunk_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.chunk_detail(*_catalog(spark, data_dir))
+
+
+def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    files, _, managed = _catalog(spark, data_dir)
+    return health.table_inventory(files, managed)
+
+
+def table_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    files, _, managed = _catalog(spark, data_dir)
+    return health.table_health(files, managed)
+
+
+def compaction_candidates(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return health.compaction_candidates(*_catalog(spark, data_dir), as_of)
+
+
+def retention_candidates(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    files, _, managed = _catalog(spark, data_dir)
+    return health.retention_candidates(files, managed, as_of)
+
+
+def compression_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    files, log, _ = _catalog(spark, data_dir)
+    return health.compression_report(log, files)
