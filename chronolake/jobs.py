@@ -13,9 +13,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-
-from chronolake.functions.time import to_micros
-from chronolake.plans import analytics, dashboard, health, sequences
+from pyspark.sql import functions as F
+
+from chronolake import schema as S
+from chronolake.functions.measures import clamp, quantize
+from chronolake.functions.time import floor_micros, to_micros
+from chronolake.plans import analytics, dashboard, health, maintenance, sequences
+from chronolake.session import new_table_dir
+from chronolake.sources.chunked import scan
 from chronolake.sources.tables import (read_chunk_files, read_compaction_log, read_managed_tables,
                                        read_readings, read_rollup)
 
@@ -192,3 +197,129 @@ def retention_candidates(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
 def compression_report(spark: SparkSession, data_dir: str) -> DataFrame:
     files, log, _ = _catalog(spark, data_dir)
     return health.compression_report(log, files)
+
+
+# --- landing, refresh, compaction, retention ---------------------------------
+
+def _settings(spark: SparkSession, data_dir: str, table_name: str):
+    """One table's settings row (the settings table is small and fixed)."""
+    rows = read_managed_tables(spark, data_dir).where(F.col("table_name") == table_name).collect()
+    if not rows:
+        raise KeyError(f"no settings for table {table_name}")
+    return rows[0]
+
+
+def _land_fresh(spark: SparkSession, data_dir: str, with_quarantine: bool = False):
+    table = new_table_dir(spark, maintenance.RAW_TABLE)
+    quarantine = new_table_dir(spark, "quarantine") if with_quarantine else None
+    maintenance.land(read_readings(spark, data_dir), table, quarantine)
+    return table, quarantine
+
+
+def _store_fresh_rollup(spark: SparkSession, data_dir: str) -> tuple[str, int]:
+    width = int(_settings(spark, data_dir, maintenance.ROLLUP_TABLE)["chunk_width_s"])
+    path = new_table_dir(spark, maintenance.ROLLUP_TABLE)
+    maintenance.store_rollup(read_rollup(spark, data_dir), path, width)
+    return path, width
+
+
+LANDED_COLUMNS = [*S.READING_COLUMNS, S.CHUNK_COL]
+
+
+def land_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, _ = _land_fresh(spark, data_dir, with_quarantine=True)
+    return maintenance.landed(spark, table).select(*LANDED_COLUMNS)
+
+
+def conform_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = new_table_dir(spark, maintenance.RAW_TABLE)
+    maintenance.append_conformed(read_readings(spark, data_dir), table)
+    return maintenance.landed(spark, table).select(*S.READING_COLUMNS)
+
+
+def backfill_history(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                     hours: float = 4) -> DataFrame:
+    table = new_table_dir(spark, maintenance.RAW_TABLE)
+    n = maintenance.backfill(read_readings(spark, data_dir), table, as_of, hours)
+    return spark.createDataFrame([(n,)], "rows_loaded bigint")
+
+
+def pruned_scan(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    table, _ = _land_fresh(spark, data_dir)
+    return scan(spark, table, _shift(as_of, -1800), as_of).select(*LANDED_COLUMNS)
+
+
+def rollup_scan(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    path, width = _store_fresh_rollup(spark, data_dir)
+    return maintenance.scan_rollup(spark, path, _shift(as_of, -3600), as_of, width)
+
+
+def refresh_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    path, width = _store_fresh_rollup(spark, data_dir)
+    lo, hi = maintenance.refresh_window(as_of, dt.timedelta(minutes=10), dt.timedelta(minutes=1))
+    maintenance.refresh(spark, read_readings(spark, data_dir), path, lo, hi, width)
+    return maintenance.read_stored_rollup(spark, path)
+
+
+def rebuild_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    path, width = _store_fresh_rollup(spark, data_dir)
+    lo, hi = maintenance.rebuild_window(as_of, dt.timedelta(minutes=1), dt.timedelta(days=7))
+    maintenance.refresh(spark, read_readings(spark, data_dir), path, lo, hi, width)
+    return maintenance.read_stored_rollup(spark, path)
+
+
+def compact_chunks(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    table, _ = _land_fresh(spark, data_dir)
+    log = new_table_dir(spark, "compaction_log")
+    chosen = maintenance.compaction_plan(spark, table, log, as_of, compress_after_s=3600)
+    return maintenance.compact(spark, table, log, chosen)
+
+
+def compact_all_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, _ = _land_fresh(spark, data_dir)
+    log = new_table_dir(spark, "compaction_log")
+    return maintenance.compact(spark, table, log, maintenance.all_chunks(spark, table))
+
+
+def expire_chunks(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    table, _ = _land_fresh(spark, data_dir)
+    maintenance.expire(spark, table, maintenance.expire_plan(spark, table, as_of, 7 * 86400))
+    return maintenance.landed(spark, table).select(*LANDED_COLUMNS)
+
+
+def maintain_tables(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Refresh, then compact, then expire, with each table's own settings;
+    returns the action taken on every chunk that existed beforehand."""
+    raw_cfg = _settings(spark, data_dir, maintenance.RAW_TABLE)
+    roll_cfg = _settings(spark, data_dir, maintenance.ROLLUP_TABLE)
+    table, _ = _land_fresh(spark, data_dir)
+    rollup_path, width = _store_fresh_rollup(spark, data_dir)
+    return maintenance.maintain(
+        spark, table, new_table_dir(spark, "compaction_log"), rollup_path, as_of,
+        chunk_width_s=int(raw_cfg["chunk_width_s"]),
+        compress_after_s=raw_cfg["compress_after_s"], drop_after_s=raw_cfg["drop_after_s"],
+        refresh_start_s=roll_cfg["refresh_start_offset_s"],
+        refresh_end_s=roll_cfg["refresh_end_offset_s"], rollup_chunk_s=width)
+
+
+def reconcile_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    a = to_micros(as_of)
+    lo = floor_micros(a, 3600) - HOUR_US
+    hi = floor_micros(a - 60_000_000, 60)
+    return maintenance.reconcile(read_readings(spark, data_dir), read_rollup(spark, data_dir), lo, hi)
+
+
+def quantize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quantize(S.valid_readings(read_readings(spark, data_dir)).select(*S.READING_COLUMNS))
+
+
+def clamp_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clamp(S.valid_readings(read_readings(spark, data_dir)).select(*S.READING_COLUMNS))
+
+
+def out_of_range_readings(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Writes the rule breakers to a quarantine table and returns it."""
+    path = new_table_dir(spark, "quarantine_out_of_range")
+    analytics.out_of_range_readings(read_readings(spark, data_dir), as_of) \
+        .write.mode("append").parquet(path)
+    return spark.read.schema(analytics.OUT_OF_RANGE_SCHEMA).parquet(path)

@@ -189,6 +189,10 @@ def out_of_range_readings(readings: DataFrame, as_of, max_age=dt.timedelta(days=
             .where(F.col("reason").isNotNull()))
 
 
+OUT_OF_RANGE_SCHEMA = ", ".join(
+    [f"{f.name} {f.dataType.simpleString()}" for f in S.LANDED_SCHEMA.fields] + ["reason string"])
+
+
 OUT_OF_RANGE_READINGS_SQL = """
 SELECT * FROM (
   SELECT time, vehicle_id, speed_kph, fuel_pct, engine_temp, latitude, longitude,

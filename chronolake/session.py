@@ -62,6 +62,19 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+_CREATED_IN_RUN: set[str] = set()
+
+
 def new_table_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unused folder under the work root for one run's table."""
-    return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unused folder under the work root for one run's table.
+
+    Folders handed out here are remembered: only they may have chunks removed
+    by this process (retention, emptied partitions).
+    """
+    path = f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    _CREATED_IN_RUN.add(path.rstrip("/"))
+    return path
+
+
+def created_in_run(path: str) -> bool:
+    return path.rstrip("/") in _CREATED_IN_RUN

@@ -9,7 +9,7 @@ prunes row groups).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,17 +31,22 @@ def with_chunk(df: DataFrame, width_s: int = HOUR, time_col: str = S.TIME) -> Da
 
 
 def write_chunked(df: DataFrame, path: str, width_s: int = HOUR, time_col: str = S.TIME,
-                  mode: str = "append", key_col: str | None = S.KEY) -> None:
+                  mode: str = "append", key_col: str | None = S.KEY,
+                  observation: Observation | None = None) -> None:
     """Write rows into their chunks under ``path``.
 
     Range partitioning on (chunk, key) keeps the file count near
     ``partitions + chunks`` and splits a hot chunk over several tasks,
     unlike hashing on the chunk alone, which sends each chunk to one task.
+    An ``observation`` counts the rows written; it sits after the shuffle,
+    so the sampling pass of range partitioning does not count them again.
     """
     out = with_chunk(df, width_s, time_col)
     order = [S.CHUNK_COL] + ([key_col] if key_col else [])
-    (out.repartitionByRange(*order)
-        .write.mode(mode)
+    out = out.repartitionByRange(*order)
+    if observation is not None:
+        out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
+    (out.write.mode(mode)
         .option("compression", "snappy")
         .partitionBy(S.CHUNK_COL)
         .parquet(path))
@@ -96,3 +101,46 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
             .load(root)
             .select(F.col("path"), F.col("length").alias("size_bytes"),
                     F.col("modificationTime").alias("modified_at")))
+
+
+CHUNK_DIR_PATTERN = r"/chunk_start=(-?[0-9]+)/"
+
+
+def chunk_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Per chunk of a table: epoch-second start, bytes and data file paths."""
+    files = list_files(spark, root).where(F.col("path").endswith(".parquet"))
+    return (files.withColumn("chunk_s", F.regexp_extract("path", CHUNK_DIR_PATTERN, 1)
+                             .try_cast("long"))
+                 .where(F.col("chunk_s").isNotNull())
+                 .groupBy("chunk_s")
+                 .agg(F.sum("size_bytes").alias("bytes"), F.collect_list("path").alias("files")))
+
+
+def replace_chunks(spark: SparkSession, content: DataFrame, path: str, touched: list[int]) -> None:
+    """Make each chunk in ``touched`` hold exactly ``content``'s rows for it.
+
+    ``content`` carries ``chunk_start`` in epoch seconds. It is checkpointed
+    first, so the write never reads the files it replaces; chunks are then
+    swapped by dynamic partition overwrite, which leaves every other chunk
+    alone. A touched chunk left with no rows is removed.
+    """
+    content = content.checkpoint(eager=True)
+    present = {r[0] for r in content.select(S.CHUNK_COL).distinct().collect()}
+    (content.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(S.CHUNK_COL)
+        .parquet(path))
+    for chunk in sorted(set(touched) - present):
+        remove_chunk(spark, path, chunk)
+
+
+def remove_chunk(spark: SparkSession, root: str, chunk_s: int) -> bool:
+    """Delete one chunk directory of a table created by this run."""
+    from chronolake.session import created_in_run
+    if not created_in_run(root):
+        raise PermissionError(
+            f"{root} was not created by this run; chunk removal is limited to such tables")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{S.CHUNK_COL}={int(chunk_s)}")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.delete(hpath, True)) if fs.exists(hpath) else False
