@@ -312,3 +312,72 @@ def maintain(spark: SparkSession, table_path: str, log_path: str, rollup_path: s
         action = F.when(end <= F.lit(now_s - drop_after_s), "drop").otherwise(action)
     return before.select(F.timestamp_seconds("chunk_s").alias("chunk_start"), "row_count",
                          action.alias("action"))
+
+
+# --- expected results over the raw tables, in DuckDB -------------------------
+
+LANDED_READINGS_SQL = """
+SELECT time, vehicle_id, speed_kph, fuel_pct, engine_temp, latitude, longitude,
+       time_bucket(INTERVAL '1 hour', time) AS chunk_start
+FROM vehicle_readings WHERE time IS NOT NULL AND vehicle_id IS NOT NULL
+"""
+
+PRUNED_SCAN_SQL = LANDED_READINGS_SQL + """
+  AND time > TIMESTAMPTZ '2026-03-09 23:30:30+00' AND time <= TIMESTAMPTZ '2026-03-10 00:00:30+00'
+"""
+
+ROLLUP_SCAN_SQL = """
+SELECT * FROM minute_rollup
+WHERE bucket > TIMESTAMPTZ '2026-03-09 23:00:30+00' AND bucket <= TIMESTAMPTZ '2026-03-10 00:00:30+00'
+"""
+
+_FRESH_ROLLUP_SQL = """
+SELECT time_bucket(INTERVAL '1 minute', time) AS bucket, vehicle_id,
+       avg(speed_kph) AS avg_speed, max(speed_kph) AS max_speed,
+       avg(engine_temp) AS avg_engine_temp, min(fuel_pct) AS min_fuel_pct, count(*) AS reading_count
+FROM vehicle_readings
+WHERE time IS NOT NULL AND vehicle_id IS NOT NULL
+  AND time >= TIMESTAMPTZ '{lo}' AND time < TIMESTAMPTZ '{hi}'
+GROUP BY 1, 2
+"""
+
+_REFRESHED_SQL = """
+SELECT * FROM minute_rollup WHERE bucket < TIMESTAMPTZ '{lo}' OR bucket >= TIMESTAMPTZ '{hi}'
+UNION ALL
+""" + _FRESH_ROLLUP_SQL
+
+REFRESH_ROLLUP_SQL = _REFRESHED_SQL.format(lo="2026-03-09 23:51:00+00", hi="2026-03-09 23:59:00+00")
+
+REBUILD_ROLLUP_SQL = _REFRESHED_SQL.format(lo="2026-03-03 00:00:00+00", hi="2026-03-09 23:59:00+00")
+
+BACKFILL_HISTORY_SQL = """
+SELECT count(*) AS rows_loaded FROM vehicle_readings
+WHERE vehicle_id IS NOT NULL AND time >= TIMESTAMPTZ '2026-03-09 20:00:30+00'
+  AND time < TIMESTAMPTZ '2026-03-10 00:00:30+00'
+"""
+
+EXPIRE_CHUNKS_SQL = LANDED_READINGS_SQL + """
+  AND time_bucket(INTERVAL '1 hour', time) + INTERVAL '1 hour'
+      > TIMESTAMPTZ '2026-03-10 00:00:30+00' - INTERVAL '7 days'
+"""
+
+MAINTAIN_TABLES_SQL = """
+SELECT time_bucket(INTERVAL '1 hour', time) AS chunk_start, count(*) AS row_count,
+  CASE WHEN time_bucket(INTERVAL '1 hour', time) + INTERVAL '1 hour'
+            <= TIMESTAMPTZ '2026-03-10 00:00:30+00' - INTERVAL '7 days' THEN 'drop'
+       WHEN time_bucket(INTERVAL '1 hour', time) + INTERVAL '1 hour'
+            <= TIMESTAMPTZ '2026-03-10 00:00:30+00' - INTERVAL '1 hour' THEN 'compact'
+       ELSE 'keep' END AS action
+FROM vehicle_readings WHERE time IS NOT NULL AND vehicle_id IS NOT NULL
+GROUP BY 1
+"""
+
+CLAMP_READINGS_SQL = """
+SELECT time, vehicle_id,
+       CASE WHEN speed_kph IS NULL THEN NULL ELSE least(120.0, greatest(0.0, speed_kph)) END AS speed_kph,
+       CASE WHEN fuel_pct IS NULL THEN NULL ELSE greatest(0.0, fuel_pct) END AS fuel_pct,
+       CASE WHEN engine_temp IS NULL THEN NULL ELSE least(120.0, greatest(70.0, engine_temp)) END
+         AS engine_temp,
+       latitude, longitude
+FROM vehicle_readings WHERE time IS NOT NULL AND vehicle_id IS NOT NULL
+"""

@@ -12,20 +12,7 @@ from tests.oracle import assert_same, duck, rows
 
 AS_OF = "2026-03-10T00:00:30+00:00"
 
-LANDED_SQL = """
-SELECT time, vehicle_id, speed_kph, fuel_pct, engine_temp, latitude, longitude,
-       time_bucket(INTERVAL '1 hour', time) AS chunk_start
-FROM vehicle_readings WHERE time IS NOT NULL AND vehicle_id IS NOT NULL
-"""
-
-ROLLUP_SQL = """
-SELECT time_bucket(INTERVAL '1 minute', time) AS bucket, vehicle_id,
-       avg(speed_kph) AS avg_speed, max(speed_kph) AS max_speed,
-       avg(engine_temp) AS avg_engine_temp, min(fuel_pct) AS min_fuel_pct, count(*) AS reading_count
-FROM vehicle_readings
-WHERE time IS NOT NULL AND vehicle_id IS NOT NULL AND time >= TIMESTAMPTZ '{lo}' AND time < TIMESTAMPTZ '{hi}'
-GROUP BY 1, 2
-"""
+LANDED_SQL = M.LANDED_READINGS_SQL
 
 
 def assert_prunes_chunks(df):
@@ -35,14 +22,6 @@ def assert_prunes_chunks(df):
     assert "(chunk_start#" in scan_line.split("PartitionFilters:")[1].split("]")[0]
 
 
-def refreshed_sql(lo, hi):
-    return f"""
-SELECT * FROM minute_rollup WHERE bucket < TIMESTAMPTZ '{lo}' OR bucket >= TIMESTAMPTZ '{hi}'
-UNION ALL
-{ROLLUP_SQL.format(lo=lo, hi=hi)}
-"""
-
-
 def test_land_keeps_every_valid_row(spark, odd):
     assert_same(jobs.land_readings(spark, odd), duck(odd, LANDED_SQL))
 
@@ -60,23 +39,18 @@ def test_land_quarantines_the_rest(spark, odd):
 
 def test_pruned_scan_matches_and_prunes(spark, sf001):
     got = jobs.pruned_scan(spark, sf001)
-    sql = LANDED_SQL + """ AND time > TIMESTAMPTZ '2026-03-09 23:30:30+00'
-                           AND time <= TIMESTAMPTZ '2026-03-10 00:00:30+00'"""
-    assert_same(got, duck(sf001, sql))
+    assert_same(got, duck(sf001, M.PRUNED_SCAN_SQL))
     assert_prunes_chunks(got)
 
 
 def test_rollup_scan(spark, sf001):
-    sql = """SELECT * FROM minute_rollup WHERE bucket > TIMESTAMPTZ '2026-03-09 23:00:30+00'
-             AND bucket <= TIMESTAMPTZ '2026-03-10 00:00:30+00'"""
     got = jobs.rollup_scan(spark, sf001)
-    assert_same(got, duck(sf001, sql))
+    assert_same(got, duck(sf001, M.ROLLUP_SCAN_SQL))
     assert_prunes_chunks(got)
 
 
 def test_refresh_rollup_replaces_window_only(spark, odd):
-    lo, hi = "2026-03-09 23:51:00+00", "2026-03-09 23:59:00+00"
-    assert_same(jobs.refresh_rollup(spark, odd), duck(odd, refreshed_sql(lo, hi)))
+    assert_same(jobs.refresh_rollup(spark, odd), duck(odd, M.REFRESH_ROLLUP_SQL))
 
 
 def test_refresh_is_idempotent(spark, sf001):
@@ -96,15 +70,11 @@ def test_refresh_rejects_short_window():
 
 
 def test_rebuild_rollup(spark, sf001):
-    lo, hi = "2026-03-03 00:00:00+00", "2026-03-09 23:59:00+00"
-    assert_same(jobs.rebuild_rollup(spark, sf001), duck(sf001, refreshed_sql(lo, hi)))
+    assert_same(jobs.rebuild_rollup(spark, sf001), duck(sf001, M.REBUILD_ROLLUP_SQL))
 
 
 def test_backfill_counts_half_open_range(spark, odd):
-    got = jobs.backfill_history(spark, odd).collect()[0]["rows_loaded"]
-    exp = duck(odd, """SELECT count(*) FROM vehicle_readings WHERE vehicle_id IS NOT NULL
-        AND time >= TIMESTAMPTZ '2026-03-09 20:00:30+00' AND time < TIMESTAMPTZ '2026-03-10 00:00:30+00'""")
-    assert got == exp.iloc[0, 0]
+    assert_same(jobs.backfill_history(spark, odd), duck(odd, M.BACKFILL_HISTORY_SQL))
 
 
 def test_conform_fails_whole_batch_and_writes_nothing(spark, sf0001):
@@ -158,23 +128,16 @@ def test_compacted_chunk_is_clustered(spark, sf0001):
 
 
 def test_expire_drops_whole_chunks(spark, odd):
-    sql = LANDED_SQL + """ AND time_bucket(INTERVAL '1 hour', time) + INTERVAL '1 hour'
-                           > TIMESTAMPTZ '2026-03-10 00:00:30+00' - INTERVAL '7 days'"""
-    assert_same(jobs.expire_chunks(spark, odd), duck(odd, sql))
+    assert_same(jobs.expire_chunks(spark, odd), duck(odd, M.EXPIRE_CHUNKS_SQL))
 
 
 def test_maintain_tables(spark, sf001):
-    got = jobs.maintain_tables(spark, sf001)
-    exp = duck(sf001, """
-        SELECT time_bucket(INTERVAL '1 hour', time) AS chunk_start, count(*) AS row_count,
-          CASE WHEN time_bucket(INTERVAL '1 hour', time) + INTERVAL '1 hour'
-                    <= TIMESTAMPTZ '2026-03-10 00:00:30+00' - INTERVAL '7 days' THEN 'drop'
-               WHEN time_bucket(INTERVAL '1 hour', time) + INTERVAL '1 hour'
-                    <= TIMESTAMPTZ '2026-03-10 00:00:30+00' - INTERVAL '1 hour' THEN 'compact'
-               ELSE 'keep' END AS action
-        FROM vehicle_readings WHERE time IS NOT NULL AND vehicle_id IS NOT NULL GROUP BY 1""")
-    assert_same(got, exp)
+    assert_same(jobs.maintain_tables(spark, sf001), duck(sf001, M.MAINTAIN_TABLES_SQL))
 
 
 def test_reconcile_rollup(spark, odd):
     assert_same(jobs.reconcile_rollup(spark, odd), duck(odd, M.RECONCILE_ROLLUP_SQL))
+
+
+def test_clamp_readings(spark, odd):
+    assert_same(jobs.clamp_readings(spark, odd), duck(odd, M.CLAMP_READINGS_SQL))
