@@ -120,13 +120,13 @@ def refresh(spark: SparkSession, raw: DataFrame, rollup_path: str, lo: int, hi:
                    bucket_s)
     first_chunk = floor_micros(lo, rollup_chunk_s) // MICROS
     last_chunk = floor_micros(hi - 1, rollup_chunk_s) // MICROS
-    touched = list(range(first_chunk, last_chunk + 1, rollup_chunk_s))
-    stored = read_chunked(spark, rollup_path, S.ROLLUP_FILE_SCHEMA) \
-        if path_exists(spark, rollup_path) else None
     content = with_chunk(fresh, rollup_chunk_s, "bucket")
-    if stored is not None:
-        kept = (stored.where(F.col(S.CHUNK_COL).between(first_chunk, last_chunk))
-                      .where((F.col("bucket") < ts_lit(lo)) | (F.col("bucket") >= ts_lit(hi))))
+    touched: list[int] = []
+    if path_exists(spark, rollup_path):
+        stored = (read_chunked(spark, rollup_path, S.ROLLUP_FILE_SCHEMA)
+                  .where(F.col(S.CHUNK_COL).between(first_chunk, last_chunk)))
+        touched = [int(r[0]) for r in stored.select(S.CHUNK_COL).distinct().collect()]
+        kept = stored.where((F.col("bucket") < ts_lit(lo)) | (F.col("bucket") >= ts_lit(hi)))
         content = kept.select(*S.ROLLUP_COLUMNS, S.CHUNK_COL).unionByName(content)
     replace_chunks(spark, content, rollup_path, touched)
 

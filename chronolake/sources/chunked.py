@@ -116,31 +116,32 @@ def chunk_sizes(spark: SparkSession, root: str) -> DataFrame:
                  .agg(F.sum("size_bytes").alias("bytes"), F.collect_list("path").alias("files")))
 
 
-def replace_chunks(spark: SparkSession, content: DataFrame, path: str, touched: list[int]) -> None:
-    """Make each chunk in ``touched`` hold exactly ``content``'s rows for it.
-
-    ``content`` carries ``chunk_start`` in epoch seconds. It is checkpointed
-    first, so the write never reads the files it replaces; chunks are then
-    swapped by dynamic partition overwrite, which leaves every other chunk
-    alone. A touched chunk left with no rows is removed.
+def replace_chunks(spark: SparkSession, content: DataFrame, path: str, touched: list[int],
+                   part_col: str = S.CHUNK_COL) -> None:
+    """Make each partition in ``touched`` hold exactly ``content``'s rows for it.
+
+    ``content`` carries the partition column. It is checkpointed first, so
+    the write never reads the files it replaces; partitions are then swapped
+    by dynamic partition overwrite, which leaves every other one alone. A
+    touched partition left with no rows is removed.
     """
     content = content.checkpoint(eager=True)
-    present = {r[0] for r in content.select(S.CHUNK_COL).distinct().collect()}
+    present = {r[0] for r in content.select(part_col).distinct().collect()}
     (content.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(S.CHUNK_COL)
+        .partitionBy(part_col)
         .parquet(path))
-    for chunk in sorted(set(touched) - present):
-        remove_chunk(spark, path, chunk)
+    for value in sorted(set(touched) - present):
+        remove_chunk(spark, path, value, part_col)
 
 
-def remove_chunk(spark: SparkSession, root: str, chunk_s: int) -> bool:
-    """Delete one chunk directory of a table created by this run."""
+def remove_chunk(spark: SparkSession, root: str, value: int, part_col: str = S.CHUNK_COL) -> bool:
+    """Delete one partition directory of a table created by this run."""
     from chronolake.session import created_in_run
     if not created_in_run(root):
         raise PermissionError(
             f"{root} was not created by this run; chunk removal is limited to such tables")
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{S.CHUNK_COL}={int(chunk_s)}")
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{part_col}={int(value)}")
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.delete(hpath, True)) if fs.exists(hpath) else False
