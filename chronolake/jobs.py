@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chronolake import schema as S
 from chronolake.functions.measures import clamp, quantize
 from chronolake.functions.time import floor_micros, to_micros
-from chronolake.plans import analytics, dashboard, health, maintenance, sequences
+from chronolake.plans import analytics, dashboard, health, maintenance, places, sequences
 from chronolake.session import new_table_dir
 from chronolake.sources.chunked import scan
 from chronolake.sources.tables import (read_chunk_files, read_compaction_log, read_managed_tables,
@@ -323,3 +323,7 @@ def out_of_range_readings(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     analytics.out_of_range_readings(read_readings(spark, data_dir), as_of) \
         .write.mode("append").parquet(path)
     return spark.read.schema(analytics.OUT_OF_RANGE_SCHEMA).parquet(path)
+
+
+def stop_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.stop_location_clusters(spark, read_readings(spark, data_dir))
