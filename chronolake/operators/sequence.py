@@ -52,13 +52,19 @@ def consecutive_pairs(df: DataFrame, keys: list[str], order: list[str], carry: l
     return inner.unionByName(border)
 
 
-def assign_sessions(df: DataFrame, key: str, time_col: str, gap_s: float,
-                    slice_s: int = DEFAULT_SLICE_S, out_col: str = "session_start") -> DataFrame:
-    """Tag each row with the start time of its session: sessions of a key
-    split wherever a reading follows the previous one by more than ``gap_s``
-    (equal times never split).
-
-    Returns the input columns plus ``out_col`` and the slice column.
+def session_partials(df: DataFrame, key: str, time_col: str, gap_s: float,
+                     aggs: list[Column], slice_s: int = DEFAULT_SLICE_S,
+                     out_col: str = "session_start") -> DataFrame:
+    """Partial aggregates of sessions: a key's readings split wherever one
+    follows the previous by more than ``gap_s`` (equal times never split).
+
+    The row-level window runs once, per (key, slice); it only finds the
+    breaks inside each slice. Rows are then aggregated per (key, slice,
+    piece) with ``aggs`` and checkpointed, and everything after works on
+    that small table: a window over each key's slices decides which pieces
+    continue a session begun in an earlier slice. Returns ``key``,
+    ``out_col``, the slice column, ``_min``/``_max`` (first and last time of
+    the piece) and the ``aggs`` columns; merge pieces per (key, ``out_col``).
     """
     gap_us = int(gap_s * MICROS)
     sliced = with_slice(df, time_col, slice_s)
@@ -66,27 +72,27 @@ def assign_sessions(df: DataFrame, key: str, time_col: str, gap_s: float,
     w = Window.partitionBy(key, SLICE).orderBy(time_col)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev = F.lag(t_us).over(w)
-    tagged = (sliced
-              .withColumn("_is_break", prev.isNotNull() & ((t_us - prev) > gap_us))
-              .withColumn("_seg", F.last(F.when(F.col("_is_break"), F.col(time_col)), True)
-                          .over(running)))
-    summary = (tagged.groupBy(key, SLICE)
-                     .agg(F.min(time_col).alias("_min"), F.max(time_col).alias("_max"),
-                          F.max("_seg").alias("_last_break")))
+    is_break = prev.isNotNull() & ((t_us - prev) > gap_us)
+    tagged = sliced.withColumn("_seg", F.last(F.when(is_break, F.col(time_col)), True).over(running))
+    partials = (tagged.groupBy(key, SLICE, "_seg")
+                .agg(F.min(time_col).alias("_min"), F.max(time_col).alias("_max"), *aggs)
+                .checkpoint(eager=True))
+    summary = (partials.groupBy(key, SLICE)
+               .agg(F.min("_min").alias("_smin"), F.max("_max").alias("_smax"),
+                    F.max("_seg").alias("_last_break")))
     ws = Window.partitionBy(key).orderBy(SLICE)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
-    prev_max = F.lag("_max").over(ws)
-    first_starts = prev_max.isNull() | ((F.unix_micros("_min") - F.unix_micros(prev_max)) > gap_us)
+    prev_max = F.lag("_smax").over(ws)
+    first_starts = prev_max.isNull() | ((F.unix_micros("_smin") - F.unix_micros(prev_max)) > gap_us)
     summary = (summary.withColumn("_first_starts", first_starts)
-                      .withColumn("_carry", F.coalesce(F.col("_last_break"),
-                                                       F.when(F.col("_first_starts"), F.col("_min"))))
-                      .withColumn("_inherited", F.last("_carry", True).over(before))
-                      .withColumn("_lead_start", F.when(F.col("_first_starts"), F.col("_min"))
-                                  .otherwise(F.col("_inherited")))
-                      .select(key, SLICE, "_lead_start"))
-    return (tagged.join(summary, [key, SLICE], "inner")
-                  .withColumn(out_col, F.coalesce(F.col("_seg"), F.col("_lead_start")))
-                  .drop("_is_break", "_seg", "_lead_start"))
+               .withColumn("_carry", F.coalesce(F.col("_last_break"),
+                                                F.when(F.col("_first_starts"), F.col("_smin"))))
+               .withColumn("_inherited", F.last("_carry", True).over(before))
+               .select(key, SLICE, F.when(F.col("_first_starts"), F.col("_smin"))
+                       .otherwise(F.col("_inherited")).alias("_lead_start")))
+    return (partials.join(summary, [key, SLICE], "inner")
+            .withColumn(out_col, F.coalesce(F.col("_seg"), F.col("_lead_start")))
+            .drop("_seg", "_lead_start"))
 
 
 def trailing_mean(df: DataFrame, key: str, time_col: str, value_col: str, width_s: float,
@@ -115,10 +121,13 @@ def trailing_mean(df: DataFrame, key: str, time_col: str, value_col: str, width_
                 .drop("_halo", SLICE))
 
 
-def first_last_value(time: Column, value: Column):
-    """Aggregates giving the value at the earliest time (ties: highest value)
-    and at the latest time (ties: lowest value), skipping NULL values."""
-    keyed = F.when(value.isNotNull(), F.struct(time.alias("t"), (-value).alias("nv")))
-    first = -F.min(keyed)["nv"]
-    last = -F.max(keyed)["nv"]
-    return first, last
+def earliest_value(time: Column, value: Column) -> Column:
+    """Mergeable aggregate: (time, -value) of the earliest non-NULL value,
+    ties to the highest value. Merge with ``min``; read with ``-x.nv``."""
+    return F.min(F.when(value.isNotNull(), F.struct(time.alias("t"), (-value).alias("nv"))))
+
+
+def latest_value(time: Column, value: Column) -> Column:
+    """Mergeable aggregate: (time, -value) of the latest non-NULL value,
+    ties to the lowest value. Merge with ``max``; read with ``-x.nv``."""
+    return F.max(F.when(value.isNotNull(), F.struct(time.alias("t"), (-value).alias("nv"))))

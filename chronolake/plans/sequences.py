@@ -16,8 +16,9 @@ from chronolake import schema as S
 from chronolake.functions.measures import haversine_km
 from chronolake.functions.time import (MICROS, epoch_seconds, floor_micros, floor_time,
                                        seconds_between, to_micros, ts_lit, utc_date)
-from chronolake.operators.sequence import (DEFAULT_SLICE_S, SLICE, assign_sessions,
-                                           consecutive_pairs, first_last_value, trailing_mean)
+from chronolake.operators.sequence import (DEFAULT_SLICE_S, SLICE, consecutive_pairs,
+                                           earliest_value, latest_value, session_partials,
+                                           trailing_mean)
 
 MINUTE = 60
 GAP_S = 300.0
@@ -55,16 +56,18 @@ def trip_sessions(readings: DataFrame, gap_s: float = GAP_S,
     that found the trip, then the partial summaries are merged per trip.
     """
     rows = S.valid_readings(readings).select(S.KEY, S.TIME, "speed_kph", "fuel_pct")
-    tagged = assign_sessions(rows, S.KEY, S.TIME, gap_s, slice_s, "trip_start")
-    first_fuel, last_fuel = first_last_value(F.col(S.TIME), F.col("fuel_pct"))
-    return (tagged.groupBy(S.KEY, "trip_start")
-            .agg(F.max(S.TIME).alias("trip_end"),
-                 F.count(F.lit(1)).alias("readings"),
-                 F.max("speed_kph").alias("max_speed"),
-                 F.count("fuel_pct").alias("_fuel_rows"),
-                 first_fuel.alias("_first"), last_fuel.alias("_last"))
+    t, fuel = F.col(S.TIME), F.col("fuel_pct")
+    pieces = session_partials(rows, S.KEY, S.TIME, gap_s, [
+        F.count(F.lit(1)).alias("n"), F.max("speed_kph").alias("vmax"),
+        F.count("fuel_pct").alias("nf"),
+        earliest_value(t, fuel).alias("f0"), latest_value(t, fuel).alias("f1")], slice_s,
+        "trip_start")
+    return (pieces.groupBy(S.KEY, "trip_start")
+            .agg(F.max("_max").alias("trip_end"), F.sum("n").alias("readings"),
+                 F.max("vmax").alias("max_speed"), F.sum("nf").alias("_fuel_rows"),
+                 F.min("f0").alias("f0"), F.max("f1").alias("f1"))
             .select(S.KEY, "trip_start", "trip_end", "readings", "max_speed",
-                    F.when(F.col("_fuel_rows") >= 2, F.col("_first") - F.col("_last"))
+                    F.when(F.col("_fuel_rows") >= 2, F.col("f1.nv") - F.col("f0.nv"))
                     .alias("fuel_used")))
 
 
@@ -236,24 +239,38 @@ def fuel_empty_forecast(readings: DataFrame, as_of, lookback=dt.timedelta(days=7
     rows = (S.valid_readings(readings)
             .where((F.col(S.TIME) >= ts_lit(a - lb)) & (F.col(S.TIME) <= ts_lit(a)))
             .select(S.KEY, S.TIME, "fuel_pct"))
-    tagged = assign_sessions(rows, S.KEY, S.TIME, gap_s, slice_s, "trip_start")
     point = F.col("fuel_pct").between(0.0, 100.0)
-    x = F.when(point, seconds_between(S.TIME, "trip_start"))
+    # x: seconds since the start of the row's slice; shifted to the trip start below
+    x = F.when(point, seconds_between(S.TIME, F.timestamp_seconds(
+        F.floor(F.unix_seconds(S.TIME) / slice_s) * slice_s)))
     y = F.when(point, F.col("fuel_pct"))
-    trips = (tagged.groupBy(S.KEY, "trip_start")
-             .agg(F.max(S.TIME).alias("trip_end"),
-                  F.count(y).alias("points"),
-                  F.min(F.when(point, F.col(S.TIME))).alias("_t0"),
-                  F.max(F.when(point, F.col(S.TIME))).alias("_t1"),
-                  F.regr_slope(y, x).alias("b"), F.regr_intercept(y, x).alias("a")))
+    pieces = session_partials(rows, S.KEY, S.TIME, gap_s, [
+        F.count(y).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
+        F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"),
+        F.min(F.when(point, F.col(S.TIME))).alias("p0"),
+        F.max(F.when(point, F.col(S.TIME))).alias("p1")], slice_s, "trip_start")
+    d = seconds_between(SLICE, "trip_start")
+    n = F.coalesce(F.col("n"), F.lit(0))
+    sx, sy = F.coalesce(F.col("sx"), F.lit(0.0)), F.coalesce(F.col("sy"), F.lit(0.0))
+    sxy, sxx = F.coalesce(F.col("sxy"), F.lit(0.0)), F.coalesce(F.col("sxx"), F.lit(0.0))
+    trips = (pieces.groupBy(S.KEY, "trip_start")
+             .agg(F.max("_max").alias("trip_end"), F.sum(n).alias("points"),
+                  F.sum(sx + n * d).alias("Sx"), F.sum(sy).alias("Sy"),
+                  F.sum(sxy + d * sy).alias("Sxy"),
+                  F.sum(sxx + 2 * d * sx + n * d * d).alias("Sxx"),
+                  F.min("p0").alias("_t0"), F.max("p1").alias("_t1")))
+    N = F.col("points").cast("double")
+    b = (N * F.col("Sxy") - F.col("Sx") * F.col("Sy")) / (N * F.col("Sxx") - F.col("Sx") ** 2)
     latest = Window.partitionBy(S.KEY).orderBy(F.col("trip_start").desc())
-    fit_at_end = F.col("a") + F.col("b") * seconds_between("trip_end", "trip_start")
     return (trips.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
-            .where((F.col("points") >= min_points) & (F.col("_t0") < F.col("_t1"))
-                   & (F.col("b") < 0))
+            .where((F.col("points") >= min_points) & (F.col("_t0") < F.col("_t1")))
+            .withColumn("b", b)
+            .withColumn("a", (F.col("Sy") - F.col("b") * F.col("Sx")) / N)
+            .where(F.col("b") < 0)
             .select(S.KEY, "trip_start", "points",
                     (F.col("b") * 3600).alias("slope_pct_per_hour"),
-                    (-fit_at_end / F.col("b") / 3600).alias("hours_to_empty")))
+                    (-(F.col("a") + F.col("b") * seconds_between("trip_end", "trip_start"))
+                     / F.col("b") / 3600).alias("hours_to_empty")))
 
 
 FUEL_EMPTY_FORECAST_SQL = """
