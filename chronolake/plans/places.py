@@ -43,7 +43,7 @@ def _cell_id(prefix: str = ""):
 
 
 def stop_location_clusters(spark: SparkSession, readings: DataFrame, max_speed_kph: float = 2.0,
-                           cell_deg: float = 0.001, min_readings: int = 20, min_visits: int = 3,
+                           cell_deg: float = 0.002, min_readings: int = 10, min_visits: int = 2,
                            max_rounds: int = 30) -> DataFrame:
     """Clusters of dense stationary cells: centre, cells, readings, vehicles
     and visits (distinct vehicle-hours)."""

@@ -244,33 +244,37 @@ def fuel_empty_forecast(readings: DataFrame, as_of, lookback=dt.timedelta(days=7
     x = F.when(point, seconds_between(S.TIME, F.timestamp_seconds(
         F.floor(F.unix_seconds(S.TIME) / slice_s) * slice_s)))
     y = F.when(point, F.col("fuel_pct"))
+    # centred moments per piece (numerically stable built-ins), merged per trip below
     pieces = session_partials(rows, S.KEY, S.TIME, gap_s, [
-        F.count(y).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"),
+        F.count(y).alias("n"), F.avg(x).alias("mx"), F.avg(y).alias("my"),
+        (F.var_pop(x) * F.count(y)).alias("m2x"), (F.covar_pop(x, y) * F.count(y)).alias("cxy"),
         F.min(F.when(point, F.col(S.TIME))).alias("p0"),
         F.max(F.when(point, F.col(S.TIME))).alias("p1")], slice_s, "trip_start")
-    d = seconds_between(SLICE, "trip_start")
-    n = F.coalesce(F.col("n"), F.lit(0))
-    sx, sy = F.coalesce(F.col("sx"), F.lit(0.0)), F.coalesce(F.col("sy"), F.lit(0.0))
-    sxy, sxx = F.coalesce(F.col("sxy"), F.lit(0.0)), F.coalesce(F.col("sxx"), F.lit(0.0))
-    trips = (pieces.groupBy(S.KEY, "trip_start")
-             .agg(F.max("_max").alias("trip_end"), F.sum(n).alias("points"),
-                  F.sum(sx + n * d).alias("Sx"), F.sum(sy).alias("Sy"),
-                  F.sum(sxy + d * sy).alias("Sxy"),
-                  F.sum(sxx + 2 * d * sx + n * d * d).alias("Sxx"),
+    trip = Window.partitionBy(S.KEY, "trip_start")
+    mx = F.col("mx") + seconds_between(SLICE, "trip_start")
+    n = F.col("n").cast("double")
+    trips = (pieces.where(F.col("n") > 0)
+             .withColumn("mx", mx)
+             .withColumn("tmx", F.sum(n * F.col("mx")).over(trip) / F.sum(n).over(trip))
+             .withColumn("tmy", F.sum(n * F.col("my")).over(trip) / F.sum(n).over(trip))
+             .groupBy(S.KEY, "trip_start", "tmx", "tmy")
+             .agg(F.sum("n").alias("points"),
+                  F.sum(F.col("m2x") + n * (F.col("mx") - F.col("tmx")) ** 2).alias("M2x"),
+                  F.sum(F.col("cxy") + n * (F.col("mx") - F.col("tmx")) * (F.col("my") - F.col("tmy")))
+                  .alias("Cxy"),
                   F.min("p0").alias("_t0"), F.max("p1").alias("_t1")))
-    N = F.col("points").cast("double")
-    b = (N * F.col("Sxy") - F.col("Sx") * F.col("Sy")) / (N * F.col("Sxx") - F.col("Sx") ** 2)
+    ends = pieces.groupBy(S.KEY, "trip_start").agg(F.max("_max").alias("trip_end"))
     latest = Window.partitionBy(S.KEY).orderBy(F.col("trip_start").desc())
-    return (trips.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
+    b = F.col("Cxy") / F.col("M2x")
+    fit_at_end = F.col("tmy") + F.col("b") * (seconds_between("trip_end", "trip_start") - F.col("tmx"))
+    return (ends.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
+            .join(trips, [S.KEY, "trip_start"], "inner")
             .where((F.col("points") >= min_points) & (F.col("_t0") < F.col("_t1")))
             .withColumn("b", b)
-            .withColumn("a", (F.col("Sy") - F.col("b") * F.col("Sx")) / N)
             .where(F.col("b") < 0)
             .select(S.KEY, "trip_start", "points",
                     (F.col("b") * 3600).alias("slope_pct_per_hour"),
-                    (-(F.col("a") + F.col("b") * seconds_between("trip_end", "trip_start"))
-                     / F.col("b") / 3600).alias("hours_to_empty")))
+                    (-fit_at_end / F.col("b") / 3600).alias("hours_to_empty")))
 
 
 FUEL_EMPTY_FORECAST_SQL = """
@@ -288,18 +292,19 @@ WITH r AS (
                          RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS trip
   FROM flagged
 ), last_trip AS (
-  SELECT * FROM numbered n
+  SELECT *, (epoch_us(time) - epoch_us(min(time) OVER (PARTITION BY vehicle_id))) / 1e6 AS x
+  FROM numbered n
   WHERE trip = (SELECT max(trip) FROM numbered m WHERE m.vehicle_id = n.vehicle_id)
 ), fit AS (
-  SELECT vehicle_id, min(time) AS trip_start, max(time) AS trip_end,
+  SELECT vehicle_id, min(time) AS trip_start, max(x) AS x_end,
          count(*) FILTER (WHERE fuel_pct BETWEEN 0 AND 100) AS points,
          count(DISTINCT time) FILTER (WHERE fuel_pct BETWEEN 0 AND 100) AS times,
-         regr_slope(fuel_pct, epoch_us(time) / 1e6) FILTER (WHERE fuel_pct BETWEEN 0 AND 100) AS b,
-         regr_intercept(fuel_pct, epoch_us(time) / 1e6) FILTER (WHERE fuel_pct BETWEEN 0 AND 100) AS a
+         regr_slope(fuel_pct, x) FILTER (WHERE fuel_pct BETWEEN 0 AND 100) AS b,
+         regr_intercept(fuel_pct, x) FILTER (WHERE fuel_pct BETWEEN 0 AND 100) AS a
   FROM last_trip GROUP BY vehicle_id
 )
 SELECT vehicle_id, trip_start, points, 3600 * b AS slope_pct_per_hour,
-       -(a + b * epoch_us(trip_end) / 1e6) / b / 3600 AS hours_to_empty
+       -(a + b * x_end) / b / 3600 AS hours_to_empty
 FROM fit WHERE points >= 10 AND times >= 2 AND b < 0
 """
 

@@ -35,5 +35,4 @@ CASES = [
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_duckdb(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
-    rel = 1e-6 if name == "fuel_empty_forecast" else 1e-9
-    assert_same(job(spark, data_dir), duck(data_dir, sql), rel=rel)
+    assert_same(job(spark, data_dir), duck(data_dir, sql))

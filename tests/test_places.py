@@ -21,7 +21,8 @@ def made_up_fleet(spark):
 
 
 def test_depots_found_and_adjacent_cells_merged(spark):
-    got = stop_location_clusters(spark, made_up_fleet(spark)).orderBy("center_latitude").collect()
+    got = stop_location_clusters(spark, made_up_fleet(spark), cell_deg=0.001, min_readings=20,
+                                 min_visits=3).orderBy("center_latitude").collect()
     assert len(got) == 2
     first, second = got
     assert first.cells == 2 and first.stationary_readings == 320 and first.vehicles == 4
@@ -33,4 +34,4 @@ def test_depots_found_and_adjacent_cells_merged(spark):
 def test_runs_on_table(spark, sf001):
     df = jobs.stop_location_clusters(spark, sf001)
     rows = df.collect()
-    assert all(r.stationary_readings >= 20 and r.visits >= 3 for r in rows)
+    assert rows and all(r.stationary_readings >= 10 and r.visits >= 2 for r in rows)
