@@ -126,6 +126,10 @@ def rollup_freshness(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
                                       as_of)
 
 
+def vehicle_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.vehicle_utilization(read_readings(spark, data_dir))
+
+
 def engine_temp_anomaly(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return analytics.engine_temp_anomaly(read_readings(spark, data_dir), as_of)
 

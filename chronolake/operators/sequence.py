@@ -96,7 +96,7 @@ def session_partials(df: DataFrame, key: str, time_col: str, gap_s: float,
 
 
 def trailing_mean(df: DataFrame, key: str, time_col: str, value_col: str, width_s: float,
-                  out_col: str, slice_s: int = 3600) -> DataFrame:
+                  out_col: str, slice_s: int = 900) -> DataFrame:
     """Mean of ``value_col`` over rows of the same key with time in
     ``(t - width, t]``, for every row, equal-time rows included.
 

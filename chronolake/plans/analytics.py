@@ -390,3 +390,30 @@ WHERE n >= 30 AND s > 0
   AND time <= TIMESTAMPTZ '2026-03-10 00:00:30+00'
   AND abs((engine_temp - m) / s) > 4
 """
+
+
+def vehicle_utilization(readings: DataFrame, moving_kph: float = 2.0) -> DataFrame:
+    """Per UTC day and vehicle: minutes with any reading, minutes with a
+    moving reading (speed above ``moving_kph``) and their ratio."""
+    per_minute = (S.valid_readings(readings)
+                  .groupBy(utc_date(S.TIME).alias("day"), S.KEY,
+                           floor_time(S.TIME, MINUTE).alias("minute"))
+                  .agg(F.max(F.when(F.col("speed_kph") > moving_kph, 1).otherwise(0)).alias("moving")))
+    return (per_minute.groupBy("day", S.KEY)
+            .agg(F.count(F.lit(1)).alias("active_minutes"),
+                 F.sum("moving").cast("long").alias("moving_minutes"))
+            .withColumn("moving_share", F.col("moving_minutes") / F.col("active_minutes")))
+
+
+VEHICLE_UTILIZATION_SQL = """
+WITH m AS (
+  SELECT CAST(timezone('UTC', time) AS DATE) AS day, vehicle_id,
+         time_bucket(INTERVAL '1 minute', time) AS minute,
+         max(CASE WHEN speed_kph > 2 THEN 1 ELSE 0 END) AS moving
+  FROM vehicle_readings WHERE time IS NOT NULL AND vehicle_id IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT day, vehicle_id, count(*) AS active_minutes, sum(moving)::BIGINT AS moving_minutes,
+       sum(moving) / count(*) AS moving_share
+FROM m GROUP BY 1, 2
+"""

@@ -96,7 +96,7 @@ GROUP BY vehicle_id, trip
 
 
 def speed_moving_average(readings: DataFrame, width_s: float = GAP_S,
-                         slice_s: int = 3600) -> DataFrame:
+                         slice_s: int = 900) -> DataFrame:
     """For every reading with a speed: the mean speed of the vehicle over the
     trailing ``width_s`` seconds, the reading and its equal-time peers included."""
     rows = (S.valid_readings(readings).where(F.col("speed_kph").isNotNull())

@@ -20,6 +20,7 @@ CASES = [
     ("late_rows_missed", jobs.late_rows_missed, analytics.LATE_ROWS_MISSED_SQL),
     ("rollup_freshness", jobs.rollup_freshness, analytics.ROLLUP_FRESHNESS_SQL),
     ("engine_temp_anomaly", jobs.engine_temp_anomaly, analytics.ENGINE_TEMP_ANOMALY_SQL),
+    ("vehicle_utilization", jobs.vehicle_utilization, analytics.VEHICLE_UTILIZATION_SQL),
     ("reporting_gaps", jobs.reporting_gaps, sequences.REPORTING_GAPS_SQL),
     ("trip_sessions", jobs.trip_sessions, sequences.TRIP_SESSIONS_SQL),
     ("speed_moving_average", jobs.speed_moving_average, sequences.SPEED_MOVING_AVERAGE_SQL),
