@@ -2,7 +2,7 @@ import pytest
 
 from chronolake import jobs
 from chronolake.plans import analytics, sequences
-from tests.oracle import assert_same, duck
+from tests.duck_compare import assert_same, duck
 
 CASES = [
     ("rows_per_chunk", jobs.rows_per_chunk, analytics.ROWS_PER_CHUNK_SQL),

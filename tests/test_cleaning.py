@@ -7,7 +7,7 @@ from chronolake import jobs
 from chronolake import schema as S
 from chronolake.functions.measures import QUANTIZE_DIGITS, clamp, quantize
 from chronolake.plans import analytics
-from tests.oracle import assert_same, duck
+from tests.duck_compare import assert_same, duck
 
 
 def test_quantize_rounds_to_nearest_and_is_idempotent(spark, odd):

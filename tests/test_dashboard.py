@@ -2,7 +2,7 @@ import pytest
 
 from chronolake import jobs
 from chronolake.plans import dashboard
-from tests.oracle import assert_same, duck
+from tests.duck_compare import assert_same, duck
 
 CASES = [
     ("avg_speed_raw", jobs.avg_speed_raw, dashboard.AVG_SPEED_RAW_SQL, ["bucket"]),

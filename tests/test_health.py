@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from chronolake import jobs
 from chronolake.functions.format import percent_saved, pretty_size
 from chronolake.plans import health
-from tests.oracle import assert_same, duck
+from tests.duck_compare import assert_same, duck
 
 CASES = [
     ("partition_inventory", jobs.partition_inventory, health.PARTITION_INVENTORY_SQL, None),

@@ -8,7 +8,7 @@ from chronolake import schema as S
 from chronolake.plans import maintenance as M
 from chronolake.session import new_table_dir
 from chronolake.sources.chunked import read_chunked
-from tests.oracle import assert_same, duck, rows
+from tests.duck_compare import assert_same, duck, rows
 
 AS_OF = "2026-03-10T00:00:30+00:00"
 

@@ -14,7 +14,7 @@ from chronolake import jobs
 from chronolake.plans import analytics, dashboard, maintenance
 from chronolake.session import new_table_dir
 from chronolake.streaming import ingest, rollup, state
-from tests.oracle import assert_same, duck
+from tests.duck_compare import assert_same, duck
 
 
 def write_arrivals(spark, data_dir, root, first, last, slot_s=86400):
