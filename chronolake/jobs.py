@@ -275,14 +275,18 @@ def rebuild_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> D
 def compact_chunks(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     table, _ = _land_fresh(spark, data_dir)
     log = new_table_dir(spark, "compaction_log")
-    chosen = maintenance.compaction_plan(spark, table, log, as_of, compress_after_s=3600)
-    return maintenance.compact(spark, table, log, chosen)
+    listing = maintenance.listing_now(spark, table)
+    chosen = maintenance.compaction_plan(spark, table, log, as_of, compress_after_s=3600,
+                                         listing=listing)
+    return maintenance.compact(spark, table, log, chosen, listing=listing)
 
 
 def compact_all_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     table, _ = _land_fresh(spark, data_dir)
     log = new_table_dir(spark, "compaction_log")
-    return maintenance.compact(spark, table, log, maintenance.all_chunks(spark, table))
+    listing = maintenance.listing_now(spark, table)
+    chosen = maintenance.all_chunks(spark, table, listing)
+    return maintenance.compact(spark, table, log, chosen, listing=listing)
 
 
 def expire_chunks(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

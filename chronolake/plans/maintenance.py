@@ -154,7 +154,7 @@ def _chunk_ids(df: DataFrame) -> list[int]:
 
 def compact(spark: SparkSession, table_path: str, log_path: str, chunk_ids: list[int],
             table_name: str = RAW_TABLE, segment_by: str = S.KEY,
-            width_s: int = HOUR) -> DataFrame:
+            width_s: int = HOUR, listing: DataFrame | None = None) -> DataFrame:
     """Rewrite the given chunks clustered by ``segment_by``, newest time first,
     as zstd Parquet; append one log entry per chunk with bytes before and
     after and the files written. Returns ``chunk_start, row_count,
@@ -164,7 +164,8 @@ def compact(spark: SparkSession, table_path: str, log_path: str, chunk_ids: list
         return spark.createDataFrame([], report_schema)
     rows = read_chunked(spark, table_path).where(F.col(S.CHUNK_COL).isin(chunk_ids))
     before = (rows.groupBy(F.col(S.CHUNK_COL).alias("chunk_s")).agg(F.count(F.lit(1)).alias("row_count"))
-              .join(chunk_sizes(spark, table_path).select("chunk_s", F.col("bytes").alias("bytes_before")),
+              .join(chunk_sizes(spark, table_path, listing)
+                    .select("chunk_s", F.col("bytes").alias("bytes_before")),
                     "chunk_s")
               .checkpoint(eager=True))
     clustered = (rows.repartitionByRange(S.CHUNK_COL, segment_by)
@@ -174,7 +175,8 @@ def compact(spark: SparkSession, table_path: str, log_path: str, chunk_ids: list
         .option("compression", "zstd")
         .partitionBy(S.CHUNK_COL)
         .parquet(table_path))
-    after = (chunk_sizes(spark, table_path).where(F.col("chunk_s").isin(chunk_ids))
+    after = (chunk_sizes(spark, table_path, listing_now(spark, table_path))
+             .where(F.col("chunk_s").isin(chunk_ids))
              .select("chunk_s", F.col("bytes").alias("bytes_after"), "files"))
     report = before.join(after, "chunk_s").checkpoint(eager=True)
     (report.select(F.lit(table_name).alias("table_name"),
@@ -186,26 +188,35 @@ def compact(spark: SparkSession, table_path: str, log_path: str, chunk_ids: list
                          "bytes_before", "bytes_after")
 
 
+def listing_now(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table's storage listing, materialised so that later changes to
+    the table do not alter it."""
+    return list_files(spark, table_path).checkpoint(eager=True)
+
+
 def compaction_plan(spark: SparkSession, table_path: str, log_path: str, as_of,
                     compress_after_s: int = 3600, width_s: int = HOUR,
-                    table_name: str = RAW_TABLE) -> list[int]:
+                    table_name: str = RAW_TABLE, listing: DataFrame | None = None) -> list[int]:
     """Chunks whose range ended at least ``compress_after_s`` before as_of
     and that are not compacted yet, as epoch-second ids."""
     settings = table_settings(spark, table_path, table_name, width_s, compress_after_s)
-    plan = health.compaction_candidates(list_files(spark, table_path), read_log(spark, log_path),
+    files = listing if listing is not None else list_files(spark, table_path)
+    plan = health.compaction_candidates(files, read_log(spark, log_path),
                                         settings, as_of, table_name)
     return _chunk_ids(plan.select(F.unix_seconds("range_start").alias("chunk_s")))
 
 
-def all_chunks(spark: SparkSession, table_path: str) -> list[int]:
-    return _chunk_ids(chunk_sizes(spark, table_path))
+def all_chunks(spark: SparkSession, table_path: str, listing: DataFrame | None = None) -> list[int]:
+    return _chunk_ids(chunk_sizes(spark, table_path, listing))
 
 
 def expire_plan(spark: SparkSession, table_path: str, as_of, drop_after_s: int = 7 * 86400,
-                width_s: int = HOUR, table_name: str = RAW_TABLE) -> list[int]:
+                width_s: int = HOUR, table_name: str = RAW_TABLE,
+                listing: DataFrame | None = None) -> list[int]:
     """Chunks whose whole range ended at least ``drop_after_s`` before as_of."""
     settings = table_settings(spark, table_path, table_name, width_s, None, drop_after_s)
-    plan = health.retention_candidates(list_files(spark, table_path), settings, as_of, table_name)
+    files = listing if listing is not None else list_files(spark, table_path)
+    plan = health.retention_candidates(files, settings, as_of, table_name)
     return _chunk_ids(plan.select(F.unix_seconds("range_start").alias("chunk_s")))
 
 
@@ -296,12 +307,15 @@ def maintain(spark: SparkSession, table_path: str, log_path: str, rollup_path: s
                                 dt.timedelta(seconds=refresh_end_s))
         raw = scan(spark, table_path, lo - 1, hi - 1, chunk_width_s)
         refresh(spark, raw, rollup_path, lo, hi, rollup_chunk_s)
-    dropping = (expire_plan(spark, table_path, as_of, drop_after_s, chunk_width_s)
+    listing = listing_now(spark, table_path)
+    dropping = (expire_plan(spark, table_path, as_of, drop_after_s, chunk_width_s,
+                            listing=listing)
                 if drop_after_s is not None else [])
     if compress_after_s is not None:
-        aged = compaction_plan(spark, table_path, log_path, as_of, compress_after_s, chunk_width_s)
+        aged = compaction_plan(spark, table_path, log_path, as_of, compress_after_s, chunk_width_s,
+                               listing=listing)
         compact(spark, table_path, log_path, sorted(set(aged) - set(dropping)),
-                width_s=chunk_width_s)
+                width_s=chunk_width_s, listing=listing)
     expire(spark, table_path, dropping)
     end = F.col("chunk_s") + F.lit(chunk_width_s)
     now_s = to_micros(as_of) / MICROS

@@ -106,9 +106,11 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 CHUNK_DIR_PATTERN = r"/chunk_start=(-?[0-9]+)/"
 
 
-def chunk_sizes(spark: SparkSession, root: str) -> DataFrame:
-    """Per chunk of a table: epoch-second start, bytes and data file paths."""
-    files = list_files(spark, root).where(F.col("path").endswith(".parquet"))
+def chunk_sizes(spark: SparkSession, root: str, listing: DataFrame | None = None) -> DataFrame:
+    """Per chunk of a table: epoch-second start, bytes and data file paths.
+    ``listing`` reuses an earlier storage listing of the same table."""
+    files = (listing if listing is not None else list_files(spark, root)) \
+        .where(F.col("path").endswith(".parquet"))
     return (files.withColumn("chunk_s", F.regexp_extract("path", CHUNK_DIR_PATTERN, 1)
                              .try_cast("long"))
                  .where(F.col("chunk_s").isNotNull())
