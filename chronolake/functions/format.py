@@ -34,3 +34,8 @@ def percent_saved(before: Column, after: Column) -> Column:
     exact = F.when((F.abs(num) * 2 + b) < tenths * b * 2, tenths - 1).otherwise(tenths)
     signed = F.when(num < 0, -exact).otherwise(exact)
     return F.when(b != 0, signed.cast("double") / F.lit(10.0))
+
+
+def qualified_name(schema: Column, name: Column) -> Column:
+    """``schema.name`` label of a chunk or table (generated names need no quoting)."""
+    return F.format_string("%s.%s", schema, name)

@@ -41,6 +41,7 @@ def write_chunked(df: DataFrame, path: str, width_s: int = HOUR, time_col: str =
     An ``observation`` counts the rows written; it sits after the shuffle,
     so the sampling pass of range partitioning does not count them again.
     """
+    pushdown_timestamps(df.sparkSession)
     out = with_chunk(df, width_s, time_col)
     order = [S.CHUNK_COL] + ([key_col] if key_col else [])
     out = out.repartitionByRange(*order)
@@ -52,6 +53,13 @@ def write_chunked(df: DataFrame, path: str, width_s: int = HOUR, time_col: str =
         .parquet(path))
 
 
+def pushdown_timestamps(spark: SparkSession) -> None:
+    """Write Parquet timestamps as INT64 micros: row-group statistics of the
+    legacy INT96 encoding cannot serve time filters."""
+    if spark.conf.get("spark.sql.parquet.outputTimestampType", "INT96") == "INT96":
+        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
 def read_chunked(spark: SparkSession, path: str,
                  file_schema: T.StructType = S.LANDED_FILE_SCHEMA) -> DataFrame:
     """Read a chunked table with its schema; ``chunk_start`` stays epoch seconds."""

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chronolake import jobs
-from chronolake.functions.format import percent_saved, pretty_size
+from chronolake.functions.format import percent_saved, pretty_size, qualified_name
 from chronolake.plans import health
 from tests.duck_compare import assert_same, duck
 
@@ -42,3 +42,9 @@ def test_percent_saved_rounding(spark):
     df = spark.createDataFrame([(b, a) for b, a, _ in cases], "b long, a long")
     got = [r[0] for r in df.select(percent_saved(F.col("b"), F.col("a"))).collect()]
     assert got == [e for _, _, e in cases]
+
+
+def test_qualified_name(spark):
+    df = spark.createDataFrame([("fleet", "chunk_start=1772323200")], "s string, n string")
+    assert df.select(qualified_name(F.col("s"), F.col("n"))).collect()[0][0] == \
+        "fleet.chunk_start=1772323200"
