@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chronolake.llm import token_files
+from chronolake.llm import decontamination, token_files
 from chronolake.sources.tables import table_path
 
 END_ID = 2
@@ -25,3 +26,15 @@ def token_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_files.read_documents(
         token_files.write_tokens(read(spark, data_dir, "documents"), vocabulary, END_ID))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in benchmark passages, and from which items."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(docs, read(spark, data_dir, "benchmark"))
+    hits = F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
+    return found.select("doc_id", "found").select(
+        "doc_id", F.col("found.n_words").alias("n_words"), hits.alias("n_hit"),
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "found.items").cast("binary"), 256).alias("items_sha256"),
+        (hits > 0).alias("contaminated"))
