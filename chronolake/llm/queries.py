@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronolake.llm import decontamination, token_files
+from chronolake.llm import decontamination, shingle_join, token_files
 from chronolake.sources.tables import table_path
 
 END_ID = 2
@@ -38,3 +38,8 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "found.items").cast("binary"), 256).alias("items_sha256"),
         (hits > 0).alias("contaminated"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word runs."""
+    return shingle_join.similar_documents(read(spark, data_dir, "documents")).drop("set_id")
