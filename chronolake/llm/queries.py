@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronolake.llm import decontamination, shingle_join, token_files
+from chronolake.llm import decontamination, shingle_join, suffix_tree, token_files
 from chronolake.sources.tables import table_path
 
 END_ID = 2
@@ -43,3 +43,13 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word runs."""
     return shingle_join.similar_documents(read(spark, data_dir, "documents")).drop("set_id")
+
+
+def fold(number: int, folds: int = 5) -> Column:
+    """True for documents whose id falls in one of the folds; a null id is in fold 0."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds == number
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model and word-frequency scores of all documents; one fold in five is held out."""
+    return suffix_tree.score_texts(read(spark, data_dir, "documents"), fold(1))

@@ -33,6 +33,7 @@ from chronolake.llm.words import (IS_SPACED_WORD, U64, mix, shingles, split_word
 NGRAM_WORDS = 5
 PERCENT = 75
 BLOCK_NGRAMS = 4_000_000        # n-grams of a block that one task compares
+CENTRE_QUERIES = 8              # queries among which a block's centre is chosen
 BROADCAST_ROWS = 1_000_000      # candidate keys sent to all tasks; more are joined by a shuffle
 
 
@@ -111,6 +112,7 @@ class PrefixTree:
         self.order = np.array(sorted(range(len(paths)), key=lambda i: paths[i].astype(">u4").tobytes()))
         self.paths = [paths[i] for i in self.order]
         self.sizes = self.sizes[self.order]
+        self.lengths = np.array([len(p) for p in self.paths])
         self.shared = np.zeros(len(paths), np.int64)   # beginning shared with the path before
         for i in range(1, len(paths)):
             a, b = self.paths[i - 1], self.paths[i]
@@ -118,22 +120,19 @@ class PrefixTree:
             differ = a[:short] != b[:short]
             self.shared[i] = differ.argmax() if differ.any() else short
         self.member = np.zeros(len(values), bool)
-        self.overlap = np.zeros(max(map(len, self.paths)) + 1, np.int64)
-        # Sets made of common members first: they join most of a group at once.
-        self.weight = np.array([count[np.argsort(count, kind="stable")][p].sum() / max(len(p), 1)
-                                for p in self.paths])
+        self.overlap = np.zeros(self.lengths.max() + 1, np.int64)
 
     def partners(self, query: int, among: np.ndarray) -> list[int]:
         """Places in ``among`` (ascending) whose set reaches the threshold with ``query``."""
         t, size, found = self.percent, int(self.sizes[query]), []
-        among = among[(self.sizes[among] * 100 >= t * size) & (self.sizes[among] * t <= 100 * size)]
+        # Members that no other set has cannot overlap: at the root, these many are left.
+        most = np.minimum(self.lengths[query], self.lengths[among])
+        among = among[most * (100 + t) >= t * (size + self.sizes[among])]
         if not len(among):
             return found
-        common = np.minimum.reduceat(self.shared, np.concatenate([[0], among[:-1] + 1]))
+        common = np.zeros(len(among), np.int64)     # beginning shared with the candidate before
         if len(among) > 1:
-            # Each stretch runs from after the previous candidate up to this one.
-            common = np.array([self.shared[a + 1:b + 1].min() for a, b in zip(among, among[1:])])
-            common = np.concatenate([[0], common])
+            common[1:] = np.minimum.reduceat(self.shared[:among[-1] + 1], among[:-1] + 1)
         self.member[self.paths[query]] = True
         spare = (100 - t) * size // t       # members a partner may have that the query lacks
         known, dead = 0, None
@@ -158,19 +157,22 @@ class PrefixTree:
 def group_sets(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     """A group number per set: sets joined by chains of similar sets share one.
 
-    Every pair of sets in different groups has been ruled out: sets of the
-    first query's group are not queried themselves, but all others are, and
-    against all sets outside their own group.
+    Every pair of sets in different groups has been ruled out: once a set with
+    many partners is known, the sets of its group need no query of their own;
+    all others are compared with every set outside their group.
     """
     tree = PrefixTree(sets, percent)
     group = np.arange(len(sets))
-    queries = np.argsort(-tree.weight, kind="stable").tolist()
-    for query in queries:
-        if query != queries[0] and group[query] == group[queries[0]]:
+    centre, most = -1, 0
+    # Sets with the fewest members of their own are the likeliest centres.
+    for turn, query in enumerate(np.argsort(tree.lengths / np.maximum(tree.sizes, 1))[::-1].tolist()):
+        if turn >= CENTRE_QUERIES and centre >= 0 and group[query] == group[centre]:
             continue
         found = tree.partners(query, np.flatnonzero(group != group[query]))
         if found:
             group[np.isin(group, group[found])] = group[query]
+            if turn < CENTRE_QUERIES and len(found) > most:
+                centre, most = query, len(found)
     out = np.empty(len(sets), np.int64)
     out[tree.order] = group
     return out
