@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronolake.llm import decontamination, shingle_join, suffix_tree, token_files
+from chronolake.llm import decontamination, sharding, shingle_join, suffix_tree, token_files, toxicity
 from chronolake.sources.tables import table_path
 
 END_ID = 2
@@ -53,3 +53,22 @@ def fold(number: int, folds: int = 5) -> Column:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model and word-frequency scores of all documents; one fold in five is held out."""
     return suffix_tree.score_texts(read(spark, data_dir, "documents"), fold(1))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of all documents, learned without the labels of fold 0."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    score = toxicity.fit(docs, read(spark, data_dir, "labels"), ~fold(0))
+    return docs.select("doc_id", fold(0).alias("held_out"), score("text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document in 24 shards of near-equal bytes."""
+    docs = read(spark, data_dir, "documents").select(
+        "doc_id", sharding.text_size().alias("size"), sharding.text_key().alias("group_key"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    placed = docs.join(sharding.shard_groups(docs.select("group_key", "size")), "group_key")
+    return sharding.slots(placed, ["doc_id", "text_crc32"]).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
