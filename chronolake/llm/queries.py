@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronolake.llm import decontamination, sharding, shingle_join, suffix_tree, token_files, toxicity
+from chronolake.llm import (decontamination, embedding_links, mixing, repeated_passages, sharding,
+                            shingle_join, suffix_tree, token_files, toxicity)
 from chronolake.sources.tables import table_path
 
 END_ID = 2
@@ -42,7 +43,8 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word runs."""
-    return shingle_join.similar_documents(read(spark, data_dir, "documents")).drop("set_id")
+    return shingle_join.similar_documents(read(spark, data_dir, "documents")).select(
+        "doc_id", "n_shingles", "component_id")
 
 
 def fold(number: int, folds: int = 5) -> Column:
@@ -72,3 +74,29 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.slots(placed, ["doc_id", "text_crc32"]).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups among all embeddings with a cosine of 0.9 or more."""
+    return embedding_links.linked_vectors(read(spark, data_dir, "embeddings"))
+
+
+def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domain of each labelled document: its language and quality mark."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "lang")
+    return read(spark, data_dir, "labels").join(docs, "doc_id").select(
+        "doc_id", F.concat("lang", F.lit("/"), F.col("quality").cast("string")).alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate of every document in a mix that raises small domains."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    mixture = mixing.fit_mixture(docs, labelled_domains(spark, data_dir))
+    return mixing.rated_documents(docs, mixture).select("doc_id", "mix.*", mixing.copies("mix.rate").alias("copies"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, as word ranges."""
+    found = repeated_passages.repeated_passages(read(spark, data_dir, "documents"))
+    words = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
+    return found.select("doc_id", words.alias("n_repeated"), "spans")

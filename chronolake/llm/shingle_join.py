@@ -58,8 +58,8 @@ def _sizes(size: int):
             found = [(len(s), set_id(s)) for _, s in ngram_sets(batch["text"], size)]
             counts, ids = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(ids, pa.int64())],
-                ["doc_id", "n_shingles", "set_id"])
+                [batch["doc_id"], batch["text_key"], pa.array(counts, pa.int64()), pa.array(ids, pa.int64())],
+                ["doc_id", "text_key", "n_shingles", "set_id"])
     return sizes
 
 
@@ -190,7 +190,7 @@ def _joined(percent: int):
 
 def _candidates(docs: DataFrame, sized: DataFrame, size: int, percent: int) -> DataFrame:
     """``set_id``, ``ngrams`` of the sets that may have a partner other than their equals."""
-    single = (docs.mapInArrow(_half_of_ngrams(size), "ngram long, set_id long")
+    single = (docs.select("text").mapInArrow(_half_of_ngrams(size), "ngram long, set_id long")
               .groupBy("ngram").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other"))
               .filter("set_id = other").groupBy("set_id").agg(F.count("*").alias("single")))
     left = (sized.filter("n_shingles > 0")
@@ -200,7 +200,7 @@ def _candidates(docs: DataFrame, sized: DataFrame, size: int, percent: int) -> D
     left = stored(left.select("doc_id", F.col("set_id").alias("wanted")), "candidates")
     keys = left.select("doc_id").distinct()
     keys = F.broadcast(keys) if left.count() <= BROADCAST_ROWS else keys
-    texts = docs.join(keys, docs["doc_id"].eqNullSafe(keys["doc_id"]), "left_semi")
+    texts = docs.select("doc_id", "text").join(keys, docs["doc_id"].eqNullSafe(keys["doc_id"]), "left_semi")
     sets = texts.mapInArrow(_whole_sets(size), "set_id long, ngrams array<long>")
     # Repeated document ids may bring sets that are not wanted, or one set twice.
     return stored(sets.join(left.select(F.col("wanted").alias("set_id")), "set_id", "left_semi")
@@ -222,7 +222,9 @@ def _blocks(sets: DataFrame, percent: int) -> DataFrame:
 
 def similar_documents(docs: DataFrame, ngram_words: int = NGRAM_WORDS, percent: int = PERCENT,
                       block_ngrams: int = BLOCK_NGRAMS) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``set_id``, ``component_id``.
+    """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``.
+
+    ``root`` names the group itself and ``text_key`` is the text's xxhash64.
 
     Words are runs of characters other than ASCII blanks, with A-Z lower-cased.
     A text's set holds its distinct runs of ``ngram_words`` words, or all its
@@ -236,8 +238,9 @@ def similar_documents(docs: DataFrame, ngram_words: int = NGRAM_WORDS, percent:
     A block of more than ``block_ngrams`` n-grams is compared in parts, each
     pair of parts in a task of its own, and the parts' groups are joined.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.expr(texts_as_binary()).alias("text"))
-    sized = stored(docs.mapInArrow(_sizes(ngram_words), "doc_id long, n_shingles long, set_id long"),
+    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"),
+                       F.expr(texts_as_binary()).alias("text"))
+    sized = stored(docs.mapInArrow(_sizes(ngram_words), "doc_id long, text_key long, n_shingles long, set_id long"),
                    "ngram_sets")
     sets = _candidates(docs, sized, ngram_words, percent)
     placed = sets.join(_blocks(sets, percent).withColumnRenamed("node", "set_id"), "set_id")
@@ -258,5 +261,28 @@ def similar_documents(docs: DataFrame, ngram_words: int = NGRAM_WORDS, percent:
         "root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")))
     least = full.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return full.join(least, "root", "left").select(
-        "doc_id", "n_shingles", "set_id",
+        "doc_id", "text_key", "n_shingles", "root",
         F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame, ngram_words: int = NGRAM_WORDS, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one row of each group of similar texts, columns unchanged.
+
+    The row with the smallest ``doc_id`` stays; among rows with that id, one.
+    Null and wordless texts all stay.
+    """
+    docs = docs.withColumn("_text", F.xxhash64("text"))
+    groups = similar_documents(docs, ngram_words, percent).filter("n_shingles > 0")
+    rows = groups.groupBy("root", "doc_id", "text_key").agg(F.count("*").alias("n"))
+    kept = stored(rows.groupBy("root").agg(F.min(F.struct("doc_id", "text_key", "n")).alias("row"))
+                  .select(F.col("row.doc_id").alias("_id"), F.col("row.text_key").alias("_key"),
+                          F.col("row.n").alias("_n")), "kept")
+    keys = F.broadcast(kept) if kept.count() <= BROADCAST_ROWS else kept
+    found = docs.join(keys, docs["doc_id"].eqNullSafe(F.col("_id")) & (docs["_text"] == F.col("_key")), "left")
+    wordless = F.coalesce(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(True))
+    chosen = found.filter(F.col("_n").isNotNull() | wordless)
+    if not kept.filter("_n > 1").isEmpty():
+        # Only rows that the table repeats need sorting out.
+        many = F.coalesce(F.col("_n"), F.lit(1)) > 1
+        chosen = chosen.filter(~many).unionByName(chosen.filter(many).dropDuplicates(["_id", "_key"]))
+    return chosen.drop("_text", "_id", "_key", "_n")

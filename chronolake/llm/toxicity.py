@@ -20,7 +20,7 @@ BITS = 20                   # features are hashed to 2 ** BITS weights
 BEGINNINGS = (4, 5)         # bytes of a word's beginning that are features too
 TOXIC_ROWS = 4_000          # most confirmed toxic texts to learn from
 OTHER_ROWS = 12_000         # most unlabelled texts to learn from
-EPOCHS = 120
+EPOCHS = 60
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -86,6 +86,8 @@ def train(toxic: pa.Array, others: pa.Array, prior: float, epochs: int = EPOCHS)
                  + 1e-5 * weights)
         speed, speed_bias = 0.9 * speed - 20 * step * slope, 0.9 * speed_bias - 2 * (g1.sum() + g0.sum())
         weights, bias = weights + speed, bias + speed_bias
+    # No more of the unlabelled texts may count as toxic than the prior expects.
+    bias -= max(float(np.quantile(sums(weights, f0, n0) + bias, 1 - prior)), 0.0)
     full = np.zeros(1 << BITS, np.float32)
     full[useful] = weights
     return full, float(bias)
