@@ -32,7 +32,7 @@ from chronolake.llm.words import (IS_SPACED_WORD, U64, mix, shingles, split_word
 
 NGRAM_WORDS = 5
 PERCENT = 75
-BLOCK_NGRAMS = 4_000_000        # n-grams of a block that one task compares
+BLOCK_NGRAMS = 2_000_000        # n-grams of a block that one task compares
 CENTRE_QUERIES = 8              # queries among which a block's centre is chosen
 BROADCAST_ROWS = 1_000_000      # candidate keys sent to all tasks; more are joined by a shuffle
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 
 U64 = np.uint64
 # Bytes handled at a time. Memory is about 40 times this, or 40 times the longest text.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
