@@ -19,7 +19,8 @@ from chronolake.functions.time import (MICROS, ceil_micros, floor_micros, to_mic
 from chronolake.operators.rollup import MINUTE, rollup
 from chronolake.plans import health
 from chronolake.sources.chunked import (HOUR, chunk_sizes, list_files, path_exists, qualified,
-                                        read_chunked, remove_chunk, replace_chunks, scan,
+                                        partition_columns, pushdown_timestamps, read_chunked,
+                                        remove_chunk, replace_chunks, require_removable, scan,
                                         with_chunk, write_chunked)
 
 RAW_TABLE = "vehicle_telemetry"
@@ -156,24 +157,29 @@ def compact(spark: SparkSession, table_path: str, log_path: str, chunk_ids: list
             table_name: str = RAW_TABLE, segment_by: str = S.KEY,
             width_s: int = HOUR, listing: DataFrame | None = None) -> DataFrame:
     """Rewrite the given chunks clustered by ``segment_by``, newest time first,
-    as zstd Parquet; append one log entry per chunk with bytes before and
+    as zstd Parquet, with all their columns and within the table's own
+    partitions (a stream-fed table keeps one per batch); append one log entry per chunk with bytes before and
     after and the files written. Returns ``chunk_start, row_count,
     bytes_before, bytes_after`` per compacted chunk."""
     report_schema = "chunk_start timestamp, row_count bigint, bytes_before bigint, bytes_after bigint"
     if not chunk_ids:
         return spark.createDataFrame([], report_schema)
-    rows = read_chunked(spark, table_path).where(F.col(S.CHUNK_COL).isin(chunk_ids))
+    listing = listing if listing is not None else listing_now(spark, table_path)
+    layout = partition_columns(listing)
+    pushdown_timestamps(spark)
+    rows = (spark.read.option("basePath", table_path).option("mergeSchema", True)
+            .parquet(*(f"{table_path.rstrip('/')}/{S.CHUNK_COL}={c}" for c in chunk_ids)))
     before = (rows.groupBy(F.col(S.CHUNK_COL).alias("chunk_s")).agg(F.count(F.lit(1)).alias("row_count"))
               .join(chunk_sizes(spark, table_path, listing)
                     .select("chunk_s", F.col("bytes").alias("bytes_before")),
                     "chunk_s")
               .checkpoint(eager=True))
-    clustered = (rows.repartitionByRange(S.CHUNK_COL, segment_by)
-                 .sortWithinPartitions(S.CHUNK_COL, segment_by, F.col(S.TIME).desc()))
+    order = [*layout, segment_by, F.col(S.TIME).desc()]
+    clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     (clustered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")
-        .partitionBy(S.CHUNK_COL)
+        .partitionBy(*layout)
         .parquet(table_path))
     after = (chunk_sizes(spark, table_path, listing_now(spark, table_path))
              .where(F.col("chunk_s").isin(chunk_ids))
@@ -297,8 +303,11 @@ def maintain(spark: SparkSession, table_path: str, log_path: str, rollup_path: s
 
     Returns every chunk that existed beforehand with its row count and the
     action taken: drop, compact or keep. Chunks about to be dropped are not
-    compacted first.
+    compacted first. With a drop age, a table whose chunks may not be removed
+    is refused before anything is written.
     """
+    if drop_after_s is not None:
+        require_removable(table_path)
     before = (read_chunked(spark, table_path)
               .groupBy(F.col(S.CHUNK_COL).alias("chunk_s")).agg(F.count(F.lit(1)).alias("row_count"))
               .checkpoint(eager=True))
@@ -311,19 +320,14 @@ def maintain(spark: SparkSession, table_path: str, log_path: str, rollup_path: s
     dropping = (expire_plan(spark, table_path, as_of, drop_after_s, chunk_width_s,
                             listing=listing)
                 if drop_after_s is not None else [])
-    if compress_after_s is not None:
-        aged = compaction_plan(spark, table_path, log_path, as_of, compress_after_s, chunk_width_s,
-                               listing=listing)
-        compact(spark, table_path, log_path, sorted(set(aged) - set(dropping)),
-                width_s=chunk_width_s, listing=listing)
-    expire(spark, table_path, dropping)
-    end = F.col("chunk_s") + F.lit(chunk_width_s)
-    now_s = to_micros(as_of) / MICROS
-    action = F.lit("keep")
-    if compress_after_s is not None:
-        action = F.when(end <= F.lit(now_s - compress_after_s), "compact").otherwise(action)
-    if drop_after_s is not None:
-        action = F.when(end <= F.lit(now_s - drop_after_s), "drop").otherwise(action)
+    aged = (compaction_plan(spark, table_path, log_path, as_of, compress_after_s, chunk_width_s,
+                            listing=listing)
+            if compress_after_s is not None else [])
+    compacted = sorted(set(aged) - set(dropping))
+    compact(spark, table_path, log_path, compacted, width_s=chunk_width_s, listing=listing)
+    dropped = expire(spark, table_path, dropping)
+    action = (F.when(F.col("chunk_s").isin(dropped), "drop")
+              .when(F.col("chunk_s").isin(compacted), "compact").otherwise("keep"))
     return before.select(F.timestamp_seconds("chunk_s").alias("chunk_start"), "row_count",
                          action.alias("action"))
 

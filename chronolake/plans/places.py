@@ -43,8 +43,7 @@ def _cell_id(prefix: str = ""):
 
 
 def stop_location_clusters(spark: SparkSession, readings: DataFrame, max_speed_kph: float = 2.0,
-                           cell_deg: float = 0.002, min_readings: int = 10, min_visits: int = 2,
-                           max_rounds: int = 30) -> DataFrame:
+                           cell_deg: float = 0.002, min_readings: int = 10, min_visits: int = 2) -> DataFrame:
     """Clusters of dense stationary cells: centre, cells, readings, vehicles
     and visits (distinct vehicle-hours)."""
     per_visit = stationary_cells(readings, max_speed_kph, cell_deg).checkpoint(eager=True)
@@ -66,7 +65,7 @@ def stop_location_clusters(spark: SparkSession, readings: DataFrame, max_speed_k
                      F.col("best.to.lat_cell").alias("to_lat"),
                      F.col("best.to.lon_cell").alias("to_lon"))
              .checkpoint(eager=True))
-    for _ in range(max_rounds):
+    while True:     # each hop halves the way to a peak; ranks rule out cycles
         hop = links.select(F.col("lat_cell").alias("to_lat"), F.col("lon_cell").alias("to_lon"),
                            F.col("to_lat").alias("next_lat"), F.col("to_lon").alias("next_lon"))
         jumped = (links.join(hop, ["to_lat", "to_lon"], "left")

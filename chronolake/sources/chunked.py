@@ -35,15 +35,15 @@ def write_chunked(df: DataFrame, path: str, width_s: int = HOUR, time_col: str =
                   observation: Observation | None = None) -> None:
     """Write rows into their chunks under ``path``.
 
-    Range partitioning on (chunk, key) keeps the file count near
-    ``partitions + chunks`` and splits a hot chunk over several tasks,
-    unlike hashing on the chunk alone, which sends each chunk to one task.
+    Range partitioning on (chunk, key, time) keeps the file count near
+    ``partitions + chunks`` and splits a hot chunk, or one key's many rows in
+    it, over several tasks.
     An ``observation`` counts the rows written; it sits after the shuffle,
     so the sampling pass of range partitioning does not count them again.
     """
     pushdown_timestamps(df.sparkSession)
     out = with_chunk(df, width_s, time_col)
-    order = [S.CHUNK_COL] + ([key_col] if key_col else [])
+    order = [S.CHUNK_COL] + ([key_col] if key_col else []) + [time_col]
     out = out.repartitionByRange(*order)
     if observation is not None:
         out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
@@ -111,6 +111,13 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
                     F.col("modificationTime").alias("modified_at")))
 
 
+def partition_columns(listing: DataFrame) -> list[str]:
+    """Partition columns of a table, outermost first, from one data file's path."""
+    row = listing.where(F.col("path").rlike(CHUNK_DIR_PATTERN) & F.col("path").endswith(".parquet")).first()
+    inner = row["path"][row["path"].index(f"/{S.CHUNK_COL}="):] if row else f"/{S.CHUNK_COL}=/"
+    return [part.split("=")[0] for part in inner.split("/")[1:-1] if "=" in part]
+
+
 CHUNK_DIR_PATTERN = r"/chunk_start=(-?[0-9]+)/"
 
 
@@ -135,9 +142,12 @@ def replace_chunks(spark: SparkSession, content: DataFrame, path: str, touched:
     by dynamic partition overwrite, which leaves every other one alone. A
     touched partition left with no rows is removed.
     """
+    pushdown_timestamps(spark)
     content = content.checkpoint(eager=True)
     present = {r[0] for r in content.select(part_col).distinct().collect()}
-    (content.write.mode("overwrite")
+    # Rows of a partition together, so that each task writes to few of them.
+    order = [part_col] + [c for c in (S.KEY,) if c in content.columns]
+    (content.repartitionByRange(*order).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part_col)
         .parquet(path))
@@ -145,12 +155,17 @@ def replace_chunks(spark: SparkSession, content: DataFrame, path: str, touched:
         remove_chunk(spark, path, value, part_col)
 
 
-def remove_chunk(spark: SparkSession, root: str, value: int, part_col: str = S.CHUNK_COL) -> bool:
-    """Delete one partition directory of a table created by this run."""
+def require_removable(root: str) -> None:
+    """Raise unless chunks of this table may be removed by this process."""
     from chronolake.session import created_in_run
     if not created_in_run(root):
         raise PermissionError(
             f"{root} was not created by this run; chunk removal is limited to such tables")
+
+
+def remove_chunk(spark: SparkSession, root: str, value: int, part_col: str = S.CHUNK_COL) -> bool:
+    """Delete one partition directory of a table created by this run."""
+    require_removable(root)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{part_col}={int(value)}")
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

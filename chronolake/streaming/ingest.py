@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronolake import schema as S
-from chronolake.sources.chunked import HOUR, path_exists, with_chunk
+from chronolake.sources.chunked import HOUR, path_exists, pushdown_timestamps, with_chunk
 
 BATCH_COL = "ingest_batch"
 
@@ -40,6 +40,7 @@ def read_arrivals(spark: SparkSession, source: str, max_files_per_trigger: int =
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[str]) -> None:
     """Write one micro-batch so that a replay of the same batch id replaces,
     rather than repeats, what an earlier attempt committed."""
+    pushdown_timestamps(df.sparkSession)
     (df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
@@ -54,7 +55,7 @@ def land_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path
     cols = list(S.READINGS_SCHEMA.fieldNames()) if keep_arrival else S.READING_COLUMNS
     landed, held = Observation(f"landed-{batch_id}"), Observation(f"held-{batch_id}")
     valid = (with_chunk(S.valid_readings(batch).select(*cols), width_s)
-             .repartitionByRange(S.CHUNK_COL, S.KEY)
+             .repartitionByRange(S.CHUNK_COL, S.KEY, S.TIME)
              .observe(landed, F.count(F.lit(1)).alias("n")))
     write_batch(valid, table_path, batch_id, [S.CHUNK_COL])
     n_held = 0

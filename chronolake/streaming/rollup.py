@@ -137,15 +137,21 @@ FROM r GROUP BY 1, 2
 """
 
 
+def stamped_ahead(clock_tolerance: str):
+    """True for readings whose event time lies beyond their arrival and the tolerance."""
+    latest = F.col("received_at") + F.expr(f"INTERVAL {clock_tolerance}")
+    return F.coalesce(F.col(S.TIME) > latest, F.lit(False))
+
+
 def watermark_rollup_state(readings: DataFrame, lateness: str = "10 minutes",
-                           width: str = "1 minute") -> DataFrame:
+                           width: str = "1 minute", clock_tolerance: str = "1 minute") -> DataFrame:
     """Streaming per-minute rollup with an event-time lateness limit.
 
-    Readings stamped after their own arrival are left out before the
-    watermark: a device clock running days ahead would otherwise move the
-    watermark past all real data.
+    Readings stamped more than ``clock_tolerance`` after their own arrival are
+    left out before the watermark: a device clock running days ahead would
+    otherwise move the watermark past all real data.
     """
-    rows = (S.valid_readings(readings).where(F.col(S.TIME) <= F.col("received_at"))
+    rows = (S.valid_readings(readings).where(~stamped_ahead(clock_tolerance))
             .withWatermark(S.TIME, lateness))
     return (rows.groupBy(F.window(S.TIME, width).alias("w"), S.KEY).agg(*rollup_aggs())
             .select(F.col("w.start").alias("bucket"), *S.ROLLUP_COLUMNS[1:]))
@@ -153,10 +159,23 @@ def watermark_rollup_state(readings: DataFrame, lateness: str = "10 minutes",
 
 def rollup_stream_watermark(spark: SparkSession, source: str, rollup_path: str, checkpoint: str,
                             lateness: str = "10 minutes", rollup_chunk_s: int = HOUR,
-                            max_files_per_trigger: int = 1, processing_time: str | None = None):
+                            max_files_per_trigger: int = 1, processing_time: str | None = None,
+                            clock_tolerance: str = "1 minute", quarantine_path: str | None = None):
     """Emit changed buckets each trigger (update mode) and upsert them into
-    the stored rollup, partitioned by chunk of bucket time."""
-    agg = watermark_rollup_state(read_arrivals(spark, source, max_files_per_trigger), lateness)
+    the stored rollup, partitioned by chunk of bucket time.
+
+    Readings stamped too far ahead of their arrival go to ``quarantine_path``,
+    if given, through a stream of their own.
+    """
+    arrivals = read_arrivals(spark, source, max_files_per_trigger)
+    if quarantine_path is not None:
+        held = (S.valid_readings(arrivals).where(stamped_ahead(clock_tolerance)).writeStream
+                .format("parquet").option("checkpointLocation", f"{checkpoint}-quarantine"))
+        held = (held.trigger(processingTime=processing_time) if processing_time
+                else held.trigger(availableNow=True)).start(quarantine_path)
+        if not processing_time:
+            held.awaitTermination()
+    agg = watermark_rollup_state(arrivals, lateness, clock_tolerance=clock_tolerance)
 
     def each_batch(changes: DataFrame, batch_id: int) -> None:
         chunk = F.floor(F.unix_seconds("bucket") / rollup_chunk_s) * rollup_chunk_s

@@ -7,7 +7,8 @@ from chronolake import jobs
 from chronolake import schema as S
 from chronolake.plans import maintenance as M
 from chronolake.session import new_table_dir
-from chronolake.sources.chunked import read_chunked
+from chronolake.sources.chunked import read_chunked, write_chunked
+from chronolake.streaming.ingest import land_batch, read_stream_table
 from tests.duck_compare import assert_same, duck, rows
 
 AS_OF = "2026-03-10T00:00:30+00:00"
@@ -141,3 +142,44 @@ def test_reconcile_rollup(spark, odd):
 
 def test_clamp_readings(spark, odd):
     assert_same(jobs.clamp_readings(spark, odd), duck(odd, M.CLAMP_READINGS_SQL))
+
+
+def test_compaction_keeps_all_columns(spark, sf0001):
+    table, log = new_table_dir(spark, "with-arrival"), new_table_dir(spark, "log")
+    readings = S.valid_readings(jobs.read_readings(spark, sf0001))
+    write_chunked(readings, table)
+    before = spark.read.parquet(table)
+    columns, content = before.columns, rows(before.toPandas())
+    assert "received_at" in columns
+    M.compact(spark, table, log, M.all_chunks(spark, table))
+    after = spark.read.parquet(table)
+    assert sorted(rows(after.select(*columns).toPandas()), key=str) == sorted(content, key=str)
+
+
+def test_compaction_of_a_stream_table_keeps_its_batches(spark, sf0001):
+    table, log = new_table_dir(spark, "stream"), new_table_dir(spark, "log")
+    readings = jobs.read_readings(spark, sf0001).where("vehicle_id is not null and time is not null")
+    early, late = readings.where("vehicle_id % 2 = 0"), readings.where("vehicle_id % 2 = 1")
+    land_batch(early, 0, table, None)
+    land_batch(late, 1, table, None)
+    want = sorted(rows(read_stream_table(spark, table).toPandas()), key=str)
+    M.compact(spark, table, log, M.all_chunks(spark, table))
+    assert sorted(rows(read_stream_table(spark, table).toPandas()), key=str) == want
+    land_batch(late, 1, table, None)    # a replayed batch replaces itself
+    assert sorted(rows(read_stream_table(spark, table).toPandas()), key=str) == want
+
+
+def test_maintain_refuses_foreign_tables_before_writing(spark, sf0001, tmp_path):
+    table = str(tmp_path / "table")
+    write_chunked(S.valid_readings(jobs.read_readings(spark, sf0001)), table)
+    before = sorted(r.path for r in M.list_files(spark, table).collect())
+    with pytest.raises(PermissionError):
+        M.maintain(spark, table, str(tmp_path / "log"), str(tmp_path / "rollup"), AS_OF)
+    assert sorted(r.path for r in M.list_files(spark, table).collect()) == before
+    assert not (tmp_path / "rollup").exists()
+
+
+def test_compact_all_chunks_counts_every_row(spark, sf0001):
+    report = jobs.compact_all_chunks(spark, sf0001)
+    want = S.valid_readings(jobs.read_readings(spark, sf0001)).count()
+    assert report.agg(F.sum("row_count")).first()[0] == want
