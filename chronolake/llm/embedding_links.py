@@ -115,7 +115,7 @@ def link_leaf(unit: np.ndarray, sizes: np.ndarray, leaves: list[np.ndarray], lea
         near &= sizes[rows, None] == sizes
         if cross:
             near &= part[rows, None] != part
-        if near.sum() > near.shape[0]:
+        if near.sum() > (0 if cross else near.shape[0]):     # more than each with itself
             near &= earlier[rows] @ earlier.T == 0
         a, b = np.nonzero(near)
         one.append(a + low)
