@@ -81,13 +81,14 @@ def train(toxic: pa.Array, others: pa.Array, prior: float, epochs: int = EPOCHS)
         # Gradients by text: toxic texts as toxic, and the clean part unless it is negative.
         g1, g0 = -prior * (1 - p1) / len(p1), np.zeros(len(p0))
         if clean >= 0:
-            g1, g0 = g1 - prior * p1 / len(p1), p0 / len(p0)
+            g1, g0 = g1 - prior * p1 / len(p1), p0 / max(len(p0), 1)
         slope = (np.bincount(f1, np.repeat(g1, n1), len(useful)) + np.bincount(f0, np.repeat(g0, n0), len(useful))
                  + 1e-5 * weights)
         speed, speed_bias = 0.9 * speed - 20 * step * slope, 0.9 * speed_bias - 2 * (g1.sum() + g0.sum())
         weights, bias = weights + speed, bias + speed_bias
     # No more of the unlabelled texts may count as toxic than the prior expects.
-    bias -= max(float(np.quantile(sums(weights, f0, n0) + bias, 1 - prior)), 0.0)
+    if len(n0):
+        bias -= max(float(np.quantile(sums(weights, f0, n0) + bias, 1 - prior)), 0.0)
     full = np.zeros(1 << BITS, np.float32)
     full[useful] = weights
     return full, float(bias)
@@ -100,13 +101,13 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column | None = None, toxic_r
     ``labels`` has ``doc_id`` and ``toxic``; ``learn`` limits the rows to learn
     from. At most ``toxic_rows`` confirmed toxic texts and ``other_rows`` texts
     taken as unlabelled are drawn, by a hash of their ids. The class prior is
-    the toxic share of the labelled rows. Without toxic texts every score is 0.
+    the toxic share of the labelled rows. Without toxic labels or documents every score is 0.
     """
     learn = F.lit(True) if learn is None else learn
     marks = (labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id")
              .agg(F.max("toxic").alias("toxic")).filter(learn))
     counts = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
-    if not counts.get(1):
+    if not counts.get(1) or docs.isEmpty():
         return lambda text: F.lit(0.0)
     prior = min(counts[1] / sum(counts.values()), 0.9)
     # Smallest hashes first, so the draw is the same in every run.
