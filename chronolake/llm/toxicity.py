@@ -18,8 +18,8 @@ from chronolake.llm.words import (BYTE_CODES, IS_ALNUM_WORD, U64, mix, split_wor
 
 BITS = 20                   # features are hashed to 2 ** BITS weights
 BEGINNINGS = (4, 5)         # bytes of a word's beginning that are features too
-TOXIC_ROWS = 4_000          # most confirmed toxic texts to learn from
-OTHER_ROWS = 12_000         # most unlabelled texts to learn from
+TOXIC_ROWS = 2_500          # most confirmed toxic texts to learn from
+OTHER_ROWS = 6_000         # most unlabelled texts to learn from
 EPOCHS = 60
 
 
@@ -61,11 +61,11 @@ def train(toxic: pa.Array, others: pa.Array, prior: float, epochs: int = EPOCHS)
     # A feature seen in one or two toxic texts says nothing about others.
     seen = np.bincount(f1, minlength=1 << BITS)
     useful = np.flatnonzero(seen >= 3)
-    column = np.full(1 << BITS, -1, np.int64)
-    column[useful] = np.arange(len(useful))
+    column = np.full(1 << BITS, -1, np.int32)
+    column[useful] = np.arange(len(useful), dtype=np.int32)
 
     def kept(found, counts):
-        place, rows = column[found], np.repeat(np.arange(len(counts)), counts)
+        place, rows = column[found], np.repeat(np.arange(len(counts), dtype=np.int32), counts)
         return place[place >= 0], np.bincount(rows[place >= 0], minlength=len(counts))
 
     (f1, n1), (f0, n0) = kept(f1, n1), kept(f0, n0)
@@ -82,8 +82,8 @@ def train(toxic: pa.Array, others: pa.Array, prior: float, epochs: int = EPOCHS)
         g1, g0 = -prior * (1 - p1) / len(p1), np.zeros(len(p0))
         if clean >= 0:
             g1, g0 = g1 - prior * p1 / len(p1), p0 / max(len(p0), 1)
-        slope = (np.bincount(f1, np.repeat(g1, n1), len(useful)) + np.bincount(f0, np.repeat(g0, n0), len(useful))
-                 + 1e-5 * weights)
+        slope = np.bincount(f1, np.repeat(g1, n1), len(useful)) + 1e-5 * weights
+        slope += np.bincount(f0, np.repeat(g0, n0), len(useful))
         speed, speed_bias = 0.9 * speed - 20 * step * slope, 0.9 * speed_bias - 2 * (g1.sum() + g0.sum())
         weights, bias = weights + speed, bias + speed_bias
     # No more of the unlabelled texts may count as toxic than the prior expects.
