@@ -3,8 +3,9 @@
 Only suffixes that start at minimisers are kept: words whose short n-gram has
 the smallest fingerprint among its neighbours. A shared passage selects the
 same starts in every document that has it. Suffixes whose next words occur in
-one document only are dropped, the rest are sorted, and each is compared with
-its neighbours, extending the match to the right and to the left.
+one document only are dropped and the rest are sorted, once by the words after
+and once by the words before their common ones. In both orders each suffix is
+compared with its neighbours, extending the match to the right and to the left.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronolake.llm.storage import numbered, stored
+from chronolake.llm.storage import stored
 from chronolake.llm.words import (IS_SPACED_WORD, U64, Words, mix, shingles, split_words, text_slices,
                                   texts_as_binary)
 
@@ -24,7 +25,8 @@ PASSAGE_WORDS = 50
 WINDOW = 16                                 # one start at least in so many words
 KEY_WORDS = PASSAGE_WORDS - WINDOW + 1      # words after its first start that a passage must have
 GRAM_WORDS = 4
-REACH = 2 * WINDOW                          # words a match may extend beyond a start and its key
+REACH = WINDOW - 1                          # words around a start and its key; other starts see those beyond
+NEIGHBOURS = 8                              # suffixes before and after each one that it is compared with
 BROADCAST_ROWS = 1_000_000
 
 
@@ -75,39 +77,115 @@ def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words on both sides of each repeated start, nearest first, four bytes each."""
+    """The words on both sides of each repeated start, nearest first, four bytes each, 0 beyond the text."""
+    steps = np.arange(REACH)
     for batch in batches:
-        document, listed = batch["document"].to_numpy(), batch["starts"]
+        document, starts = batch["document"].to_numpy(), batch["starts"]
+        counts = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(starts).to_numpy())])
+        keys, places = (pa.compute.struct_field(starts.flatten(), i) for i in (0, 1))
         for low, high, data, edges in text_slices(batch["text"]):
             words = split_words(data, edges, IS_SPACED_WORD)
             short = (words.code >> U64(32)).astype(">u4")
-            rows = []
-            for row, (a, b) in enumerate(zip(words.first.tolist(), words.first[1:].tolist()), low):
-                text = short[a:b].tobytes()
-                turned = short[a:b][::-1].tobytes()
-                for start in listed[row].as_py():
-                    at, end = start["place"], start["place"] + KEY_WORDS
-                    rows.append((start["key"], document[row], at, text[4 * end:4 * (end + REACH)],
-                                 turned[4 * (b - a - at):4 * (b - a - at + REACH)]))
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(),
-                                                                 pa.binary(), pa.binary()))],
-                    ["key", "document", "place", "right", "left"])
-
-
-def _common(one: pa.Array, two: pa.Array) -> pa.Array:
-    """Words that two contexts share from their beginning."""
-    def rows(texts):
-        out = np.zeros((len(texts), 4 * REACH + 4), np.uint8)
-        for i, text in enumerate(texts.to_pylist()):
-            out[i, :len(text)] = np.frombuffer(text, np.uint8)
-            out[i, len(text):] = 0
-        return out.view(np.uint32), np.array([len(t) // 4 for t in texts.to_pylist()], np.int64)
-    (a, n), (b, m) = rows(one), rows(two)
-    differ = a != b
-    differ[:, -1] = True
-    return pa.array(np.minimum(differ.argmax(axis=1), np.minimum(n, m)))
+            row = np.repeat(np.arange(high - low), np.diff(counts[low:high + 1]))
+            part = slice(counts[low], counts[high])
+            place = places.to_numpy()[part]
+            start, end = words.first[row][:, None], words.first[row + 1][:, None]
+            at = words.first[row] + place
+            right, left = at[:, None] + KEY_WORDS + steps, at[:, None] - 1 - steps
+            yield pa.RecordBatch.from_arrays(
+                [keys[part.start:part.stop], document[low + row], place,
+                 _as_binary(np.where(right < end, short[np.minimum(right, len(short) - 1)], 0)),
+                 _as_binary(np.where(left >= start, short[np.maximum(left, 0)], 0))],
+                ["key", "document", "place", "right", "left"])
+
+
+def _as_binary(rows: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * 4 * REACH
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(
+        np.ascontiguousarray(rows, ">u4").tobytes())])
+
+
+def _as_words(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, REACH)
+
+
+def _agreeing(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Words that the rows of two tables share from their beginning."""
+    differ = np.ones((len(one), REACH + 1), bool)
+    differ[:, :-1] = (one != two) | (one == 0)
+    return differ.argmax(axis=1)
+
+
+def match_neighbours(key: np.ndarray, document: np.ndarray, right: np.ndarray,
+                     left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words before and after each sorted suffix's key that passages shared with its neighbours reach.
+
+    Neighbours are the next NEIGHBOURS rows both ways and the nearest ones of
+    another document. Both are -1 without a passage of PASSAGE_WORDS.
+    """
+    before, after = np.full(len(key), -1), np.full(len(key), -1)
+    rows = np.arange(len(key))
+    opens = np.concatenate([[True], document[1:] != document[:-1]])[:len(key)]
+    run = np.cumsum(opens) - 1
+    edges = np.append(np.flatnonzero(opens), len(key))
+    pairs = [(rows[step:], rows[:len(rows) - step]) for step in range(1, NEIGHBOURS + 1)]
+    pairs += [(rows, edges[run] - 1), (rows, edges[run + 1])]
+    for one, two in pairs:
+        inside = (two >= 0) & (two < len(key))
+        one, two = one[inside], two[inside]
+        apart = (key[one] == key[two]) & (document[one] != document[two])
+        one, two = one[apart], two[apart]
+        r, l = _agreeing(right[one], right[two]), _agreeing(left[one], left[two])
+        long = r + l + KEY_WORDS >= PASSAGE_WORDS
+        for side in (one[long], two[long]):
+            np.maximum.at(before, side, l[long])
+            np.maximum.at(after, side, r[long])
+    return before, after
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ranges that sorted suffixes share with neighbours, then the suffixes at both ends of the partition."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if held is None:
+            yield _ends(batch.slice(0, NEIGHBOURS))
+        else:
+            batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+        document, place = batch["document"].to_numpy(), batch["place"].to_numpy()
+        before, after = match_neighbours(batch["key"].to_numpy(), document, _as_words(batch["right"]),
+                                         _as_words(batch["left"]))
+        some = np.flatnonzero(before >= 0)
+        none = pa.nulls(len(some), pa.int64()), pa.nulls(len(some), pa.binary())
+        yield pa.RecordBatch.from_arrays(
+            [none[0], document[some], none[0], none[1], none[1], (place - before)[some],
+             (place + after)[some] + KEY_WORDS - 1], FOUND_COLUMNS)
+        # The next batch also meets the last rows, and the last one of another document.
+        other = np.flatnonzero(document != document[-1])[-1:]
+        last = np.arange(max(len(place) - NEIGHBOURS, 0), len(place))
+        held = batch.take(pa.array(np.union1d(other, last).astype(np.int64)))
+    if held is not None:
+        yield _ends(held)
+
+
+def _ends(batch: pa.RecordBatch) -> pa.RecordBatch:
+    none = pa.nulls(batch.num_rows, pa.int64())
+    return pa.RecordBatch.from_arrays([*batch.columns, none, none], FOUND_COLUMNS)
+
+
+FOUND_COLUMNS = ["key", "document", "place", "right", "left", "first", "last"]
+FOUND = "key long, document long, place long, right binary, left binary, first long, last long"
+
+
+def shared_ranges(suffixes: DataFrame, order: list[str]) -> DataFrame:
+    """``document``, ``first``, ``last``: word ranges that neighbours in one order share."""
+    found = stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, FOUND),
+                   "shared_ranges")
+    # A few rows from both ends of each partition meet those of the next one.
+    seams = (found.filter("key is not null").drop("first", "last").coalesce(1).sortWithinPartitions(*order)
+             .mapInArrow(_neighbours, FOUND))
+    return found.unionByName(seams).filter("first is not null").select("document", "first", "last")
 
 
 def _merge(spans: pa.Array) -> pa.Array:
@@ -139,32 +217,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                        F.xxhash64("doc_id", "text").alias("document"))
     starts = stored(docs.select("document", "text").mapInArrow(_starts, "key long, document long, place long"),
                     "suffix_starts")
-    shared = (starts.groupBy("key").agg(F.min("document").alias("one"), F.max("document").alias("other"))
-              .filter("one < other").select("key"))
+    # Stored on its own, so that Spark can split the join of a very common key.
+    shared = stored(starts.groupBy("key").agg(F.min("document").alias("one"), F.max("document").alias("other"))
+                    .filter("one < other").select("key"), "shared_keys")
     lists = stored(starts.join(shared, "key").groupBy("document").agg(
         F.collect_set(F.struct("key", "place")).alias("starts")), "repeated_starts")
     size = lists.agg(F.sum(F.size("starts"))).first()[0] or 0
     texts = docs.select("document", "text").join(F.broadcast(lists) if size <= BROADCAST_ROWS else lists, "document")
-    suffixes = texts.dropDuplicates(["document"]) if size > BROADCAST_ROWS else texts
-    # A document that repeats itself has one entry for equal surroundings, so neighbours differ.
-    array = numbered(suffixes.mapInArrow(_around, "key long, document long, place long, right binary, left binary")
-                     .groupBy("key", "right", "left", "document").agg(F.collect_set("place").alias("places")),
-                     ["key", "right", "left", "document"])
-    common = F.arrow_udf(_common, "long")
-    after = array.select((F.col("position") - 1).alias("position"), *(
-        F.col(c).alias(f"{c}2") for c in ("key", "document", "places", "right", "left")))
-    pairs = (array.join(after, "position").filter("key = key2 and document <> document2")
-             .withColumn("more", common("right", "right2")).withColumn("before", common("left", "left2"))
-             .filter(F.col("more") + F.col("before") + KEY_WORDS >= PASSAGE_WORDS))
-
-    def spans(places):
-        return F.transform(places, lambda place: F.struct(
-            (place - F.col("before")).alias("first"), (place + F.col("more") + KEY_WORDS - 1).alias("last")))
-
-    both = F.explode(F.array(F.struct(F.col("document"), spans("places").alias("spans")),
-                             F.struct(F.col("document2").alias("document"), spans("places2").alias("spans"))))
+    suffixes = stored(texts.mapInArrow(_around, "key long, document long, place long, right binary, left binary"),
+                      "suffixes")
+    ranges = shared_ranges(suffixes, ["key", "right", "left", "document"]).unionByName(
+        shared_ranges(suffixes, ["key", "left", "right", "document"]))
     merge = F.arrow_udf(_merge, SPANS)
-    found = (pairs.select(both.alias("found")).select("found.document", F.explode("found.spans").alias("span"))
-             .groupBy("document").agg(F.collect_set("span").alias("spans")).withColumn("spans", merge("spans")))
+    found = (ranges.groupBy("document").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+             .withColumn("spans", merge("spans")))
     return (docs.select("doc_id", "document").dropDuplicates(["document"]).join(found, "document", "left")
             .select("doc_id", F.coalesce("spans", F.array().cast(SPANS)).alias("spans")))

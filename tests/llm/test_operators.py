@@ -209,6 +209,27 @@ def test_repeated_passages(docs, empty):
     assert repeated_passages.repeated_passages(empty).count() == 0
 
 
+def test_passages_match_a_brute_force_search(spark):
+    """Passages set between different words, where the nearest suffix is not always the best match."""
+    passage, other, rng = prose(40, 70).split(), prose(41, 60).split(), np.random.default_rng(5)
+    texts = []
+    for i in range(60):
+        low, high = rng.integers(0, 15), 70 - rng.integers(0, 15)
+        texts.append(prose(100 + i, 30).split() + passage[low:high] + prose(200 + i, 20).split()
+                     + other[:int(rng.integers(40, 61))] * int(rng.integers(1, 3)))
+    runs = [[tuple(t[k:k + 50]) for k in range(len(t) - 49)] for t in texts]
+    owners = {}
+    for i, found in enumerate(runs):
+        for run in found:
+            owners.setdefault(run, set()).add(i)
+    expected = {i: {k + j for k, run in enumerate(found) if len(owners[run]) > 1 for j in range(50)}
+                for i, found in enumerate(runs)}
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: {k for s in r["spans"] for k in range(s["first"], s["last"] + 1)}
+             for r in repeated_passages.repeated_passages(rows).collect()}
+    assert found == expected
+
+
 def test_licences(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "code"), ("a/b/y.py", None),
