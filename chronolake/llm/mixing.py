@@ -68,51 +68,30 @@ def rates_after(shares: np.ndarray, slopes: list[np.ndarray], step: float, least
     return rate
 
 
-class Mixture:
-    """Fitted rates: call ``rates`` on texts."""
-
-    def __init__(self, domains: Domains, slopes: list[np.ndarray], step: float, least: float):
-        self.domains, self.slopes, self.step, self.least = domains, slopes, step, least
-
-    def rates(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Domain shares and rate of each text."""
-        shares = self.domains.shares(texts)
-        return shares, rates_after(shares, self.slopes, self.step, self.least)
-
-
 def even_out(tokens: np.ndarray, power: float = 0.7) -> np.ndarray:
     """Target tokens that raise small domains: shares to a power, none below what there is."""
     share = np.maximum(tokens, 1e-9) ** power
     return share * (tokens / share).max()
 
 
-def fit_mixture(docs: DataFrame, labelled: DataFrame, targets=even_out, least: float = 0.0,
-                steps: int = STEPS, labelled_rows: int = LABELLED_ROWS) -> Mixture | None:
-    """Fit rates for ``docs`` (``doc_id``, ``text``).
+def learn_domains(texts: DataFrame, labelled: DataFrame, most: int = LABELLED_ROWS) -> Domains | None:
+    """A classifier from ``texts`` (``doc_id``, binary ``text``) and ``labelled`` (``doc_id``, ``domain``).
 
-    ``labelled`` has ``doc_id`` and ``domain``; rows with nulls are ignored,
-    and at most ``labelled_rows`` are drawn by a hash of their ids. ``targets``
-    maps the tokens now in each domain (in name order) to the tokens wanted.
-    Returns None when no labelled text is found.
+    Rows with nulls are ignored, and at most ``most`` are drawn by a hash of
+    their ids. Returns None when no labelled text is found.
     """
     drawn = (labelled.filter("doc_id is not null and domain is not null").groupBy("doc_id")
-             .agg(F.min("domain").alias("domain")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows))
-    texts = docs.select("doc_id", F.expr(texts_as_binary()).alias("text"))
+             .agg(F.min("domain").alias("domain")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     learnt = texts.join(F.broadcast(drawn), "doc_id").toArrow()
-    if not len(learnt):
-        return None
-    domains = Domains(learnt["text"].combine_chunks(), learnt["domain"].to_pylist())
-    size = len(domains.names)
+    return Domains(learnt["text"].combine_chunks(), learnt["domain"].to_pylist()) if len(learnt) else None
 
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shares = domains.shares(batch["text"])
-            yield pa.RecordBatch.from_pydict({
-                "tokens": count_tokens(batch["text"]),
-                "shares": pa.FixedSizeListArray.from_arrays(shares.reshape(-1), size).cast(pa.list_(pa.float64()))})
 
-    table = stored(texts.select("text").mapInArrow(classify, "tokens long, shares array<double>"), "domain_shares")
+def fit_rates(table: DataFrame, size: int, targets=even_out, least: float = 0.0,
+              steps: int = STEPS) -> tuple[list[np.ndarray], float]:
+    """Slopes and step width for ``rates_after``, from ``tokens`` and ``shares`` in ``size`` domains.
 
+    ``targets`` maps the tokens now in each domain (in name order) to the tokens wanted.
+    """
     def total(weigh) -> np.ndarray:
         """Sum over documents of a row of numbers for each."""
         def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +101,7 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, targets=even_out, least: f
                 yield pa.RecordBatch.from_arrays([np.arange(len(sums)), sums], ["place", "value"])
         rows = (table.mapInArrow(partial, "place long, value double").groupBy("place")
                 .agg(F.sum("value").alias("value")).orderBy("place").collect())
-        return np.array([r["value"] for r in rows])
+        return np.array([r["value"] for r in rows]) if rows else np.zeros(size)
 
     now = total(lambda n, p: n @ p)
     wanted = np.maximum(targets(now), 1e-9)
@@ -136,29 +115,49 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, targets=even_out, least: f
         slopes.append((have - wanted) / wanted)
         if len(slopes) > 1 and np.abs(slopes[-1] - slopes[-2]).max() < 1e-3:
             break
-    return Mixture(domains, slopes, step, least)
+    return slopes, step
 
 
+CLASSIFIED = "struct<tokens:bigint, shares:array<double>>"
 RATED = "struct<tokens:bigint, domain:string, share:double, rate:double>"
 
 
-def rated_documents(docs: DataFrame, mixture: Mixture | None, name: str = "mix") -> DataFrame:
-    """``docs`` with a column ``name``: tokens, likeliest domain, its share, and the rate.
+def rated_documents(docs: DataFrame, labelled: DataFrame, targets=even_out, least: float = 0.0,
+                    name: str = "mix") -> DataFrame:
+    """``docs`` (``doc_id``, ``text``) with a column ``name``: tokens, likeliest domain, its share, and the rate.
 
-    An existing column of that name is replaced. Without a mixture, rates are 1.
+    Rates are at or above ``least`` and bring the domains to ``targets`` tokens.
+    An existing column of that name is replaced. Without labelled texts, rates are 1.
     """
-    def rate(text: pa.Array) -> pa.Array:
-        tokens = count_tokens(text)
-        if mixture is None:
-            return pa.array([{"tokens": int(n), "rate": 1.0} for n in tokens], kind)
-        shares, rates = mixture.rates(text)
-        top = shares.argmax(axis=1) if len(shares) else np.zeros(0, np.int64)
+    texts = docs.select("doc_id", F.expr(texts_as_binary()).alias("text"))
+    domains = learn_domains(texts, labelled)
+    if domains is None:
+        tokens = F.arrow_udf(lambda text: pa.array(count_tokens(text)), "long")(F.expr(texts_as_binary()))
+        nothing = F.lit(None)
+        return docs.withColumn(name, F.struct(
+            tokens.alias("tokens"), nothing.cast("string").alias("domain"), nothing.cast("double").alias("share"),
+            F.lit(1.0).alias("rate")))
+    size = len(domains.names)
+
+    def classify(text: pa.Array) -> pa.Array:
+        shares = pa.FixedSizeListArray.from_arrays(domains.shares(text).reshape(-1), size)
+        return pa.StructArray.from_arrays([pa.array(count_tokens(text)), shares.cast(pa.list_(pa.float64()))],
+                                          ["tokens", "shares"])
+
+    # Texts are classified once; the steps and the rates start from the stored shares.
+    table = stored(docs.withColumn(name, F.arrow_udf(classify, CLASSIFIED)(F.expr(texts_as_binary()))),
+                   "domain_shares")
+    slopes, step = fit_rates(table.select(F.col(name)["tokens"].alias("tokens"), F.col(name)["shares"].alias("shares")),
+                             size, targets, least)
+
+    def rate(classified: pa.Array) -> pa.Array:
+        shares = classified.field("shares").flatten().to_numpy().reshape(-1, size)
         return pa.StructArray.from_arrays(
-            [pa.array(tokens), pa.array(np.array(mixture.domains.names, object)[top], pa.string()),
-             pa.array(shares.max(axis=1) if len(shares) else np.zeros(0)), pa.array(rates)], fields=list(kind))
+            [classified.field("tokens"), pa.array(np.array(domains.names, object)[shares.argmax(axis=1)], pa.string()),
+             pa.array(shares.max(axis=1, initial=0)), pa.array(rates_after(shares, slopes, step, least))],
+            ["tokens", "domain", "share", "rate"])
 
-    kind = pa.struct([("tokens", pa.int64()), ("domain", pa.string()), ("share", pa.float64()), ("rate", pa.float64())])
-    return docs.withColumn(name, F.arrow_udf(rate, RATED).asNondeterministic()(F.expr(texts_as_binary())))
+    return table.withColumn(name, F.arrow_udf(rate, RATED).asNondeterministic()(F.col(name)))
 
 
 def copies(rate: str):
@@ -172,7 +171,6 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets=even_out, least:
 
     With ``least`` at 1 every document stays and small domains are repeated.
     """
-    rated = rated_documents(docs, fit_mixture(docs, labelled, targets, least), "_mix").withColumn(
-        "_copies", copies("_mix.rate"))
+    rated = rated_documents(docs, labelled, targets, least, "_mix").withColumn("_copies", copies("_mix.rate"))
     return rated.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).drop(
         "_mix", "_copies", "_copy")

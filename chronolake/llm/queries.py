@@ -91,8 +91,8 @@ def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate of every document in a mix that raises small domains."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    mixture = mixing.fit_mixture(docs, labelled_domains(spark, data_dir))
-    return mixing.rated_documents(docs, mixture).select("doc_id", "mix.*", mixing.copies("mix.rate").alias("copies"))
+    return mixing.rated_documents(docs, labelled_domains(spark, data_dir)).select(
+        "doc_id", "mix.*", mixing.copies("mix.rate").alias("copies"))
 
 
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:

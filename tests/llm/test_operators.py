@@ -172,8 +172,7 @@ def test_mixing_meets_targets(spark, empty):
             for i in range(500)]
     docs = spark.createDataFrame([*rows, (900, None)], "doc_id long, text string")
     labels = docs.filter("doc_id < 200").select("doc_id", F.substring("text", 1, 1).alias("domain"))
-    mixture = mixing.fit_mixture(docs, labels, targets=lambda now: now.sum() * np.array([0.6, 0.4]))
-    rated = mixing.rated_documents(docs, mixture).select("mix.*").groupBy("domain").agg(
+    rated = mixing.rated_documents(docs, labels, lambda now: now.sum() * np.array([0.6, 0.4])).select("mix.*").groupBy("domain").agg(
         F.sum(F.col("tokens") * F.col("rate")).alias("tokens")).collect()
     got = {r["domain"]: r["tokens"] for r in rated}
     assert abs(got["a"] / (got["a"] + got["b"]) - 0.6) < 0.03
