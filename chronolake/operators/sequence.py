@@ -100,13 +100,17 @@ def trailing_mean(df: DataFrame, key: str, time_col: str, value_col: str, width_
     """Mean of ``value_col`` over rows of the same key with time in
     ``(t - width, t]``, for every row, equal-time rows included.
 
-    Rows within ``width`` of a slice's end are copied into the next slice as
-    look-back context, so each (key, slice) window sees all it needs.
+    The window runs over sums and counts per (key, time) and its means are
+    joined back, so rows at one instant cost it no more than one. Instants
+    within ``width`` of a slice's end are copied into the next slice as
+    look-back context, so each (key, slice) window sees all it needs. Rows
+    need a key and a time.
     """
     if width_s > slice_s:
         raise ValueError("slice must be at least as wide as the averaging window")
     w_us = int(width_s * MICROS)
-    sliced = with_slice(df, time_col, slice_s).withColumn("_halo", F.lit(False))
+    instants = df.groupBy(key, time_col).agg(F.sum(value_col).alias("_sum"), F.count(value_col).alias("_n"))
+    sliced = with_slice(instants, time_col, slice_s).withColumn("_halo", F.lit(False))
     slice_us = int(slice_s * MICROS)
     next_start = F.timestamp_micros(F.unix_micros(F.col(SLICE)) + F.lit(slice_us))
     halo = (sliced.where(F.unix_micros(F.col(time_col)) > F.unix_micros(next_start) - F.lit(w_us))
@@ -116,9 +120,9 @@ def trailing_mean(df: DataFrame, key: str, time_col: str, value_col: str, width_
     frame = (Window.partitionBy(key, SLICE)
              .orderBy(F.unix_micros(F.col(time_col)))
              .rangeBetween(-(w_us - 1), 0))
-    return (both.withColumn(out_col, F.avg(value_col).over(frame))
-                .where(~F.col("_halo"))
-                .drop("_halo", SLICE))
+    means = (both.withColumn(out_col, F.sum("_sum").over(frame) / F.nullif(F.sum("_n").over(frame), F.lit(0)))
+                 .where(~F.col("_halo")).select(key, time_col, out_col))
+    return df.join(means, [key, time_col]).select(*df.columns, out_col)
 
 
 def earliest_value(time: Column, value: Column) -> Column:
