@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from chronolake import schema as S
 from chronolake.functions.measures import clamp, quantize
 from chronolake.functions.time import floor_micros, to_micros
-from chronolake.plans import analytics, dashboard, health, maintenance, places, sequences
+from chronolake.plans import analytics, dashboard, health, maintenance, places, sequences, usage
 from chronolake.session import new_table_dir
 from chronolake.sources.chunked import scan
 from chronolake.sources.tables import (read_chunk_files, read_compaction_log, read_managed_tables,
-                                       read_readings, read_rollup)
+                                       read_readings, read_rollup, read_table)
 
 DEFAULT_AS_OF = "2026-03-10T00:00:30+00:00"
 HOUR_US = 3_600_000_000
@@ -335,3 +335,34 @@ def out_of_range_readings(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
 
 def stop_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.stop_location_clusters(spark, read_readings(spark, data_dir))
+
+
+# --- vehicle use, devices, storage history ----------------------------------
+
+
+def attribute_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Also writes the readings of unknown devices to a table of their own."""
+    out = usage.attribute_devices(read_readings(spark, data_dir), read_table(spark, data_dir, "vehicle_registry"))
+    out.where(F.col("device_id").isNull()).write.parquet(new_table_dir(spark, "readings_without_device"))
+    return out
+
+
+def depot_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.depot_visits(read_readings(spark, data_dir), read_table(spark, data_dir, "depots"))
+
+
+def fuel_economy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.fuel_economy(read_readings(spark, data_dir))
+
+
+def idle_engine_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.idle_engine_time(read_readings(spark, data_dir))
+
+
+def speed_percentiles_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.speed_percentiles_by_day(read_readings(spark, data_dir))
+
+
+def compaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.compaction_history(read_compaction_log(spark, data_dir),
+                                     read_table(spark, data_dir, "compaction_inputs"))

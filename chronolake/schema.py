@@ -76,6 +76,29 @@ MANAGED_TABLES_SCHEMA = T.StructType([
     T.StructField("root_path", T.StringType()),
 ])
 
+COMPACTION_INPUTS_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("size_bytes", T.LongType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("chunk_start", T.TimestampType()),
+    T.StructField("compacted_at", T.TimestampType()),
+])
+
+VEHICLE_REGISTRY_SCHEMA = T.StructType([
+    T.StructField("vehicle_id", T.LongType()),
+    T.StructField("device_id", T.LongType()),
+    T.StructField("valid_from", T.TimestampType()),
+    T.StructField("valid_to", T.TimestampType()),
+])
+
+DEPOTS_SCHEMA = T.StructType([
+    T.StructField("depot_id", T.LongType()),
+    T.StructField("depot_name", T.StringType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("radius_m", T.DoubleType()),
+])
+
 
 def has_keys(time_col: str = TIME, key_col: str = KEY) -> Column:
     """True for a reading that names both its event time and its vehicle."""

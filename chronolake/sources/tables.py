@@ -2,7 +2,8 @@
 
 A data folder holds one Parquet dataset per table, named ``<table>.parquet``
 (a file or a folder of files): ``vehicle_readings``, ``minute_rollup``,
-``chunk_files``, ``compaction_log`` and ``managed_tables``.
+``chunk_files``, ``compaction_log``, ``managed_tables``, ``compaction_inputs``,
+``vehicle_registry`` and ``depots``.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ TABLE_SCHEMAS = {
     "chunk_files": S.CHUNK_FILES_SCHEMA,
     "compaction_log": S.COMPACTION_LOG_SCHEMA,
     "managed_tables": S.MANAGED_TABLES_SCHEMA,
+    "compaction_inputs": S.COMPACTION_INPUTS_SCHEMA,
+    "vehicle_registry": S.VEHICLE_REGISTRY_SCHEMA,
+    "depots": S.DEPOTS_SCHEMA,
 }
 
 

@@ -8,7 +8,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["vehicle_readings", "minute_rollup", "chunk_files", "compaction_log", "managed_tables"]
+TABLES = ["vehicle_readings", "minute_rollup", "chunk_files", "compaction_log", "managed_tables",
+          "compaction_inputs", "vehicle_registry", "depots"]
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
@@ -22,7 +23,7 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
