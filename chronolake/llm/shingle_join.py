@@ -33,6 +33,7 @@ from chronolake.llm.words import (IS_SPACED_WORD, U64, mix, shingles, split_word
 NGRAM_WORDS = 5
 PERCENT = 75
 BLOCK_NGRAMS = 2_000_000        # n-grams of a block that one task compares
+BATCH_NGRAMS = 500_000          # n-grams after which a task hands its rows on
 CENTRE_QUERIES = 8              # queries among which a block's centre is chosen
 BROADCAST_ROWS = 1_000_000      # candidate keys sent to all tasks; more are joined by a shuffle
 
@@ -77,7 +78,7 @@ def _half_of_ngrams(size: int):
                 grams.append(low)
                 ids.append(np.full(len(low), set_id(ngrams)))
                 held += len(low)
-                if held > 500_000:
+                if held > BATCH_NGRAMS:
                     yield pa.RecordBatch.from_arrays([np.concatenate(grams), np.concatenate(ids)],
                                                      ["ngram", "set_id"])
                     grams, ids, held = [], [], 0
@@ -88,12 +89,22 @@ def _half_of_ngrams(size: int):
 
 
 def _whole_sets(size: int):
+    def table(rows: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({
+            "set_id": pa.array([r[0] for r in rows], pa.int64()),
+            "ngrams": pa.array([r[1] for r in rows], pa.list_(pa.int64()))})
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(set_id(s), s.view(np.int64)) for _, s in ngram_sets(batch["text"], size)]
-            yield pa.RecordBatch.from_pydict({
-                "set_id": pa.array([r[0] for r in rows], pa.int64()),
-                "ngrams": pa.array([r[1] for r in rows], pa.list_(pa.int64()))})
+            rows, held = [], 0
+            for _, ngrams in ngram_sets(batch["text"], size):
+                rows.append((set_id(ngrams), ngrams.view(np.int64)))
+                held += len(ngrams)
+                if held > BATCH_NGRAMS:
+                    yield table(rows)
+                    rows, held = [], 0
+            if rows:
+                yield table(rows)
     return sets
 
 
