@@ -36,14 +36,18 @@ class Domains:
         seen = np.bincount(owner * (1 << BITS) + found, minlength=len(self.names) << BITS)
         seen = seen.reshape(len(self.names), -1) + 0.1
         logp = np.log(seen / seen.sum(axis=1, keepdims=True))
-        # Relative to the mean domain, so that unseen features say nothing.
-        self.weights = (logp - logp.mean(axis=0)).astype(np.float32)
-        self.weights[:, np.bincount(found, minlength=1 << BITS) == 0] = 0
+        # Relative to the mean domain. Unseen features say nothing: they share a last column of zeros.
+        known = np.unique(found)
+        self.column = np.full(1 << BITS, len(known), np.int32)
+        self.column[known] = np.arange(len(known), dtype=np.int32)
+        self.weights = np.zeros((len(self.names), len(known) + 1), np.float32)
+        self.weights[:, :-1] = (logp - logp.mean(axis=0))[:, known]
         self.prior = np.log(np.bincount(np.searchsorted(self.names, labels)) / len(labels))
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """Posterior share of every domain in each text."""
         found, counts = features(texts)
+        found = self.column[found]
         ends = np.cumsum(counts)
         score = np.empty((len(counts), len(self.names)))
         for i, weights in enumerate(self.weights):
@@ -137,7 +141,7 @@ def rated_documents(docs: DataFrame, labelled: DataFrame, targets=even_out, leas
         return docs.withColumn(name, F.struct(
             tokens.alias("tokens"), nothing.cast("string").alias("domain"), nothing.cast("double").alias("share"),
             F.lit(1.0).alias("rate")))
-    size = len(domains.names)
+    names, size = np.array(domains.names, object), len(domains.names)
 
     def classify(text: pa.Array) -> pa.Array:
         shares = pa.FixedSizeListArray.from_arrays(domains.shares(text).reshape(-1), size)
@@ -153,7 +157,7 @@ def rated_documents(docs: DataFrame, labelled: DataFrame, targets=even_out, leas
     def rate(classified: pa.Array) -> pa.Array:
         shares = classified.field("shares").flatten().to_numpy().reshape(-1, size)
         return pa.StructArray.from_arrays(
-            [classified.field("tokens"), pa.array(np.array(domains.names, object)[shares.argmax(axis=1)], pa.string()),
+            [classified.field("tokens"), pa.array(names[shares.argmax(axis=1)], pa.string()),
              pa.array(shares.max(axis=1, initial=0)), pa.array(rates_after(shares, slopes, step, least))],
             ["tokens", "domain", "share", "rate"])
 
