@@ -53,17 +53,21 @@ def _weights(spark, notices: list[tuple[str, str]]) -> tuple[DataFrame, float]:
 
 
 def match_lines(lines: DataFrame, notices: list[tuple[str, str]]) -> DataFrame:
-    """``line``, ``best`` (cosine, licence) for distinct lines that share a word with a notice."""
+    """``key``, ``best`` (cosine, licence) for distinct lines that share a word with a notice.
+
+    ``key`` is the line's xxhash64: its words travel with that, not with the line.
+    """
     table, unknown = _weights(lines.sparkSession, notices)
     words = (lines.select("line").distinct()
-             .select("line", F.explode(F.regexp_extract_all(F.lower("line"), F.lit(f"({WORD})"), F.lit(1))).alias("word"))
-             .groupBy("line", "word").agg(F.count("*").alias("n")))
+             .select(F.xxhash64("line").alias("key"),
+                     F.explode(F.regexp_extract_all(F.lower("line"), F.lit(f"({WORD})"), F.lit(1))).alias("word"))
+             .groupBy("key", "word").agg(F.count("*").alias("n")))
     rarity = F.broadcast(table.select("word", "rarity").distinct())
-    length = words.join(rarity, "word", "left").groupBy("line").agg(
+    length = words.join(rarity, "word", "left").groupBy("key").agg(
         F.sqrt(F.sum(F.pow(F.col("n") * F.coalesce("rarity", F.lit(unknown)), F.lit(2)))).alias("length"))
-    dots = words.join(F.broadcast(table), "word").groupBy("line", "notice", "licence").agg(
+    dots = words.join(F.broadcast(table), "word").groupBy("key", "notice", "licence").agg(
         F.sum(F.col("n") * F.col("rarity") * F.col("weight")).alias("dot"))
-    return dots.join(length, "line").groupBy("line").agg(
+    return dots.join(length, "key").groupBy("key").agg(
         F.max(F.struct((F.col("dot") / F.col("length")).alias("cosine"), "licence")).alias("best"))
 
 
@@ -86,7 +90,8 @@ def scan_licences(files: DataFrame, notices: list[tuple[str, str]] = NOTICES,
                                    lines.alias("lines")).withColumn("file", F.monotonically_increasing_id()),
                       "licence_lines")
     spoken = numbered.select("file", F.explode("lines").alias("line"))
-    own = (spoken.join(match_lines(spoken, notices), "line").groupBy("file").agg(F.max("best").alias("best")))
+    own = (spoken.select("file", F.xxhash64("line").alias("key")).join(match_lines(spoken, notices), "key")
+           .groupBy("file").agg(F.max("best").alias("best")))
     scanned = numbered.join(own, "file", "left").select(
         "path", "is_licence", "folder", F.when(F.col("best.cosine") >= least, F.col("best.licence")).alias("own"),
         F.coalesce("best.cosine", F.lit(0.0)).alias("cosine"))
