@@ -132,6 +132,19 @@ def test_suffix_tree_scores(docs, empty):
     assert all(r["n_known"] == 0 for r in suffix_tree.score_texts(docs, F.lit(True)).collect())
 
 
+def test_suffix_tree_keeps_seldom_contexts(spark):
+    """A word that tells the next one in five texts still does so among millions of other tokens."""
+    pairs = [(i, f"key{i % 40} door{i % 40} ") for i in range(240)]
+    noise = spark.range(1000, 1300).select(F.col("id").alias("doc_id"), F.expr("repeat('tick tock ', 10000)").alias("text"))
+    docs = spark.createDataFrame(pairs, "doc_id long, text string").unionByName(noise)
+    held_out = F.col("doc_id") < 40
+    whole, joined = ({r["doc_id"]: r for r in suffix_tree.score_texts(docs, held_out, rows).collect()}
+                     for rows in (1 << 21, 100))
+    assert all(whole[i]["score"] > whole[i]["base_score"] + 8 for i in range(40))
+    assert all(r["score"] == pytest.approx(joined[i]["score"]) and r["n_known"] == joined[i]["n_known"]
+               for i, r in whole.items())
+
+
 def test_shards(docs, empty):
     placed = sharding.shard_documents(docs, 3)
     rows = placed.collect()
