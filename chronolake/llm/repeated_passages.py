@@ -1,11 +1,11 @@
-"""Long passages that several documents share, found with a sparse suffix array.
-
-Only suffixes that start at minimisers are kept: words whose short n-gram has
-the smallest fingerprint among its neighbours. A shared passage selects the
-same starts in every document that has it. Suffixes whose next words occur in
-one document only are dropped and the rest are sorted, once by the words after
-and once by the words before their common ones. In both orders each suffix is
-compared with its neighbours, extending the match to the right and to the left.
+"""Long passages that several documents share, found by the codes of their runs of words.
+
+A passage is shared if each of its runs of PASSAGE_WORDS words is. Only runs
+that can be are looked at: minimisers, words whose short n-gram has the smallest
+fingerprint among its neighbours, start at the same places of a shared passage
+in every document, and the words after one of them must occur in two documents.
+The runs around these starts are counted by document, and those of two or more
+are joined into passages.
 """
 
 from __future__ import annotations
@@ -25,8 +25,6 @@ PASSAGE_WORDS = 50
 WINDOW = 16                                 # one start at least in so many words
 KEY_WORDS = PASSAGE_WORDS - WINDOW + 1      # words after its first start that a passage must have
 GRAM_WORDS = 4
-REACH = WINDOW - 1                          # words around a start and its key; other starts see those beyond
-NEIGHBOURS = 8                              # suffixes before and after each one that it is compared with
 BROADCAST_ROWS = 1_000_000
 
 
@@ -45,6 +43,15 @@ def _slide(values: np.ndarray, size: int, pick) -> np.ndarray:
     return values
 
 
+def run_codes(codes: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """Codes of the runs of ``length`` words that start at ``places``."""
+    runs, size = codes, 1
+    while 2 * size <= length:
+        runs, size = _join_runs(runs, size), 2 * size
+    with np.errstate(over="ignore"):
+        return mix(runs[places] * U64(3) + runs[places + length - size])
+
+
 def suffix_starts(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Minimiser places with KEY_WORDS words after them in their text, and those words' code."""
     codes = words.code
@@ -57,11 +64,7 @@ def suffix_starts(words: Words) -> tuple[np.ndarray, np.ndarray]:
     places = np.flatnonzero(_slide(around, WINDOW, np.maximum) == grams)
     ends = words.first[np.searchsorted(words.first, places, side="right")]
     places = places[places + KEY_WORDS <= ends]
-    runs, size = codes, 1
-    while 2 * size <= KEY_WORDS:
-        runs, size = _join_runs(runs, size), 2 * size
-    with np.errstate(over="ignore"):
-        return places, mix(runs[places] * U64(3) + runs[places + KEY_WORDS - size])
+    return places, run_codes(codes, places, KEY_WORDS)
 
 
 def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,129 +79,41 @@ def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["key", "document", "place"])
 
 
-def _around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words on both sides of each repeated start, nearest first, four bytes each, 0 beyond the text."""
-    steps = np.arange(REACH)
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Codes and places of the runs of PASSAGE_WORDS that have a repeated start among their first WINDOW words."""
     for batch in batches:
         document, starts = batch["document"].to_numpy(), batch["starts"]
         counts = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(starts).to_numpy())])
-        keys, places = (pa.compute.struct_field(starts.flatten(), i) for i in (0, 1))
+        places = starts.flatten().to_numpy()
         for low, high, data, edges in text_slices(batch["text"]):
             words = split_words(data, edges, IS_SPACED_WORD)
-            short = (words.code >> U64(32)).astype(">u4")
             row = np.repeat(np.arange(high - low), np.diff(counts[low:high + 1]))
-            part = slice(counts[low], counts[high])
-            place = places.to_numpy()[part]
-            start, end = words.first[row][:, None], words.first[row + 1][:, None]
-            at = words.first[row] + place
-            right, left = at[:, None] + KEY_WORDS + steps, at[:, None] - 1 - steps
+            start = words.first[row] + places[counts[low]:counts[high]]
+            near = (start[:, None] - np.arange(WINDOW)).reshape(-1)
+            row = np.repeat(row, WINDOW)
+            near = np.unique(near[(near >= words.first[row]) & (near + PASSAGE_WORDS <= words.first[row + 1])])
+            row = np.searchsorted(words.first, near, side="right") - 1
+            codes = run_codes(words.code, near, PASSAGE_WORDS) if len(near) else np.zeros(0, U64)
             yield pa.RecordBatch.from_arrays(
-                [keys[part.start:part.stop], document[low + row], place,
-                 _as_binary(np.where(right < end, short[np.minimum(right, len(short) - 1)], 0)),
-                 _as_binary(np.where(left >= start, short[np.maximum(left, 0)], 0))],
-                ["key", "document", "place", "right", "left"])
-
+                [codes.view(np.int64), document[low + row], near - words.first[row]], ["key", "document", "place"])
 
-def _as_binary(rows: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(rows) + 1, dtype=np.int32) * 4 * REACH
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(
-        np.ascontiguousarray(rows, ">u4").tobytes())])
-
-
-def _as_words(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, REACH)
-
-
-def _agreeing(one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    """Words that the rows of two tables share from their beginning."""
-    differ = np.ones((len(one), REACH + 1), bool)
-    differ[:, :-1] = (one != two) | (one == 0)
-    return differ.argmax(axis=1)
 
+def in_several(runs: DataFrame, name: str) -> DataFrame:
+    """Rows of ``runs`` (``key``, ``document``) whose key occurs in two documents or more."""
+    # Stored on its own, so that Spark can split the join of a very common key.
+    shared = stored(runs.groupBy("key").agg(F.min("document").alias("one"), F.max("document").alias("other"))
+                    .filter("one < other").select("key"), name)
+    return runs.join(shared, "key")
 
-def match_neighbours(key: np.ndarray, document: np.ndarray, right: np.ndarray,
-                     left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words before and after each sorted suffix's key that passages shared with its neighbours reach.
 
-    Neighbours are the next NEIGHBOURS rows both ways and the nearest ones of
-    another document. Both are -1 without a passage of PASSAGE_WORDS.
-    """
-    before, after = np.full(len(key), -1), np.full(len(key), -1)
-    rows = np.arange(len(key))
-    opens = np.concatenate([[True], document[1:] != document[:-1]])[:len(key)]
-    run = np.cumsum(opens) - 1
-    edges = np.append(np.flatnonzero(opens), len(key))
-    pairs = [(rows[step:], rows[:len(rows) - step]) for step in range(1, NEIGHBOURS + 1)]
-    pairs += [(rows, edges[run] - 1), (rows, edges[run + 1])]
-    for one, two in pairs:
-        inside = (two >= 0) & (two < len(key))
-        one, two = one[inside], two[inside]
-        apart = (key[one] == key[two]) & (document[one] != document[two])
-        one, two = one[apart], two[apart]
-        r, l = _agreeing(right[one], right[two]), _agreeing(left[one], left[two])
-        long = r + l + KEY_WORDS >= PASSAGE_WORDS
-        for side in (one[long], two[long]):
-            np.maximum.at(before, side, l[long])
-            np.maximum.at(after, side, r[long])
-    return before, after
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ranges that sorted suffixes share with neighbours, then the suffixes at both ends of the partition."""
-    held = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        if held is None:
-            yield _ends(batch.slice(0, NEIGHBOURS))
-        else:
-            batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-        document, place = batch["document"].to_numpy(), batch["place"].to_numpy()
-        before, after = match_neighbours(batch["key"].to_numpy(), document, _as_words(batch["right"]),
-                                         _as_words(batch["left"]))
-        some = np.flatnonzero(before >= 0)
-        none = pa.nulls(len(some), pa.int64()), pa.nulls(len(some), pa.binary())
-        yield pa.RecordBatch.from_arrays(
-            [none[0], document[some], none[0], none[1], none[1], (place - before)[some],
-             (place + after)[some] + KEY_WORDS - 1], FOUND_COLUMNS)
-        # The next batch also meets the last rows, and the last one of another document.
-        other = np.flatnonzero(document != document[-1])[-1:]
-        last = np.arange(max(len(place) - NEIGHBOURS, 0), len(place))
-        held = batch.take(pa.array(np.union1d(other, last).astype(np.int64)))
-    if held is not None:
-        yield _ends(held)
-
-
-def _ends(batch: pa.RecordBatch) -> pa.RecordBatch:
-    none = pa.nulls(batch.num_rows, pa.int64())
-    return pa.RecordBatch.from_arrays([*batch.columns, none, none], FOUND_COLUMNS)
-
-
-FOUND_COLUMNS = ["key", "document", "place", "right", "left", "first", "last"]
-FOUND = "key long, document long, place long, right binary, left binary, first long, last long"
-
-
-def shared_ranges(suffixes: DataFrame, order: list[str]) -> DataFrame:
-    """``document``, ``first``, ``last``: word ranges that neighbours in one order share."""
-    found = stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, FOUND),
-                   "shared_ranges")
-    # A few rows from both ends of each partition meet those of the next one.
-    seams = (found.filter("key is not null").drop("first", "last").coalesce(1).sortWithinPartitions(*order)
-             .mapInArrow(_neighbours, FOUND))
-    return found.unionByName(seams).filter("first is not null").select("document", "first", "last")
-
-
-def _merge(spans: pa.Array) -> pa.Array:
-    """Overlapping ranges of each row joined into one, in order."""
+def _merge(places: pa.Array) -> pa.Array:
+    """Word ranges that the runs at the places of each row cover, in order."""
     out = []
-    for row in spans.to_pylist():
-        merged: list[dict] = []
-        for span in sorted(row or (), key=lambda s: s["first"]):
-            if merged and span["first"] <= merged[-1]["last"] + 1:
-                merged[-1]["last"] = max(merged[-1]["last"], span["last"])
-            else:
-                merged.append(dict(span))
-        out.append(merged)
+    for row in places.to_pylist():
+        at = np.sort(np.array(row, np.int64))
+        cuts = np.flatnonzero(np.diff(at) > PASSAGE_WORDS)
+        out.append([{"first": int(first), "last": int(last) + PASSAGE_WORDS - 1}
+                    for first, last in zip(at[np.append(0, cuts + 1)], at[np.append(cuts, len(at) - 1)])])
     return pa.array(out, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())])))
 
 
@@ -217,19 +132,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                        F.xxhash64("doc_id", "text").alias("document"))
     starts = stored(docs.select("document", "text").mapInArrow(_starts, "key long, document long, place long"),
                     "suffix_starts")
-    # Stored on its own, so that Spark can split the join of a very common key.
-    shared = stored(starts.groupBy("key").agg(F.min("document").alias("one"), F.max("document").alias("other"))
-                    .filter("one < other").select("key"), "shared_keys")
-    lists = stored(starts.join(shared, "key").groupBy("document").agg(
-        F.collect_set(F.struct("key", "place")).alias("starts")), "repeated_starts")
+    lists = stored(in_several(starts, "shared_keys").groupBy("document").agg(F.collect_set("place").alias("starts")),
+                   "repeated_starts")
     size = lists.agg(F.sum(F.size("starts"))).first()[0] or 0
     texts = docs.select("document", "text").join(F.broadcast(lists) if size <= BROADCAST_ROWS else lists, "document")
-    suffixes = stored(texts.mapInArrow(_around, "key long, document long, place long, right binary, left binary"),
-                      "suffixes")
-    ranges = shared_ranges(suffixes, ["key", "right", "left", "document"]).unionByName(
-        shared_ranges(suffixes, ["key", "left", "right", "document"]))
+    runs = stored(texts.mapInArrow(_runs, "key long, document long, place long"), "runs")
     merge = F.arrow_udf(_merge, SPANS)
-    found = (ranges.groupBy("document").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-             .withColumn("spans", merge("spans")))
+    found = (in_several(runs, "shared_runs").groupBy("document").agg(F.collect_set("place").alias("places"))
+             .select("document", merge("places").alias("spans")))
     return (docs.select("doc_id", "document").dropDuplicates(["document"]).join(found, "document", "left")
             .select("doc_id", F.coalesce("spans", F.array().cast(SPANS)).alias("spans")))

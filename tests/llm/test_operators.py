@@ -242,6 +242,22 @@ def test_passages_match_a_brute_force_search(spark):
     assert found == expected
 
 
+def test_passage_between_common_phrases(spark):
+    """Letters with one core between common phrases; two of them share both phrases."""
+    core, rng = prose(50, 44).split(), np.random.default_rng(6)
+    before, after = ([prose(seed + i, 5) for i in range(60)] for seed in (300, 400))
+    texts = [" ".join([prose(1000 + i, 20), before[a], *core, after[b], prose(5000 + i, 20)])
+             for i, (a, b) in enumerate(rng.integers(0, 60, (2000, 2)))]
+    owners = {}
+    runs = [{tuple(t[k:k + 50]) for k in range(len(t) - 49)} for t in map(str.split, texts)]
+    for found in runs:
+        for run in found:
+            owners[run] = owners.get(run, 0) + 1
+    expected = {i for i, found in enumerate(runs) if any(owners[run] > 1 for run in found)}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"] for r in repeated_passages.repeated_passages(rows).collect() if r["spans"]} == expected
+
+
 def test_licences(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "code"), ("a/b/y.py", None),
