@@ -1,7 +1,7 @@
 """Live dashboard panels re-evaluated as readings stream in.
 
-Each trigger lands the micro-batch, refreshes the rollup window at the
-arrival clock, and rewrites the four panel tables: speed series and fleet
+Each trigger lands the micro-batch, refreshes the stored rollup from the previous
+batch's arrival clock to its own, and rewrites the four panel tables: speed series and fleet
 temperature trend from the rollup, recent reading count and low-fuel alert
 from the raw table.
 """
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from chronolake.functions.time import MICROS, to_micros
 from chronolake.plans import dashboard
-from chronolake.plans.maintenance import read_stored_rollup, refresh, refresh_window
-from chronolake.sources.chunked import HOUR, path_exists, scan
-from chronolake.streaming.ingest import (ARRIVED_TABLE_SCHEMA, land_batch, read_arrivals)
+from chronolake.plans.maintenance import read_stored_rollup
+from chronolake.sources.chunked import HOUR, path_exists
+from chronolake.streaming.ingest import ARRIVED_TABLE_SCHEMA, land_batch, read_arrivals, write_batch
+from chronolake.streaming.rollup import clock_before, refresh_through
 
 PANELS = ["speed_series", "max_temp_series", "recent_count", "low_fuel_alert"]
 
@@ -40,23 +41,27 @@ def panel_results(spark: SparkSession, raw_path: str, rollup_path: str, now_us:
 
 
 def live_panels(spark: SparkSession, source: str, raw_path: str, rollup_path: str,
-                panels_path: str, checkpoint: str, processing_time: str | None = "10 seconds",
-                max_files_per_trigger: int = 1, rollup_chunk_s: int = HOUR):
+                clock_path: str, panels_path: str, checkpoint: str,
+                processing_time: str | None = "10 seconds", max_files_per_trigger: int = 1, rollup_chunk_s: int = HOUR):
     """Re-evaluate the panels every ``processing_time`` (default 10 s); with
-    ``processing_time=None`` drain what is available and stop."""
+    ``processing_time=None`` drain what is available and stop. A rollup that is
+    already stored is kept up to the first arrival."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         land_batch(batch, batch_id, raw_path, None, keep_arrival=True)
-        newest = batch.agg(F.max("received_at")).collect()[0][0]
+        oldest, newest = batch.agg(F.min("received_at"), F.max("received_at")).first()
         batch.unpersist()
         if newest is None:
             return
-        now = to_micros(newest)
-        lo, hi = refresh_window(now)
-        window = scan(spark, raw_path, lo - 1, hi - 1, HOUR, file_schema=ARRIVED_TABLE_SCHEMA)
-        refresh(spark, window, rollup_path, lo, hi, rollup_chunk_s)
+        before = clock_before(spark, clock_path, batch_id)
+        now = to_micros(newest if before is None else max(before, newest))
+        if before is None and path_exists(spark, rollup_path):
+            before = oldest
+        refresh_through(spark, raw_path, rollup_path, None if before is None else to_micros(before), now,
+                        rollup_chunk_s=rollup_chunk_s)
         stamp = F.lit(dt.datetime.fromtimestamp(now / MICROS, dt.timezone.utc))
+        write_batch(spark.range(1).select(stamp.alias("clock")), clock_path, batch_id, [])
         for name, df in panel_results(spark, raw_path, rollup_path, now, rollup_chunk_s).items():
             (df.withColumn("evaluated_at", stamp).withColumn("batch_id", F.lit(batch_id))
                .write.mode("overwrite").parquet(f"{panels_path}/{name}"))

@@ -34,7 +34,7 @@ CLOCK_SCHEMA = T.StructType([T.StructField("clock", T.TimestampType()),
                              T.StructField(BATCH_COL, T.LongType())])
 
 
-def _clock_before(spark: SparkSession, clock_path: str, batch_id: int):
+def clock_before(spark: SparkSession, clock_path: str, batch_id: int):
     if not path_exists(spark, clock_path):
         return None
     row = (spark.read.schema(CLOCK_SCHEMA).parquet(clock_path)
@@ -87,7 +87,7 @@ def continuous_rollup(spark: SparkSession, source: str, raw_path: str, rollup_pa
     cap = None if as_of is None else to_micros(as_of)
 
     def advance(batch_id: int, newest) -> None:
-        prev = _clock_before(spark, clock_path, batch_id)
+        prev = clock_before(spark, clock_path, batch_id)
         prev_us = None if prev is None else to_micros(prev)
         clock = to_micros(newest) if newest is not None else prev_us
         if clock is None:

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from chronolake import jobs
 from chronolake.plans import analytics, dashboard, maintenance
 from chronolake.session import new_table_dir
+from chronolake.sources.tables import read_readings
 from chronolake.streaming import ingest, rollup, state
+from chronolake.streaming.panels import live_panels
 from tests.duck_compare import assert_same, duck
 
 
@@ -108,3 +110,16 @@ def test_watermark_rollup_upserts_whole_buckets(spark, sf0001, arrivals):
     exact["bucket"] = exact["bucket"].dt.tz_convert("UTC").dt.tz_localize(None)
     merged = got.toPandas().merge(exact, on=["bucket", "vehicle_id"], how="left")
     assert (merged["reading_count"] <= merged["n"]).all()
+
+
+def test_panels_cover_the_hour_of_a_long_batch(spark, sf0001):
+    """One made-up reading a minute for two hours, all in one batch."""
+    one = read_readings(spark, sf0001).where(
+        "vehicle_id is not null and speed_kph between 1 and 90 and engine_temp is not null and fuel_pct is not null").limit(1)
+    time = F.expr("timestamp '2026-03-05 00:00:00' + make_interval(0, 0, 0, 0, 0, cast(id as int), 0)")
+    source, raw, rollup, clock, out, checkpoint = (new_table_dir(spark, f"panels_{i}") for i in range(6))
+    (one.crossJoin(spark.range(120)).withColumn("time", time)
+     .withColumn("received_at", time + F.expr("interval 1 second")).drop("id").coalesce(1).write.parquet(source))
+    live_panels(spark, source, raw, rollup, clock, out, checkpoint, processing_time=None)
+    # The last two minutes are not complete yet.
+    assert spark.read.parquet(f"{out}/speed_series").count() == 58
