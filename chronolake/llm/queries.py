@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronolake.llm import (decontamination, embedding_links, mixing, repeated_passages, sharding,
-                            shingle_join, suffix_tree, token_files, toxicity)
+from chronolake.llm import (decontamination, embedding_links, lexical_search, mixing, quality,
+                            repeated_passages, sharding, shingle_join, suffix_tree, token_files, toxicity,
+                            word_runs)
 from chronolake.sources.tables import table_path
 
 END_ID = 2
@@ -100,3 +101,31 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeated_passages.repeated_passages(read(spark, data_dir, "documents"))
     words = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
     return found.select("doc_id", words.alias("n_repeated"), "spans")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that fit the words of each benchmark item best."""
+    return lexical_search.ranked_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of all documents, learned without the labels of fold 0."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    score = quality.fit(docs, read(spark, data_dir, "labels"), ~fold(0))
+    return docs.select("doc_id", fold(0).alias("held_out"), score("text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in each text: how many, the one that repeats most often, and digests of
+    all runs and of the text without its repetitions. Without runs the columns of the one are null."""
+    found = docs.select("doc_id", word_runs.word_runs("text").alias("found")).select("doc_id", "found.*")
+    # Compared as exact fractions; of equal ones the first stays.
+    most = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines).cast("binary"), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))

@@ -28,8 +28,8 @@ class Words:
     first: np.ndarray
     start: np.ndarray   # first byte of each word in ``data``
     end: np.ndarray
-    code: np.ndarray    # 64-bit fingerprint of each lower-cased word
-    data: np.ndarray    # lower-cased bytes of the texts
+    code: np.ndarray    # 64-bit fingerprint of each word
+    data: np.ndarray    # bytes of the texts, lower-cased if the words are
     edges: np.ndarray   # text ``i`` owns bytes ``edges[i]:edges[i+1]``
 
 
@@ -61,20 +61,28 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         low = high
 
 
-def split_words(data: np.ndarray, edges: np.ndarray, is_word: np.ndarray) -> Words:
-    """Lower-case A-Z and split texts into runs of the bytes that ``is_word`` marks."""
-    data = LOWER[data]
+def word_bounds(data: np.ndarray, edges: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, ...]:
+    """First byte and end of each run of bytes that ``is_word`` marks, and which bytes lie in runs.
+
+    A run ends where its text does.
+    """
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = is_word[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
-    opens[edges] |= inside[edges]      # a word ends where its text does
+    opens[edges] |= inside[edges]
     start = np.flatnonzero(opens)
     stops = np.zeros(len(data) + 1, bool)
     stops[1:] = inside[:-1] & ~inside[1:]
     cut = edges[edges > 0]
     stops[cut] |= inside[cut - 1]
-    end = np.flatnonzero(stops)
+    return start, np.flatnonzero(stops), inside
+
+
+def split_words(data: np.ndarray, edges: np.ndarray, is_word: np.ndarray, lower: bool = True) -> Words:
+    """Split texts into runs of the bytes that ``is_word`` marks, A-Z lower-cased first if ``lower``."""
+    data = LOWER[data] if lower else data
+    start, end, inside = word_bounds(data, edges, is_word)
     code = np.zeros(0, U64)
     if len(start):
         length = end - start
