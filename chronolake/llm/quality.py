@@ -162,7 +162,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column | None = None, train_r
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(numbers.ravel()))
 
     described = F.arrow_udf(describe, "array<double>").asNondeterministic()
-    rows = (docs.select("doc_id", F.expr(texts_as_binary()).alias("text")).join(drawn, "doc_id")
+    rows = (docs.select("doc_id", F.expr(texts_as_binary()).alias("text")).join(F.broadcast(drawn), "doc_id")
             .select("quality", described("text").alias("numbers")).toArrow())
     if not len(rows):
         return lambda text: F.lit(0.5)
