@@ -11,21 +11,25 @@ Parameters default to the instant the bundled sample data is built around.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronolake import schema as S
 from chronolake.functions.measures import clamp, quantize
-from chronolake.functions.time import floor_micros, to_micros
-from chronolake.plans import analytics, dashboard, health, maintenance, places, sequences, usage
+from chronolake.functions.time import floor_micros, to_micros, ts_lit
+from chronolake.plans import (analytics, changes, cleaning, cycle, dashboard, erasure, health, history,
+                              maintenance, overheating, places, sequences, usage)
 from chronolake.session import new_table_dir
 from chronolake.sources.chunked import scan
+from chronolake.sources.settings import TableSettings
 from chronolake.sources.tables import (read_chunk_files, read_compaction_log, read_managed_tables,
                                        read_readings, read_rollup, read_table)
 
 DEFAULT_AS_OF = "2026-03-10T00:00:30+00:00"
 HOUR_US = 3_600_000_000
+DAY_US = 24 * HOUR_US
 
 
 def _shift(as_of, seconds: float) -> int:
@@ -205,26 +209,28 @@ def compression_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- landing, refresh, compaction, retention ---------------------------------
 
-def _settings(spark: SparkSession, data_dir: str, table_name: str):
-    """One table's settings row (the settings table is small and fixed)."""
+def _settings(spark: SparkSession, data_dir: str, table_name: str) -> TableSettings:
+    """One table's settings (the settings table is small and fixed)."""
     rows = read_managed_tables(spark, data_dir).where(F.col("table_name") == table_name).collect()
     if not rows:
         raise KeyError(f"no settings for table {table_name}")
-    return rows[0]
+    return TableSettings.from_row(rows[0])
 
 
 def _land_fresh(spark: SparkSession, data_dir: str, with_quarantine: bool = False):
     table = new_table_dir(spark, maintenance.RAW_TABLE)
     quarantine = new_table_dir(spark, "quarantine") if with_quarantine else None
-    maintenance.land(read_readings(spark, data_dir), table, quarantine)
+    maintenance.land(read_readings(spark, data_dir), table, quarantine,
+                     _settings(spark, data_dir, maintenance.RAW_TABLE))
     return table, quarantine
 
 
 def _store_fresh_rollup(spark: SparkSession, data_dir: str) -> tuple[str, int]:
-    width = int(_settings(spark, data_dir, maintenance.ROLLUP_TABLE)["chunk_width_s"])
+    """Folder of a fresh copy of the stored rollup, and its chunk width."""
+    settings = _settings(spark, data_dir, maintenance.ROLLUP_TABLE)
     path = new_table_dir(spark, maintenance.ROLLUP_TABLE)
-    maintenance.store_rollup(read_rollup(spark, data_dir), path, width)
-    return path, width
+    maintenance.store_rollup(read_rollup(spark, data_dir), path, settings)
+    return path, settings.chunk_width_s
 
 
 LANDED_COLUMNS = [*S.READING_COLUMNS, S.CHUNK_COL]
@@ -254,8 +260,8 @@ def pruned_scan(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Data
 
 
 def rollup_scan(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    path, width = _store_fresh_rollup(spark, data_dir)
-    return maintenance.scan_rollup(spark, path, _shift(as_of, -3600), as_of, width)
+    path, _ = _store_fresh_rollup(spark, data_dir)
+    return maintenance.scan_rollup(spark, path, _shift(as_of, -3600), as_of)
 
 
 def refresh_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -276,9 +282,8 @@ def compact_chunks(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> D
     table, _ = _land_fresh(spark, data_dir)
     log = new_table_dir(spark, "compaction_log")
     listing = maintenance.listing_now(spark, table)
-    chosen = maintenance.compaction_plan(spark, table, log, as_of, compress_after_s=3600,
-                                         listing=listing)
-    return maintenance.compact(spark, table, log, chosen, listing=listing)
+    chosen = maintenance.compaction_plan(spark, table, log, as_of, listing)
+    return maintenance.compact(spark, table, log, chosen, listing)
 
 
 def compact_all_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,28 +291,91 @@ def compact_all_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     log = new_table_dir(spark, "compaction_log")
     listing = maintenance.listing_now(spark, table)
     chosen = maintenance.all_chunks(spark, table, listing)
-    return maintenance.compact(spark, table, log, chosen, listing=listing)
+    return maintenance.compact(spark, table, log, chosen, listing)
 
 
 def expire_chunks(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     table, _ = _land_fresh(spark, data_dir)
-    maintenance.expire(spark, table, maintenance.expire_plan(spark, table, as_of, 7 * 86400))
+    maintenance.expire(spark, table, maintenance.expire_plan(spark, table, as_of))
     return maintenance.landed(spark, table).select(*LANDED_COLUMNS)
 
 
 def maintain_tables(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Refresh, then compact, then expire, with each table's own settings;
     returns the action taken on every chunk that existed beforehand."""
-    raw_cfg = _settings(spark, data_dir, maintenance.RAW_TABLE)
-    roll_cfg = _settings(spark, data_dir, maintenance.ROLLUP_TABLE)
     table, _ = _land_fresh(spark, data_dir)
-    rollup_path, width = _store_fresh_rollup(spark, data_dir)
-    return maintenance.maintain(
-        spark, table, new_table_dir(spark, "compaction_log"), rollup_path, as_of,
-        chunk_width_s=int(raw_cfg["chunk_width_s"]),
-        compress_after_s=raw_cfg["compress_after_s"], drop_after_s=raw_cfg["drop_after_s"],
-        refresh_start_s=roll_cfg["refresh_start_offset_s"],
-        refresh_end_s=roll_cfg["refresh_end_offset_s"], rollup_chunk_s=width)
+    rollup_path, _ = _store_fresh_rollup(spark, data_dir)
+    return maintenance.maintain(spark, table, new_table_dir(spark, "compaction_log"), rollup_path, as_of)
+
+
+def _arrival_days(spark: SparkSession, data_dir: str):
+    """For each UTC day on which readings arrived: its end in microseconds, and those readings."""
+    readings = read_readings(spark, data_dir)
+    day = F.floor(F.unix_micros("received_at") / F.lit(DAY_US))
+    for number in sorted(r[0] for r in readings.select(day).distinct().collect()):
+        start, end = number * DAY_US, (number + 1) * DAY_US
+        yield end, readings.where((F.col("received_at") >= ts_lit(start)) & (F.col("received_at") < ts_lit(end)))
+
+
+def nightly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One maintenance run per day of arrivals, each on the tables that the one before left."""
+    tables = cycle.CycleTables(**{f.name: new_table_dir(spark, f.name) for f in fields(cycle.CycleTables)})
+    settings = _settings(spark, data_dir, maintenance.RAW_TABLE)
+    rolled = _settings(spark, data_dir, maintenance.ROLLUP_TABLE)
+    for end, arrivals in _arrival_days(spark, data_dir):
+        cycle.run_cycle(spark, arrivals, tables, end, settings, rolled)
+    return cycle.cycle_report(spark, tables)
+
+
+def rollup_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published rollup rows that late readings changed, over one refresh per day of arrivals."""
+    raw, rollup, touched, log = (new_table_dir(spark, name) for name in ("raw", "rollup", "changes", "restatements"))
+    before = None
+    for end, arrivals in _arrival_days(spark, data_dir):
+        valid = S.valid_readings(arrivals)
+        maintenance.land(valid, raw)
+        changes.record_changes(valid, touched, end)
+        until = end - cycle.REFRESH_LAG
+        changes.restate(spark, raw, rollup, touched, log, end, until, before)
+        before = until
+    return changes.restatements(spark, log)
+
+
+def rechunk_table(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Rewrites a table of one-day chunks with one-hour chunks and says what each new chunk was part of."""
+    table = new_table_dir(spark, maintenance.RAW_TABLE)
+    day = replace(maintenance.RAW_DEFAULTS, chunk_width_s=86400)
+    maintenance.land(read_readings(spark, data_dir), table, settings=day)
+    maintenance.rechunk(spark, table, 3600)
+    return maintenance.chunk_origins(spark, table, day, as_of)
+
+
+def fleet_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores minute summaries and makes hours and days from them."""
+    minutes, speeds = new_table_dir(spark, "fleet_minutes"), new_table_dir(spark, "fleet_speeds")
+    history.store_minutes(read_readings(spark, data_dir), minutes, speeds)
+    return history.fleet_history(spark, minutes, speeds)
+
+
+def erase_vehicles(spark: SparkSession, data_dir: str, vehicle_ids=(17,), as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Erases vehicles from a landed table, partly compacted, and from the stored rollup."""
+    table, rollup = new_table_dir(spark, maintenance.RAW_TABLE), new_table_dir(spark, maintenance.ROLLUP_TABLE)
+    logs = [new_table_dir(spark, "compaction_log") for _ in range(2)]
+    maintenance.land(read_readings(spark, data_dir), table)
+    maintenance.compact(spark, table, logs[0], maintenance.compaction_plan(spark, table, logs[0], as_of))
+    maintenance.store_rollup(read_rollup(spark, data_dir), rollup)
+    return erasure.erase_vehicles(spark, {table: logs[0], rollup: logs[1]}, list(vehicle_ids))
+
+
+def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Also writes unusable deliveries to a quarantine table, with their reason."""
+    readings = read_readings(spark, data_dir)
+    cleaning.unusable(readings).write.parquet(new_table_dir(spark, "unusable_readings"))
+    return cleaning.clean(readings)
+
+
+def overheat_risk(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return overheating.overheat_risk(read_readings(spark, data_dir), as_of)
 
 
 def reconcile_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

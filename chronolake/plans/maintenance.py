@@ -9,8 +9,9 @@ directories. Only lists of chunk ids ever reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chronolake import schema as S
@@ -18,10 +19,13 @@ from chronolake.functions.time import (MICROS, ceil_micros, floor_micros, to_mic
                                        width_micros)
 from chronolake.operators.rollup import MINUTE, rollup
 from chronolake.plans import health
-from chronolake.sources.chunked import (HOUR, chunk_sizes, list_files, path_exists, qualified,
-                                        partition_columns, pushdown_timestamps, read_chunked,
-                                        remove_chunk, replace_chunks, require_removable, scan,
-                                        with_chunk, write_chunked)
+from chronolake.session import new_table_dir, remove_table_dir
+from chronolake.sources.chunked import (chunk_sizes, list_files, partition_columns, path_exists,
+                                        pushdown_timestamps, read_chunked, remove_chunk,
+                                        replace_chunks, require_removable, scan, with_chunk,
+                                        write_chunked)
+from chronolake.sources.settings import (HOUR, TableSettings, ensure_settings, open_table, table_list,
+                                         write_settings)
 
 RAW_TABLE = "vehicle_telemetry"
 ROLLUP_TABLE = "telemetry_1min"
@@ -29,11 +33,18 @@ ROLLUP_TABLE = "telemetry_1min"
 
 # --- landing ---------------------------------------------------------------
 
+RAW_DEFAULTS = TableSettings(RAW_TABLE, S.TIME, HOUR, compress_after_s=3600, drop_after_s=7 * 86400,
+                             segment_by=S.KEY, order_by="time DESC")
+ROLLUP_DEFAULTS = TableSettings(ROLLUP_TABLE, "bucket", HOUR, refresh_start_offset_s=600,
+                                refresh_end_offset_s=60, refresh_schedule_s=60)
+
+
 def land(readings: DataFrame, table_path: str, quarantine_path: str | None = None,
-         width_s: int = HOUR) -> None:
+         settings: TableSettings = RAW_DEFAULTS) -> None:
     """Append valid readings to their chunks, repeats kept; append readings
-    without time or vehicle_id, with all their columns, to the quarantine."""
-    write_chunked(S.valid_readings(readings).select(*S.READING_COLUMNS), table_path, width_s)
+    without time or vehicle_id, with all their columns, to the quarantine.
+    ``settings`` are stored with a new table."""
+    write_chunked(S.valid_readings(readings).select(*S.READING_COLUMNS), table_path, settings=settings)
     if quarantine_path is not None:
         S.quarantined_readings(readings).write.mode("append").parquet(quarantine_path)
 
@@ -44,14 +55,13 @@ def landed(spark: SparkSession, table_path: str) -> DataFrame:
             .withColumn(S.CHUNK_COL, F.timestamp_seconds(S.CHUNK_COL)))
 
 
-def append_conformed(batch: DataFrame, table_path: str, width_s: int = HOUR) -> None:
+def append_conformed(batch: DataFrame, table_path: str) -> None:
     """Conform one batch and append it; any row without time or vehicle_id
     fails the write job, which then commits no file."""
-    write_chunked(S.conform(batch), table_path, width_s)
+    write_chunked(S.conform(batch), table_path, settings=RAW_DEFAULTS)
 
 
-def backfill(readings: DataFrame, table_path: str, as_of, hours: float = 4,
-             width_s: int = HOUR) -> int:
+def backfill(readings: DataFrame, table_path: str, as_of, hours: float = 4) -> int:
     """Append the valid readings of ``[as_of - hours, as_of)`` and return how
     many were loaded, counted by the write job itself."""
     end = to_micros(as_of)
@@ -59,27 +69,24 @@ def backfill(readings: DataFrame, table_path: str, as_of, hours: float = 4,
     rows = S.valid_readings(readings).where(
         (F.col(S.TIME) >= ts_lit(start)) & (F.col(S.TIME) < ts_lit(end)))
     seen = Observation("backfill")
-    write_chunked(rows.select(*S.READING_COLUMNS), table_path, width_s, observation=seen)
+    write_chunked(rows.select(*S.READING_COLUMNS), table_path, observation=seen, settings=RAW_DEFAULTS)
     return int(seen.get["rows"])
 
 
 # --- stored rollup ---------------------------------------------------------
 
-def store_rollup(rolled: DataFrame, path: str, width_s: int = HOUR, mode: str = "append") -> None:
-    """Write rollup rows into chunks of their bucket time."""
-    write_chunked(rolled.select(*S.ROLLUP_COLUMNS), path, width_s, time_col="bucket",
-                  mode=mode)
+def store_rollup(rolled: DataFrame, path: str, settings: TableSettings = ROLLUP_DEFAULTS) -> None:
+    """Append rollup rows to the chunks of their bucket time."""
+    write_chunked(rolled.select(*S.ROLLUP_COLUMNS), path, settings=settings)
 
 
 def read_stored_rollup(spark: SparkSession, path: str) -> DataFrame:
     return read_chunked(spark, path, S.ROLLUP_FILE_SCHEMA).select(*S.ROLLUP_COLUMNS)
 
 
-def scan_rollup(spark: SparkSession, path: str, start, end, width_s: int = HOUR) -> DataFrame:
+def scan_rollup(spark: SparkSession, path: str, start, end) -> DataFrame:
     """Stored buckets with ``start < bucket <= end``, reading overlapping chunks only."""
-    return (scan(spark, path, start, end, width_s, time_col="bucket",
-                 file_schema=S.ROLLUP_FILE_SCHEMA)
-            .select(*S.ROLLUP_COLUMNS))
+    return scan(spark, path, start, end, S.ROLLUP_FILE_SCHEMA).select(*S.ROLLUP_COLUMNS)
 
 
 def refresh_window(as_of, start_offset=dt.timedelta(minutes=10),
@@ -114,9 +121,13 @@ def refresh(spark: SparkSession, raw: DataFrame, rollup_path: str, lo: int, hi:
             rollup_chunk_s: int = HOUR, bucket_s: int = MINUTE) -> None:
     """Recompute the buckets in ``[lo, hi)`` from raw and replace them in the
     stored rollup; buckets outside keep their stored rows. Rerunning with
-    the same inputs gives the same table."""
+    the same inputs gives the same table. A new rollup gets chunks of
+    ``rollup_chunk_s``; a stored one keeps its own."""
     if hi <= lo:
         return
+    rollup_path, settings = ensure_settings(spark, rollup_path,
+                                            replace(ROLLUP_DEFAULTS, chunk_width_s=rollup_chunk_s))
+    rollup_chunk_s = settings.chunk_width_s
     fresh = rollup(raw.where((F.col(S.TIME) >= ts_lit(lo)) & (F.col(S.TIME) < ts_lit(hi))),
                    bucket_s)
     first_chunk = floor_micros(lo, rollup_chunk_s) // MICROS
@@ -134,15 +145,6 @@ def refresh(spark: SparkSession, raw: DataFrame, rollup_path: str, lo: int, hi:
 
 # --- compaction and retention ----------------------------------------------
 
-def table_settings(spark: SparkSession, table_path: str, table_name: str = RAW_TABLE,
-                   chunk_width_s: int = HOUR, compress_after_s: int | None = 3600,
-                   drop_after_s: int | None = 7 * 86400) -> DataFrame:
-    """Settings row of one chunked table, in the managed-tables layout."""
-    row = (table_name, S.TIME, chunk_width_s, compress_after_s, drop_after_s, S.KEY, "time DESC",
-           None, None, None, qualified(spark, table_path))
-    return spark.createDataFrame([row], S.MANAGED_TABLES_SCHEMA)
-
-
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     if path_exists(spark, log_path):
         return spark.read.schema(S.COMPACTION_LOG_SCHEMA).parquet(log_path)
@@ -153,39 +155,52 @@ def _chunk_ids(df: DataFrame) -> list[int]:
     return sorted(int(r[0]) for r in df.select("chunk_s").distinct().collect())
 
 
+def stored_order(settings: TableSettings) -> list[Column]:
+    """Order of rows in compacted files: ``segment_by``, then ``order_by`` as in ``time DESC, speed_kph``."""
+    terms = [term.split() for term in (settings.order_by or "").split(",") if term.strip()]
+    columns = [F.col(settings.segment_by)] if settings.segment_by else []
+    return columns + [F.col(name).desc() if way and way[0].upper() == "DESC" else F.col(name)
+                      for name, *way in terms]
+
+
 def compact(spark: SparkSession, table_path: str, log_path: str, chunk_ids: list[int],
-            table_name: str = RAW_TABLE, segment_by: str = S.KEY,
-            width_s: int = HOUR, listing: DataFrame | None = None) -> DataFrame:
-    """Rewrite the given chunks clustered by ``segment_by``, newest time first,
-    as zstd Parquet, with all their columns and within the table's own
-    partitions (a stream-fed table keeps one per batch); append one log entry per chunk with bytes before and
-    after and the files written. Returns ``chunk_start, row_count,
-    bytes_before, bytes_after`` per compacted chunk."""
+            listing: DataFrame | None = None) -> DataFrame:
+    """Rewrite the given chunks as zstd Parquet in the order that the table's settings name, with all
+    their columns and within the table's own partitions (a stream-fed table keeps one per batch); append
+    one log entry per chunk with bytes before and after and the files written.
+
+    The rows are first copied to a folder of their own, so the write never reads what
+    it replaces and a job that fails on the way loses nothing; the copy goes when all is written.
+    Returns ``chunk_start, row_count, bytes_before, bytes_after`` per compacted chunk."""
     report_schema = "chunk_start timestamp, row_count bigint, bytes_before bigint, bytes_after bigint"
     if not chunk_ids:
         return spark.createDataFrame([], report_schema)
-    listing = listing if listing is not None else listing_now(spark, table_path)
+    table_path, settings = open_table(spark, table_path)
+    listing = listing if listing is not None else listing_now(spark, table_path, chunk_ids)
     layout = partition_columns(listing)
     pushdown_timestamps(spark)
-    rows = (spark.read.option("basePath", table_path).option("mergeSchema", True)
-            .parquet(*(f"{table_path.rstrip('/')}/{S.CHUNK_COL}={c}" for c in chunk_ids)))
+    stored = (spark.read.option("basePath", table_path).option("mergeSchema", True)
+              .parquet(*(f"{table_path.rstrip('/')}/{S.CHUNK_COL}={c}" for c in chunk_ids)))
+    copy = new_table_dir(spark, "compaction")
+    stored.write.parquet(copy)
+    rows = spark.read.schema(stored.schema).parquet(copy)
     before = (rows.groupBy(F.col(S.CHUNK_COL).alias("chunk_s")).agg(F.count(F.lit(1)).alias("row_count"))
               .join(chunk_sizes(spark, table_path, listing)
                     .select("chunk_s", F.col("bytes").alias("bytes_before")),
                     "chunk_s")
               .checkpoint(eager=True))
-    order = [*layout, segment_by, F.col(S.TIME).desc()]
+    order = [*map(F.col, layout), *stored_order(settings)]
     clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     (clustered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")
         .partitionBy(*layout)
         .parquet(table_path))
-    after = (chunk_sizes(spark, table_path, listing_now(spark, table_path))
-             .where(F.col("chunk_s").isin(chunk_ids))
+    remove_table_dir(spark, copy)
+    after = (chunk_sizes(spark, table_path, list_files(spark, table_path, chunk_ids))
              .select("chunk_s", F.col("bytes").alias("bytes_after"), "files"))
     report = before.join(after, "chunk_s").checkpoint(eager=True)
-    (report.select(F.lit(table_name).alias("table_name"),
+    (report.select(F.lit(settings.table_name).alias("table_name"),
                    F.timestamp_seconds("chunk_s").alias("chunk_start"),
                    F.current_timestamp().alias("compacted_at"),
                    "bytes_before", "bytes_after", "files")
@@ -194,44 +209,86 @@ def compact(spark: SparkSession, table_path: str, log_path: str, chunk_ids: list
                          "bytes_before", "bytes_after")
 
 
-def listing_now(spark: SparkSession, table_path: str) -> DataFrame:
-    """The table's storage listing, materialised so that later changes to
+def listing_now(spark: SparkSession, table_path: str, chunk_ids: list[int] | None = None) -> DataFrame:
+    """The storage listing of a table or some of its chunks, materialised so that later changes to
     the table do not alter it."""
-    return list_files(spark, table_path).checkpoint(eager=True)
+    return list_files(spark, open_table(spark, table_path)[0], chunk_ids).checkpoint(eager=True)
 
 
 def compaction_plan(spark: SparkSession, table_path: str, log_path: str, as_of,
-                    compress_after_s: int = 3600, width_s: int = HOUR,
-                    table_name: str = RAW_TABLE, listing: DataFrame | None = None) -> list[int]:
-    """Chunks whose range ended at least ``compress_after_s`` before as_of
-    and that are not compacted yet, as epoch-second ids."""
-    settings = table_settings(spark, table_path, table_name, width_s, compress_after_s)
+                    listing: DataFrame | None = None) -> list[int]:
+    """Chunks whose range ended at least the table's compaction age before as_of
+    and that are not compacted yet, as epoch-second ids; none where the table has no such age."""
+    table_path, settings = open_table(spark, table_path)
     files = listing if listing is not None else list_files(spark, table_path)
-    plan = health.compaction_candidates(files, read_log(spark, log_path),
-                                        settings, as_of, table_name)
+    plan = health.compaction_candidates(files, read_log(spark, log_path), table_list(spark, [table_path]),
+                                        as_of, settings.table_name)
     return _chunk_ids(plan.select(F.unix_seconds("range_start").alias("chunk_s")))
 
 
 def all_chunks(spark: SparkSession, table_path: str, listing: DataFrame | None = None) -> list[int]:
-    return _chunk_ids(chunk_sizes(spark, table_path, listing))
+    return _chunk_ids(chunk_sizes(spark, open_table(spark, table_path)[0], listing))
 
 
-def expire_plan(spark: SparkSession, table_path: str, as_of, drop_after_s: int = 7 * 86400,
-                width_s: int = HOUR, table_name: str = RAW_TABLE,
-                listing: DataFrame | None = None) -> list[int]:
-    """Chunks whose whole range ended at least ``drop_after_s`` before as_of."""
-    settings = table_settings(spark, table_path, table_name, width_s, None, drop_after_s)
+def expire_plan(spark: SparkSession, table_path: str, as_of, listing: DataFrame | None = None) -> list[int]:
+    """Chunks whose whole range ended at least the table's retention age before as_of;
+    none where the table has no such age."""
+    table_path, settings = open_table(spark, table_path)
     files = listing if listing is not None else list_files(spark, table_path)
-    plan = health.retention_candidates(files, settings, as_of, table_name)
+    plan = health.retention_candidates(files, table_list(spark, [table_path]), as_of, settings.table_name)
     return _chunk_ids(plan.select(F.unix_seconds("range_start").alias("chunk_s")))
 
 
 def expire(spark: SparkSession, table_path: str, chunk_ids: list[int]) -> list[int]:
     """Drop whole chunks; rows are never deleted one by one, and no other
     table (the rollup in particular) is touched."""
+    table_path, _ = open_table(spark, table_path)
     return [c for c in chunk_ids if remove_chunk(spark, table_path, c)]
 
 
+# --- chunk width -----------------------------------------------------------
+
+def rechunk(spark: SparkSession, table_path: str, width_s: int) -> str:
+    """Give a table chunks of another width; returns the folder that now holds it.
+
+    The rows are written anew to a folder of their own. Only when they are
+    complete do the table's settings point there, so readers see the old chunks or
+    the new ones and keep using the table's first name. The old files stay for
+    readers that have begun; compaction logs of the old chunks don't apply to the new ones.
+    """
+    old, settings = open_table(spark, table_path)
+    new = new_table_dir(spark, settings.table_name or "table")
+    rows = spark.read.option("basePath", old).option("mergeSchema", True).parquet(old).drop(S.CHUNK_COL)
+    write_chunked(rows, new, settings=replace(settings, chunk_width_s=width_s))
+    write_settings(spark, old, replace(settings, root_path=new))
+    return new
+
+
+def chunk_origins(spark: SparkSession, table_path: str, former: TableSettings, as_of) -> DataFrame:
+    """Chunks of a table that had ``former`` settings: their rows, the chunk that held them then,
+    and whether either is old enough to compact."""
+    _, settings = open_table(spark, table_path)
+    limit = to_micros(as_of) // MICROS - settings.compress_after_s
+    old = F.col(S.CHUNK_COL) - F.pmod(F.col(S.CHUNK_COL), F.lit(former.chunk_width_s))
+    return (read_chunked(spark, table_path).groupBy(S.CHUNK_COL).agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.timestamp_seconds(S.CHUNK_COL).alias(S.CHUNK_COL),
+                    F.timestamp_seconds(F.col(S.CHUNK_COL) + settings.chunk_width_s).alias("chunk_end"), "row_count",
+                    F.timestamp_seconds(old).alias("old_chunk_start"),
+                    (old + former.chunk_width_s <= limit).alias("old_compactable"),
+                    (F.col(S.CHUNK_COL) + settings.chunk_width_s <= limit).alias("compactable")))
+
+
+RECHUNK_TABLE_SQL = """
+SELECT time_bucket(INTERVAL '1 hour', time) AS chunk_start,
+       time_bucket(INTERVAL '1 hour', time) + INTERVAL '1 hour' AS chunk_end, count(*) AS row_count,
+       to_timestamp(floor(epoch(time_bucket(INTERVAL '1 hour', time)) / 86400) * 86400) AS old_chunk_start,
+       old_chunk_start + INTERVAL '24 hours' <= TIMESTAMPTZ '2026-03-09 23:00:30+00' AS old_compactable,
+       time_bucket(INTERVAL '1 hour', time) + INTERVAL '1 hour'
+         <= TIMESTAMPTZ '2026-03-09 23:00:30+00' AS compactable
+FROM vehicle_readings WHERE time IS NOT NULL AND vehicle_id IS NOT NULL GROUP BY 1
+"""
+
+
 # --- reconciliation --------------------------------------------------------
 
 def _same(a: str, b: str, rel: float = 1e-9):
@@ -294,37 +351,31 @@ FROM f FULL OUTER JOIN s ON f.bucket = s.bucket AND f.vehicle_id = s.vehicle_id
 
 # --- scheduled maintenance ---------------------------------------------------
 
-def maintain(spark: SparkSession, table_path: str, log_path: str, rollup_path: str, as_of,
-             chunk_width_s: int = HOUR, compress_after_s: int | None = 3600,
-             drop_after_s: int | None = 7 * 86400, refresh_start_s: int | None = 600,
-             refresh_end_s: int | None = 60, rollup_chunk_s: int = HOUR) -> DataFrame:
+def maintain(spark: SparkSession, table_path: str, log_path: str, rollup_path: str, as_of) -> DataFrame:
     """One maintenance pass at ``as_of``: refresh the rollup window from the
-    raw table, compact aged chunks, then drop expired chunks.
+    raw table, compact aged chunks, then drop expired chunks, with the ages and windows
+    that the two tables' own settings name.
 
     Returns every chunk that existed beforehand with its row count and the
     action taken: drop, compact or keep. Chunks about to be dropped are not
     compacted first. With a drop age, a table whose chunks may not be removed
     is refused before anything is written.
     """
-    if drop_after_s is not None:
+    table_path, settings = open_table(spark, table_path)
+    if settings.drop_after_s is not None:
         require_removable(table_path)
+    rollup_path, rolled = ensure_settings(spark, rollup_path, ROLLUP_DEFAULTS)
     before = (read_chunked(spark, table_path)
               .groupBy(F.col(S.CHUNK_COL).alias("chunk_s")).agg(F.count(F.lit(1)).alias("row_count"))
               .checkpoint(eager=True))
-    if refresh_start_s is not None and refresh_end_s is not None:
-        lo, hi = refresh_window(as_of, dt.timedelta(seconds=refresh_start_s),
-                                dt.timedelta(seconds=refresh_end_s))
-        raw = scan(spark, table_path, lo - 1, hi - 1, chunk_width_s)
-        refresh(spark, raw, rollup_path, lo, hi, rollup_chunk_s)
+    if rolled.refresh_start_offset_s is not None and rolled.refresh_end_offset_s is not None:
+        lo, hi = refresh_window(as_of, dt.timedelta(seconds=rolled.refresh_start_offset_s),
+                                dt.timedelta(seconds=rolled.refresh_end_offset_s))
+        refresh(spark, scan(spark, table_path, lo - 1, hi - 1), rollup_path, lo, hi)
     listing = listing_now(spark, table_path)
-    dropping = (expire_plan(spark, table_path, as_of, drop_after_s, chunk_width_s,
-                            listing=listing)
-                if drop_after_s is not None else [])
-    aged = (compaction_plan(spark, table_path, log_path, as_of, compress_after_s, chunk_width_s,
-                            listing=listing)
-            if compress_after_s is not None else [])
-    compacted = sorted(set(aged) - set(dropping))
-    compact(spark, table_path, log_path, compacted, width_s=chunk_width_s, listing=listing)
+    dropping = expire_plan(spark, table_path, as_of, listing)
+    compacted = sorted(set(compaction_plan(spark, table_path, log_path, as_of, listing)) - set(dropping))
+    compact(spark, table_path, log_path, compacted, listing)
     dropped = expire(spark, table_path, dropping)
     action = (F.when(F.col("chunk_s").isin(dropped), "drop")
               .when(F.col("chunk_s").isin(compacted), "compact").otherwise("keep"))

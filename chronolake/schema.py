@@ -118,18 +118,13 @@ def quarantined_readings(df: DataFrame) -> DataFrame:
 def conform(df: DataFrame) -> DataFrame:
     """Fix column order and types of one batch; fail the batch on a missing key.
 
-    The check is an expression inside the plan, so the first task that meets
-    a NULL time or vehicle_id raises and the action writing the batch fails
-    before it commits anything.
+    The check is a filter, which no optimisation removes, so the first task that meets
+    a NULL time or vehicle_id raises and the action fails before it commits
+    anything, also one that needs no column, such as a count.
     """
     fields = {f.name: f.dataType for f in LANDED_SCHEMA.fields}
-    guarded = []
-    for name in READING_COLUMNS:
-        col = F.col(name).cast(fields[name])
-        if name in (TIME, KEY):
-            col = F.when(
-                F.col(name).isNull(),
-                F.raise_error(F.lit(f"reading without {name}: batch rejected")),
-            ).otherwise(col)
-        guarded.append(col.alias(name))
-    return df.select(*guarded)
+    checked = df
+    for name in (TIME, KEY):
+        refused = F.raise_error(F.lit(f"reading without {name}: batch rejected")).cast("boolean")
+        checked = checked.where(F.when(F.col(name).isNull(), refused).otherwise(True))
+    return checked.select(*[F.col(name).cast(fields[name]).alias(name) for name in READING_COLUMNS])

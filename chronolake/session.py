@@ -78,3 +78,11 @@ def new_table_dir(spark: SparkSession, name: str) -> str:
 
 def created_in_run(path: str) -> bool:
     return path.rstrip("/") in _CREATED_IN_RUN
+
+
+def remove_table_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``new_table_dir`` gave to this run, once nothing reads it."""
+    if not created_in_run(path):
+        raise PermissionError(f"{path} was not created by this run")
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

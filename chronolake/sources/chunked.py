@@ -4,7 +4,8 @@ per fixed-width slice of event time.
 Chunks are the unit of pruning, compaction and retention. Range scans add a
 bound on ``chunk_start`` next to the bound on the time column, which is what
 lets Spark skip whole directories (a filter on the time column alone only
-prunes row groups).
+prunes row groups). How wide chunks are is stored with each table (see
+``sources.settings``).
 """
 
 from __future__ import annotations
@@ -15,8 +16,7 @@ from pyspark.sql import types as T
 
 from chronolake import schema as S
 from chronolake.functions.time import MICROS, floor_micros, to_micros, ts_lit, width_micros
-
-HOUR = 3600
+from chronolake.sources.settings import HOUR, TableSettings, ensure_settings, file_system, locate
 
 
 def chunk_start_seconds(col: str = S.TIME, width_s: int = HOUR):
@@ -30,19 +30,27 @@ def with_chunk(df: DataFrame, width_s: int = HOUR, time_col: str = S.TIME) -> Da
     return df.withColumn(S.CHUNK_COL, chunk_start_seconds(time_col, width_s))
 
 
-def write_chunked(df: DataFrame, path: str, width_s: int = HOUR, time_col: str = S.TIME,
+def write_chunked(df: DataFrame, path: str, width_s: int | None = None, time_col: str = S.TIME,
                   mode: str = "append", key_col: str | None = S.KEY,
-                  observation: Observation | None = None) -> None:
+                  observation: Observation | None = None, settings: TableSettings | None = None) -> None:
     """Write rows into their chunks under ``path``.
 
+    A new table stores its settings first: ``settings``, or else ``width_s`` (one hour if
+    not given) and ``time_col``. An existing one keeps its own; asking for another width is an error.
     Range partitioning on (chunk, key, time) keeps the file count near
     ``partitions + chunks`` and splits a hot chunk, or one key's many rows in
     it, over several tasks.
     An ``observation`` counts the rows written; it sits after the shuffle,
     so the sampling pass of range partitioning does not count them again.
     """
-    pushdown_timestamps(df.sparkSession)
-    out = with_chunk(df, width_s, time_col)
+    spark = df.sparkSession
+    pushdown_timestamps(spark)
+    path, settings = ensure_settings(spark, path, settings or TableSettings(
+        time_column=time_col, chunk_width_s=width_s or HOUR))
+    if width_s not in (None, settings.chunk_width_s):
+        raise ValueError(f"{path} has chunks of {settings.chunk_width_s} s, not {width_s} s")
+    time_col = settings.time_column
+    out = with_chunk(df, settings.chunk_width_s, time_col)
     order = [S.CHUNK_COL] + ([key_col] if key_col else []) + [time_col]
     out = out.repartitionByRange(*order)
     if observation is not None:
@@ -62,51 +70,59 @@ def pushdown_timestamps(spark: SparkSession) -> None:
 
 def read_chunked(spark: SparkSession, path: str,
                  file_schema: T.StructType = S.LANDED_FILE_SCHEMA) -> DataFrame:
-    """Read a chunked table with its schema; ``chunk_start`` stays epoch seconds."""
+    """Read a chunked table with its schema; ``chunk_start`` stays epoch seconds.
+
+    A table all of whose chunks are gone has no rows.
+    """
+    path, _ = locate(spark, path)
     return spark.read.schema(file_schema).option("basePath", path).parquet(path)
 
 
-def scan(spark: SparkSession, path: str, start, end, width_s: int = HOUR,
-         time_col: str = S.TIME, file_schema: T.StructType = S.LANDED_FILE_SCHEMA) -> DataFrame:
+def scan(spark: SparkSession, path: str, start, end,
+         file_schema: T.StructType = S.LANDED_FILE_SCHEMA) -> DataFrame:
     """Rows with ``start < time <= end``, reading only chunks overlapping the range.
 
-    The output's ``chunk_start`` is a timestamp.
+    Chunk width and time column are the table's own. In a table without stored
+    settings any earlier chunk may reach into the range, so only later ones are
+    left out. The output's ``chunk_start`` is a timestamp.
     """
-    lo = floor_micros(start, width_s) // MICROS
-    hi = floor_micros(end, width_s) // MICROS
+    path, settings = locate(spark, path)
     df = read_chunked(spark, path, file_schema)
-    df = df.where(F.col(S.CHUNK_COL).between(lo, hi))
+    if settings is None:
+        time_col = next(f.name for f in file_schema.fields if isinstance(f.dataType, T.TimestampType))
+        df = df.where(F.col(S.CHUNK_COL) <= to_micros(end) // MICROS)
+    else:
+        time_col = settings.time_column
+        lo, hi = (floor_micros(t, settings.chunk_width_s) // MICROS for t in (start, end))
+        df = df.where(F.col(S.CHUNK_COL).between(lo, hi))
     df = df.where((F.col(time_col) > ts_lit(start)) & (F.col(time_col) <= ts_lit(end)))
     return df.withColumn(S.CHUNK_COL, F.timestamp_seconds(S.CHUNK_COL))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """Fully qualified form of a path, as Spark's file listings report it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = file_system(spark, path)
     return fs.makeQualified(hpath).toString()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = file_system(spark, path)
     return fs.exists(hpath)
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Storage listing of a table: ``path, size_bytes, modified_at`` per file.
+def list_files(spark: SparkSession, root: str, chunk_ids: list[int] | None = None) -> DataFrame:
+    """Storage listing of a table, or of some of its chunks: ``path, size_bytes, modified_at`` per file.
 
     Uses the binaryFile source without its content column, so only file
     metadata is read; the listing itself is distributed for large tables.
     Hidden files (``_SUCCESS``, ``.crc``) are skipped by the listing.
     """
-    if not path_exists(spark, root):
+    folders = [root] if chunk_ids is None else [f"{root.rstrip('/')}/{S.CHUNK_COL}={c}" for c in chunk_ids]
+    if not folders or not path_exists(spark, root):
         return spark.createDataFrame([], S.CHUNK_FILES_SCHEMA)
     return (spark.read.format("binaryFile")
             .option("recursiveFileLookup", "true")
-            .load(root)
+            .load(folders)
             .select(F.col("path"), F.col("length").alias("size_bytes"),
                     F.col("modificationTime").alias("modified_at")))
 
@@ -166,7 +182,5 @@ def require_removable(root: str) -> None:
 def remove_chunk(spark: SparkSession, root: str, value: int, part_col: str = S.CHUNK_COL) -> bool:
     """Delete one partition directory of a table created by this run."""
     require_removable(root)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{part_col}={int(value)}")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = file_system(spark, f"{root.rstrip('/')}/{part_col}={int(value)}")
     return bool(fs.delete(hpath, True)) if fs.exists(hpath) else False

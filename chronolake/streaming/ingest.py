@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronolake import schema as S
-from chronolake.sources.chunked import HOUR, path_exists, pushdown_timestamps, with_chunk
+from chronolake.plans.maintenance import RAW_DEFAULTS
+from chronolake.sources.chunked import path_exists, pushdown_timestamps, with_chunk
+from chronolake.sources.settings import HOUR, ensure_settings
 
 BATCH_COL = "ingest_batch"
 
@@ -51,10 +54,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[st
 def land_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str | None,
                width_s: int = HOUR, keep_arrival: bool = False) -> tuple[int, int]:
     """Land one micro-batch: valid rows into their chunks, the rest into the
-    quarantine, each exactly once per batch id. Returns both row counts."""
+    quarantine, each exactly once per batch id. Returns both row counts.
+    A new table gets chunks of ``width_s``; an existing one keeps its own."""
     cols = list(S.READINGS_SCHEMA.fieldNames()) if keep_arrival else S.READING_COLUMNS
+    table_path, settings = ensure_settings(batch.sparkSession, table_path, replace(RAW_DEFAULTS, chunk_width_s=width_s))
     landed, held = Observation(f"landed-{batch_id}"), Observation(f"held-{batch_id}")
-    valid = (with_chunk(S.valid_readings(batch).select(*cols), width_s)
+    valid = (with_chunk(S.valid_readings(batch).select(*cols), settings.chunk_width_s)
              .repartitionByRange(S.CHUNK_COL, S.KEY, S.TIME)
              .observe(landed, F.count(F.lit(1)).alias("n")))
     write_batch(valid, table_path, batch_id, [S.CHUNK_COL])

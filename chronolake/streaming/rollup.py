@@ -25,7 +25,8 @@ from chronolake import schema as S
 from chronolake.functions.time import MICROS, floor_micros, to_micros, ts_lit
 from chronolake.operators.rollup import MINUTE, rollup_aggs
 from chronolake.plans.maintenance import read_stored_rollup, refresh
-from chronolake.sources.chunked import HOUR, path_exists
+from chronolake.sources.chunked import path_exists
+from chronolake.sources.settings import HOUR, open_table
 from chronolake.streaming.ingest import (ARRIVED_TABLE_SCHEMA, BATCH_COL, land_batch,
                                          read_arrivals, write_batch)
 from chronolake.streaming.upsert import upsert
@@ -62,7 +63,7 @@ def refresh_through(spark: SparkSession, raw_path: str, rollup_path: str, prev_c
         lo = t_first - start_offset_s * MICROS
     if hi <= lo:
         return
-    chunk_lo = floor_micros(lo, HOUR) // MICROS
+    chunk_lo = floor_micros(lo, open_table(spark, raw_path)[1].chunk_width_s) // MICROS
     bucket_us = F.unix_micros(F.col(S.TIME)) - F.pmod(F.unix_micros(F.col(S.TIME)), F.lit(m))
     seen_by = F.least(bucket_us + F.lit(start_offset_s * MICROS), F.lit(t_last))
     absorbed = (raw.where(F.col(S.CHUNK_COL) >= chunk_lo)
