@@ -61,19 +61,19 @@ def _close(a, b, rel=1e-9):
     return a == b
 
 
-def assert_same(spark_df, expected: pd.DataFrame, ordered_by: list[str] | None = None,
+def assert_same(spark_df, expected: pd.DataFrame, ordered_by: str | None = None,
                 rel: float = 1e-9):
     """Same columns and same multiset of rows; if ``ordered_by`` is given the
-    Spark rows must also come out sorted on those columns."""
+    Spark rows must also come out sorted on that column, descending if its name follows a "-"."""
     got_pd = spark_df.toPandas()
     assert list(got_pd.columns) == list(expected.columns), (list(got_pd.columns),
                                                             list(expected.columns))
     got, exp = rows(got_pd), rows(expected)
     assert len(got) == len(exp), f"{len(got)} rows, expected {len(exp)}"
     if ordered_by:
-        idx = [list(got_pd.columns).index(c) for c in ordered_by]
-        keys = [tuple(r[i] for i in idx) for r in got]
-        assert keys == sorted(keys) or keys == sorted(keys, reverse=True), "rows out of order"
+        at = list(got_pd.columns).index(ordered_by.removeprefix("-"))
+        keys = [_key((r[at],)) for r in got]
+        assert keys == sorted(keys, reverse=ordered_by.startswith("-")), "rows out of order"
     got_s, exp_s = sorted(got, key=_key), sorted(exp, key=_key)
     for g, e in zip(got_s, exp_s):
         assert len(g) == len(e) and all(_close(a, b, rel) for a, b in zip(g, e)), (g, e)

@@ -2,8 +2,10 @@
 the queries care about, with expected values worked out by hand."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from chronolake import schema as S
@@ -93,14 +95,14 @@ def test_refresh_from_empty_takes_only_complete_window_buckets(spark, golden):
 
 def test_chunks_compaction_and_retention_by_whole_chunk(spark, golden):
     table = new_table_dir(spark, "golden_raw")
-    M.land(golden, table)
+    M.land(golden, table, settings=replace(M.RAW_DEFAULTS, drop_after_s=2 * 3600))
     counts = {r.chunk_start: r.n for r in M.landed(spark, table)
               .groupBy("chunk_start").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert [counts[ts(f"{h:02d}:00:00").replace(tzinfo=None)] for h in (7, 8, 9, 10)] == [1, 1, 7, 1]
     log = new_table_dir(spark, "golden_log")
-    chosen = M.compaction_plan(spark, table, log, AS_OF, compress_after_s=3600)
+    chosen = M.compaction_plan(spark, table, log, AS_OF)
     assert chosen == [to_micros(ts("07:00:00")) // 1_000_000, to_micros(ts("08:00:00")) // 1_000_000]
-    dropping = M.expire_plan(spark, table, AS_OF, drop_after_s=2 * 3600)
+    dropping = M.expire_plan(spark, table, AS_OF)
     assert dropping == [to_micros(ts("07:00:00")) // 1_000_000]
     M.expire(spark, table, dropping)
     kept = M.landed(spark, table)
@@ -117,5 +119,5 @@ def test_duplicate_rows_count_twice(golden):
 
 def test_null_key_fails_conform(spark, golden):
     bad = golden.unionByName(golden.limit(1).withColumn("vehicle_id", F.lit(None).cast("long")))
-    with pytest.raises(Exception):
+    with pytest.raises(SparkRuntimeException, match="reading without vehicle_id"):
         S.conform(bad).collect()

@@ -8,7 +8,7 @@ from tests.duck_compare import assert_same, duck
 
 CASES = [
     ("partition_inventory", jobs.partition_inventory, health.PARTITION_INVENTORY_SQL, None),
-    ("chunk_detail", jobs.chunk_detail, health.CHUNK_DETAIL_SQL, ["range_start"]),
+    ("chunk_detail", jobs.chunk_detail, health.CHUNK_DETAIL_SQL, "-range_start"),
     ("table_inventory", jobs.table_inventory, health.TABLE_INVENTORY_SQL, None),
     ("table_health", jobs.table_health, health.TABLE_HEALTH_SQL, None),
     ("compaction_candidates", jobs.compaction_candidates, health.COMPACTION_CANDIDATES_SQL, None),

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from chronolake import jobs
@@ -81,8 +82,10 @@ def test_backfill_counts_half_open_range(spark, odd):
 def test_conform_fails_whole_batch_and_writes_nothing(spark, sf0001):
     readings = jobs.read_readings(spark, sf0001)
     table = new_table_dir(spark, "conform")
-    with pytest.raises(Exception):
+    with pytest.raises(SparkRuntimeException, match="batch rejected"):
         M.append_conformed(readings, table)
+    with pytest.raises(SparkRuntimeException, match="batch rejected"):
+        S.conform(readings).count()
     import os
     local = table.replace("file:", "")
     written = [f for root, _, fs in os.walk(local) for f in fs if f.endswith(".parquet")]
@@ -136,6 +139,20 @@ def test_maintain_tables(spark, sf001):
     assert_same(jobs.maintain_tables(spark, sf001), duck(sf001, M.MAINTAIN_TABLES_SQL))
 
 
+def test_maintenance_changes_what_it_reports(spark, odd):
+    """Dropped chunks are gone, the others hold the same rows, and only the refresh window of the rollup changed."""
+    (table, _), (rollup, _) = jobs._land_fresh(spark, odd), jobs._store_fresh_rollup(spark, odd)
+    log, landed = new_table_dir(spark, "log"), rows(read_chunked(spark, table).toPandas())
+    action = {r["chunk_start"].replace(tzinfo=dt.timezone.utc).timestamp(): r["action"]
+              for r in M.maintain(spark, table, log, rollup, AS_OF).collect()}
+    kept = [r for r in landed if action[r[-1]] != "drop"]
+    assert len(kept) < len(landed)
+    assert sorted(rows(read_chunked(spark, table).toPandas()), key=str) == sorted(kept, key=str)
+    compacted = {r[0].replace(tzinfo=dt.timezone.utc).timestamp() for r in M.read_log(spark, log).select("chunk_start").collect()}
+    assert compacted == {c for c, a in action.items() if a == "compact"}
+    assert_same(M.read_stored_rollup(spark, rollup), duck(odd, M.REFRESH_ROLLUP_SQL))
+
+
 def test_reconcile_rollup(spark, odd):
     assert_same(jobs.reconcile_rollup(spark, odd), duck(odd, M.RECONCILE_ROLLUP_SQL))
 
@@ -171,7 +188,7 @@ def test_compaction_of_a_stream_table_keeps_its_batches(spark, sf0001):
 
 def test_maintain_refuses_foreign_tables_before_writing(spark, sf0001, tmp_path):
     table = str(tmp_path / "table")
-    write_chunked(S.valid_readings(jobs.read_readings(spark, sf0001)), table)
+    write_chunked(S.valid_readings(jobs.read_readings(spark, sf0001)), table, settings=M.RAW_DEFAULTS)
     before = sorted(r.path for r in M.list_files(spark, table).collect())
     with pytest.raises(PermissionError):
         M.maintain(spark, table, str(tmp_path / "log"), str(tmp_path / "rollup"), AS_OF)
