@@ -91,9 +91,16 @@ def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     return (epoch_micros(later) - epoch_micros(earlier)) / F.lit(float(MICROS))
 
 
-def trailing(df: DataFrame, col: str, width, as_of) -> DataFrame:
-    """Rows whose ``col`` is strictly after ``as_of - width``; no upper bound."""
-    return df.where(F.col(col) > ts_lit(to_micros(as_of) - width_micros(width)))
+def trailing(df: DataFrame, col: str, width, as_of=None) -> DataFrame:
+    """Rows whose ``col`` is strictly after ``as_of - width``; no upper bound.
+
+    Without ``as_of`` the window ends when the query runs.
+    """
+    if as_of is None:
+        start = F.timestamp_micros(F.unix_micros(F.current_timestamp()) - width_micros(width))
+    else:
+        start = ts_lit(to_micros(as_of) - width_micros(width))
+    return df.where(F.col(col) > start)
 
 
 def time_range(df: DataFrame, col: str, start, end) -> DataFrame:

@@ -22,7 +22,7 @@ from chronolake.functions.time import floor_micros, to_micros, ts_lit
 from chronolake.plans import (analytics, changes, cleaning, cycle, dashboard, erasure, health, history,
                               maintenance, overheating, places, sequences, usage)
 from chronolake.session import new_table_dir
-from chronolake.sources.chunked import scan
+from chronolake.sources.chunked import scan, write_chunked
 from chronolake.sources.settings import TableSettings
 from chronolake.sources.tables import (read_chunk_files, read_compaction_log, read_managed_tables,
                                        read_readings, read_rollup, read_table)
@@ -117,6 +117,13 @@ def latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.latest_reading(read_readings(spark, data_dir))
 
 
+def last_known_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest reading of each registered vehicle, searched from the newest chunk of a stored table back."""
+    table = new_table_dir(spark, "arrived")
+    write_chunked(S.valid_readings(read_readings(spark, data_dir)), table, settings=maintenance.RAW_DEFAULTS)
+    return analytics.latest_stored(spark, table, read_table(spark, data_dir, "vehicle_registry"))[0]
+
+
 def latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.latest_position(read_readings(spark, data_dir))
 

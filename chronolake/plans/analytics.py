@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chronolake import schema as S
 from chronolake.functions.time import (floor_time, seconds_between, to_micros, ts_lit, utc_date,
                                        width_micros)
 from chronolake.operators.latest import latest_per_key
+from chronolake.sources.chunked import chunk_folders, read_chunked
+from chronolake.sources.settings import open_table
 
 MINUTE, HOUR = 60, 3600
 
@@ -280,6 +283,28 @@ def latest_reading(readings: DataFrame) -> DataFrame:
     return latest_per_key(rows, [S.KEY], order).select(S.KEY, S.TIME, *S.MEASURES)
 
 
+def latest_stored(spark: SparkSession, table_path: str, vehicles: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The latest reading of each given vehicle, and the chunks that had to be read for it.
+
+    The table keeps arrival times. Chunks are searched from the newest back, ever
+    more at a time, for vehicles not found yet, so an active fleet costs a few
+    chunks however long its history is. A vehicle that never reported costs them all.
+    """
+    table_path, _ = open_table(spark, table_path)
+    schema = T.StructType([*S.READINGS_SCHEMA.fields, T.StructField(S.CHUNK_COL, T.LongType())])
+    left, read, step = chunk_folders(spark, table_path), [], 1
+    missing = vehicles.select(S.KEY).where(F.col(S.KEY).isNotNull()).distinct().checkpoint(eager=True)
+    found = latest_reading(spark.createDataFrame([], schema))
+    while left and not missing.isEmpty():
+        now, left = left[:step], left[step:]
+        rows = read_chunked(spark, table_path, schema).where(F.col(S.CHUNK_COL).isin(now))
+        latest = latest_reading(rows.join(missing, S.KEY, "left_semi")).checkpoint(eager=True)
+        found = found.unionByName(latest)
+        missing = missing.join(latest, S.KEY, "left_anti").checkpoint(eager=True)
+        read, step = read + now, 2 * step
+    return found, read
+
+
 LATEST_READING_SQL = """
 SELECT vehicle_id, time, speed_kph, fuel_pct, engine_temp, latitude, longitude FROM (
   SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY time DESC, received_at DESC,
@@ -290,6 +315,10 @@ SELECT vehicle_id, time, speed_kph, fuel_pct, engine_temp, latitude, longitude F
 ) WHERE rn = 1
 """
 
+LAST_KNOWN_READINGS_SQL = f"""
+SELECT * FROM ({LATEST_READING_SQL}) WHERE vehicle_id IN (SELECT vehicle_id FROM vehicle_registry)
+"""
+
 
 def latest_position(readings: DataFrame) -> DataFrame:
     """Each vehicle's last known position, skipping readings without a fix."""

@@ -15,7 +15,7 @@ from chronolake.operators.rollup import MINUTE, bucket_agg, rollup
 HOUR = 3600
 
 
-def avg_speed_raw(readings: DataFrame, as_of, window=dt.timedelta(hours=1)) -> DataFrame:
+def avg_speed_raw(readings: DataFrame, as_of=None, window=dt.timedelta(hours=1)) -> DataFrame:
     """Average speed per minute and vehicle over the trailing window, from raw.
 
     The lower bound is on readings, so the oldest bucket is partial; there is
@@ -36,7 +36,7 @@ ORDER BY bucket DESC
 """
 
 
-def avg_speed_rollup(stored: DataFrame, as_of, window=dt.timedelta(hours=1)) -> DataFrame:
+def avg_speed_rollup(stored: DataFrame, as_of=None, window=dt.timedelta(hours=1)) -> DataFrame:
     """The same series read from stored buckets: the filter is on bucket
     starts, so the bucket holding ``as_of - window`` is left out."""
     return (trailing(stored, "bucket", window, as_of)
@@ -112,7 +112,7 @@ ORDER BY time
 """
 
 
-def recent_count(readings: DataFrame, as_of, window=dt.timedelta(minutes=5)) -> DataFrame:
+def recent_count(readings: DataFrame, as_of=None, window=dt.timedelta(minutes=5)) -> DataFrame:
     """Number of valid readings after ``as_of - window``; one row, 0 if none."""
     rows = trailing(S.valid_readings(readings), S.TIME, window, as_of)
     return rows.agg(F.count(F.lit(1)).alias("count"))

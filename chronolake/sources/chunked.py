@@ -127,6 +127,15 @@ def list_files(spark: SparkSession, root: str, chunk_ids: list[int] | None = Non
                     F.col("modificationTime").alias("modified_at")))
 
 
+def chunk_folders(spark: SparkSession, root: str) -> list[int]:
+    """Ids of a table's chunks, newest first, from the names of its folders."""
+    fs, folder = file_system(spark, root)
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    prefix = f"{S.CHUNK_COL}="
+    ids = [n.removeprefix(prefix) for n in names if n.startswith(prefix)]
+    return sorted((int(i) for i in ids if i.removeprefix("-").isdigit()), reverse=True)
+
+
 def partition_columns(listing: DataFrame) -> list[str]:
     """Partition columns of a table, outermost first, from one data file's path."""
     row = listing.where(F.col("path").rlike(CHUNK_DIR_PATTERN) & F.col("path").endswith(".parquet")).first()

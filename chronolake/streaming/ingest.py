@@ -5,13 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronolake import schema as S
 from chronolake.plans.maintenance import RAW_DEFAULTS
-from chronolake.sources.chunked import path_exists, pushdown_timestamps, with_chunk
+from chronolake.sources.chunked import pushdown_timestamps, with_chunk
 from chronolake.sources.settings import HOUR, ensure_settings
 
 BATCH_COL = "ingest_batch"
@@ -25,7 +25,6 @@ QUARANTINE_SCHEMA = T.StructType(S.READINGS_SCHEMA.fields + [T.StructField(BATCH
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("landed_rows", T.LongType()),
     T.StructField("quarantined_rows", T.LongType()),
-    T.StructField("cumulative_rows", T.LongType()),
     T.StructField("started_at", T.TimestampType()),
     T.StructField("finished_at", T.TimestampType()),
     T.StructField(BATCH_COL, T.LongType()),
@@ -71,19 +70,9 @@ def land_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path
     return int(landed.get["n"]), n_held
 
 
-def _previous_total(spark: SparkSession, progress_path: str, batch_id: int) -> int:
-    if not path_exists(spark, progress_path):
-        return 0
-    prev = (spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path)
-            .where(F.col(BATCH_COL) < batch_id)
-            .orderBy(F.col(BATCH_COL).desc()).limit(1).collect())
-    return int(prev[0]["cumulative_rows"]) if prev else 0
-
-
 def record_progress(spark: SparkSession, progress_path: str, batch_id: int, landed: int,
                     held: int, started: dt.datetime) -> None:
-    total = _previous_total(spark, progress_path, batch_id) + landed
-    row = (landed, held, total, started, dt.datetime.now(dt.timezone.utc), batch_id)
+    row = (landed, held, started, dt.datetime.now(dt.timezone.utc), batch_id)
     write_batch(spark.createDataFrame([row], PROGRESS_SCHEMA).drop(BATCH_COL),
                 progress_path, batch_id, [])
 
@@ -125,11 +114,15 @@ def read_stream_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def ingest_progress(spark: SparkSession, progress_path: str) -> DataFrame:
-    """Per micro-batch: rows landed, cumulative rows and rows per second."""
+    """Per micro-batch: rows landed, cumulative rows and rows per second.
+
+    Totals are summed here, over one row per batch, so that no batch has to read the log.
+    """
+    so_far = Window.orderBy(BATCH_COL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seconds = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / F.lit(1e6)
     return (spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path)
             .select(F.col(BATCH_COL).alias("batch_id"), "landed_rows", "quarantined_rows",
-                    "cumulative_rows", seconds.alias("seconds"),
+                    F.sum("landed_rows").over(so_far).alias("cumulative_rows"), seconds.alias("seconds"),
                     (F.col("landed_rows") / F.greatest(seconds, F.lit(1e-3))).alias("rows_per_second"))
             .orderBy("batch_id"))
 

@@ -2,8 +2,9 @@
 
 Each trigger lands the micro-batch, refreshes the stored rollup from the previous
 batch's arrival clock to its own, and rewrites the four panel tables: speed series and fleet
-temperature trend from the rollup, recent reading count and low-fuel alert
-from the raw table.
+temperature trend from the rollup, the recent reading count from the newest raw
+chunks, and the low-fuel alert from its last result and the batch. No trigger reads
+the whole raw table.
 """
 
 from __future__ import annotations
@@ -13,21 +14,29 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronolake.functions.time import MICROS, to_micros
+from chronolake import schema as S
+from chronolake.functions.time import MICROS, floor_micros, to_micros
 from chronolake.plans import dashboard
 from chronolake.plans.maintenance import read_stored_rollup
-from chronolake.sources.chunked import HOUR, path_exists
+from chronolake.sources.chunked import path_exists
+from chronolake.sources.settings import HOUR, open_table
 from chronolake.streaming.ingest import ARRIVED_TABLE_SCHEMA, land_batch, read_arrivals, write_batch
 from chronolake.streaming.rollup import clock_before, refresh_through
 
-PANELS = ["speed_series", "max_temp_series", "recent_count", "low_fuel_alert"]
+ALERT_COLUMNS = ["vehicle_id", "time", "fuel_pct"]
+
+
+EVALUATED_SCHEMA = "panel string, rows bigint, batch_id bigint, evaluated_at timestamp"
 
 
 def panel_results(spark: SparkSession, raw_path: str, rollup_path: str, now_us: int,
-                  rollup_chunk_s: int = HOUR) -> dict[str, DataFrame]:
-    """The four panels at instant ``now_us`` over the raw and rollup tables."""
-    raw = spark.read.schema(ARRIVED_TABLE_SCHEMA).option("basePath", raw_path).parquet(raw_path)
+                  low_fuel: DataFrame) -> dict[str, DataFrame]:
+    """The four panels at instant ``now_us``. ``low_fuel`` holds the readings of the last alert and the new ones."""
     hour = 3600 * MICROS
+    # Later chunks stay in: readings stamped ahead count as recent.
+    newest = floor_micros(now_us - hour, open_table(spark, raw_path)[1].chunk_width_s) // MICROS
+    raw = (spark.read.schema(ARRIVED_TABLE_SCHEMA).option("basePath", raw_path).parquet(raw_path)
+           .where(F.col(S.CHUNK_COL) >= newest))
     stored = read_stored_rollup(spark, rollup_path) if path_exists(spark, rollup_path) \
         else spark.createDataFrame([], "bucket timestamp, vehicle_id bigint, avg_speed double, "
                                    "max_speed double, avg_engine_temp double, "
@@ -36,7 +45,7 @@ def panel_results(spark: SparkSession, raw_path: str, rollup_path: str, now_us:
         "speed_series": dashboard.speed_series(stored, now_us - hour, now_us),
         "max_temp_series": dashboard.max_temp_series(stored, now_us - hour, now_us),
         "recent_count": dashboard.recent_count(raw, now_us),
-        "low_fuel_alert": dashboard.low_fuel_alert(raw),
+        "low_fuel_alert": dashboard.low_fuel_alert(low_fuel),
     }
 
 
@@ -51,8 +60,8 @@ def live_panels(spark: SparkSession, source: str, raw_path: str, rollup_path: st
         batch = batch.persist()
         land_batch(batch, batch_id, raw_path, None, keep_arrival=True)
         oldest, newest = batch.agg(F.min("received_at"), F.max("received_at")).first()
-        batch.unpersist()
         if newest is None:
+            batch.unpersist()
             return
         before = clock_before(spark, clock_path, batch_id)
         now = to_micros(newest if before is None else max(before, newest))
@@ -62,9 +71,19 @@ def live_panels(spark: SparkSession, source: str, raw_path: str, rollup_path: st
                         rollup_chunk_s=rollup_chunk_s)
         stamp = F.lit(dt.datetime.fromtimestamp(now / MICROS, dt.timezone.utc))
         write_batch(spark.range(1).select(stamp.alias("clock")), clock_path, batch_id, [])
-        for name, df in panel_results(spark, raw_path, rollup_path, now, rollup_chunk_s).items():
+        low_fuel = batch.select(*ALERT_COLUMNS)
+        if path_exists(spark, f"{panels_path}/low_fuel_alert"):
+            low_fuel = low_fuel.unionByName(spark.read.parquet(f"{panels_path}/low_fuel_alert").select(*ALERT_COLUMNS))
+        evaluated = []
+        for name, df in panel_results(spark, raw_path, rollup_path, now, low_fuel).items():
+            # A panel may read its last result, so the new one is complete before that goes.
+            df = df.checkpoint(eager=True)
+            evaluated.append((name, df.count(), batch_id))
             (df.withColumn("evaluated_at", stamp).withColumn("batch_id", F.lit(batch_id))
                .write.mode("overwrite").parquet(f"{panels_path}/{name}"))
+        (spark.createDataFrame(evaluated, "panel string, rows bigint, batch_id bigint").withColumn("evaluated_at", stamp)
+         .write.mode("overwrite").parquet(f"{panels_path}/evaluated"))
+        batch.unpersist()
 
     writer = (read_arrivals(spark, source, max_files_per_trigger).writeStream
               .foreachBatch(each_batch).option("checkpointLocation", checkpoint))
@@ -78,18 +97,6 @@ def live_panels(spark: SparkSession, source: str, raw_path: str, rollup_path: st
 
 def read_panels(spark: SparkSession, panels_path: str) -> DataFrame:
     """One row per panel: rows in its latest result, batch and evaluation time."""
-    parts = []
-    for name in PANELS:
-        path = f"{panels_path}/{name}"
-        if path_exists(spark, path):
-            parts.append(spark.read.parquet(path)
-                         .agg(F.count(F.lit(1)).alias("rows"), F.max("batch_id").alias("batch_id"),
-                              F.max("evaluated_at").alias("evaluated_at"))
-                         .select(F.lit(name).alias("panel"), "rows", "batch_id", "evaluated_at"))
-    if not parts:
-        return spark.createDataFrame([], "panel string, rows bigint, batch_id int, "
-                                     "evaluated_at timestamp")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if not path_exists(spark, f"{panels_path}/evaluated"):
+        return spark.createDataFrame([], EVALUATED_SCHEMA)
+    return spark.read.schema(EVALUATED_SCHEMA).parquet(f"{panels_path}/evaluated")

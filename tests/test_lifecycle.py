@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from chronolake import jobs
 from chronolake import schema as S
-from chronolake.plans import changes, cycle, erasure, history
+from chronolake.plans import analytics, changes, cycle, dashboard, erasure, history
 from chronolake.plans import maintenance as M
 from chronolake.session import new_table_dir
-from chronolake.sources.chunked import list_files, read_chunked, scan, write_chunked
+from chronolake.sources.chunked import chunk_folders, list_files, read_chunked, scan, write_chunked
 from chronolake.sources.settings import (TableSettings, ensure_settings, locate, open_table, stored_settings,
                                          table_list, write_settings)
 from tests.duck_compare import assert_same, duck, rows
@@ -140,7 +140,7 @@ def test_refresh_without_new_rows_writes_nothing(spark, arrived):
     M.land(valid, raw)
     changes.record_changes(valid, log, end)
     changes.restate(spark, raw, rollup, log, restated, end, end, None)
-    assert_same(M.read_stored_rollup(spark, rollup), duck(arrived, jobs.dashboard.ROLLUP_1MIN_SQL))
+    assert_same(M.read_stored_rollup(spark, rollup), duck(arrived, dashboard.ROLLUP_1MIN_SQL))
     files = stored_files(spark, raw, rollup)
     changes.record_changes(valid.limit(0), log, end + HOUR_US)
     changes.restate(spark, raw, rollup, log, restated, end + HOUR_US, end + HOUR_US, end)
@@ -178,3 +178,22 @@ def test_fleet_history_from_stored_minutes(spark, odd):
                      F.count_if(F.col("speed_kph") <= F.col("found")).alias("upto")).collect())
         assert near and all(r["below"] + 1 <= q * r["n"] + 0.02 * r["n"] + 1 and r["upto"] >= q * r["n"] - 0.02 * r["n"] - 1
                             and r["upto"] > r["below"] for r in near)
+
+
+def test_latest_readings_from_the_newest_chunks(spark, arrived, odd):
+    assert_same(jobs.last_known_readings(spark, odd), duck(odd, analytics.LAST_KNOWN_READINGS_SQL))
+    table = new_table_dir(spark, "arrived")
+    write_chunked(S.valid_readings(jobs.read_readings(spark, arrived)), table)
+    want = {r["vehicle_id"]: r for r in jobs.latest_reading(spark, arrived).collect()}
+    for vehicles, chunks in (([1], 1), ([1, 3], 3), ([3, 4], len(chunk_folders(spark, table)))):
+        found, read = analytics.latest_stored(spark, table, spark.createDataFrame([(v,) for v in vehicles], "vehicle_id long"))
+        assert {r["vehicle_id"]: r for r in found.collect()} == {v: want[v] for v in vehicles if v in want}
+        assert len(read) == chunks
+
+
+def test_windows_end_now_by_default(spark):
+    ago = lambda minutes: dt.datetime.now(UTC) - dt.timedelta(minutes=minutes)
+    rows_ = [(ago(m), 1, 50.0, 1.0, 90.0, 1.0, 1.0, ago(m)) for m in (1, 4, 7, 50, 70)]
+    readings = spark.createDataFrame(rows_, S.READINGS_SCHEMA)
+    assert dashboard.recent_count(readings).first()[0] == 2
+    assert dashboard.avg_speed_raw(readings).count() == 4

@@ -15,7 +15,7 @@ from chronolake.plans import analytics, dashboard, maintenance
 from chronolake.session import new_table_dir
 from chronolake.sources.tables import read_readings
 from chronolake.streaming import ingest, rollup, state
-from chronolake.streaming.panels import live_panels
+from chronolake.streaming.panels import live_panels, read_panels
 from tests.duck_compare import assert_same, duck
 
 
@@ -123,3 +123,6 @@ def test_panels_cover_the_hour_of_a_long_batch(spark, sf0001):
     live_panels(spark, source, raw, rollup, clock, out, checkpoint, processing_time=None)
     # The last two minutes are not complete yet.
     assert spark.read.parquet(f"{out}/speed_series").count() == 58
+    panels = {r["panel"]: r for r in read_panels(spark, out).collect()}
+    assert panels["speed_series"]["rows"] == 58 and panels["recent_count"]["rows"] == 1
+    assert len(panels) == 4 and all(r["evaluated_at"] is not None for r in panels.values())    # also of empty ones
