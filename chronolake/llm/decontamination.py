@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronolake.llm.storage import stored
+from chronolake.llm.storage import stored, unused
 from chronolake.llm.words import IS_ALNUM_WORD, U64, Words, mix, split_words, text_slices, texts_as_binary
 
 WINDOW_WORDS = 10
@@ -175,4 +175,5 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, name: str = "found",
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows of ``docs`` without any benchmark passage, columns unchanged."""
-    return find_passages(docs, benchmark, "_found").filter(F.size("_found.spans") == 0).drop("_found")
+    name, = unused(docs, "_found")
+    return find_passages(docs, benchmark, name).filter(F.size(f"{name}.spans") == 0).drop(name)

@@ -1,10 +1,10 @@
 """Document rates that bring a corpus to target token totals by domain.
 
 A classifier learned from a labelled table gives each document a share in every
-domain. Projected gradient descent then fits one non-negative rate per
-document, so that the expected tokens of each domain match the targets while
-rates stay near 1. A document's rate depends only on its own shares and the
-gaps seen so far, so each step is one sum over the corpus and no rates are kept.
+domain. Projected gradient steps then fit one non-negative rate per document, so that
+the expected tokens of each domain match the targets. Each step moves every rate
+against the gradient of the squared gaps, which depends only on the document's
+own shares; so a step is one sum over the corpus and no rates are kept.
 """
 
 from __future__ import annotations
@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronolake.llm.storage import stored
+from chronolake.llm.storage import stored, unused
 from chronolake.llm.toxicity import BITS, features
 from chronolake.llm.words import IS_SPACED_WORD, split_words, text_slices, texts_as_binary
 
 LABELLED_ROWS = 3_000       # most labelled texts that the classifier learns from
-STEPS = 20
-NEARNESS = 0.02             # pull of each rate towards 1
+TOLERANCE = 0.002           # share of a domain's target by which it may miss it
+SHORTEST = 1e-3             # part of a step below which there is no use in trying
 SOFTNESS = 0.8              # power of the text's length by which evidence is discounted
 
 
@@ -64,12 +64,9 @@ def count_tokens(texts: pa.Array) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.int64), *counts])
 
 
-def rates_after(shares: np.ndarray, slopes: list[np.ndarray], step: float, least: float) -> np.ndarray:
-    """Rates after gradient steps with the given slope per domain, kept at or above ``least``."""
-    rate = np.full(len(shares), max(1.0, least))
-    for slope in slopes:
-        rate = np.maximum(rate - step * (shares @ slope + NEARNESS * (rate - 1)), least)
-    return rate
+def rates_after(shares: np.ndarray, moves: np.ndarray, least: float) -> np.ndarray:
+    """Rates after the summed gradient steps of each domain, projected to ``least`` or more."""
+    return np.maximum(1 - shares @ moves, least)
 
 
 def even_out(tokens: np.ndarray, power: float = 0.7) -> np.ndarray:
@@ -91,10 +88,12 @@ def learn_domains(texts: DataFrame, labelled: DataFrame, most: int = LABELLED_RO
 
 
 def fit_rates(table: DataFrame, size: int, targets=even_out, least: float = 0.0,
-              steps: int = STEPS) -> tuple[list[np.ndarray], float]:
-    """Slopes and step width for ``rates_after``, from ``tokens`` and ``shares`` in ``size`` domains.
+              tolerance: float = TOLERANCE) -> tuple[np.ndarray, np.ndarray]:
+    """Moves for ``rates_after``, from ``tokens`` and ``shares`` in ``size`` domains, and the gaps that remain.
 
     ``targets`` maps the tokens now in each domain (in name order) to the tokens wanted.
+    A gap is what a domain has beyond its target, as a share of it. Steps go on until all gaps are
+    within ``tolerance``, or until none makes them smaller: then the targets can't be met.
     """
     def total(weigh) -> np.ndarray:
         """Sum over documents of a row of numbers for each."""
@@ -105,32 +104,47 @@ def fit_rates(table: DataFrame, size: int, targets=even_out, least: float = 0.0,
                 yield pa.RecordBatch.from_arrays([np.arange(len(sums)), sums], ["place", "value"])
         rows = (table.mapInArrow(partial, "place long, value double").groupBy("place")
                 .agg(F.sum("value").alias("value")).orderBy("place").collect())
-        return np.array([r["value"] for r in rows]) if rows else np.zeros(size)
-
-    now = total(lambda n, p: n @ p)
-    wanted = np.maximum(targets(now), 1e-9)
-    gram = total(lambda n, p: ((p * n[:, None]).T @ p).reshape(-1)).reshape(size, size)
-    # Gaps count relative to the target, so small domains converge as fast as large ones.
-    scale = np.sqrt(wanted)
-    step = 1 / (np.linalg.eigvalsh(gram / scale / scale[:, None]).max() + NEARNESS)
-    slopes: list[np.ndarray] = []
-    for _ in range(steps):
-        have = total(lambda n, p: (n * rates_after(p, slopes, step, least)) @ p)
-        slopes.append((have - wanted) / wanted)
-        if len(slopes) > 1 and np.abs(slopes[-1] - slopes[-2]).max() < 1e-3:
-            break
-    return slopes, step
+        return np.array([r["value"] for r in rows]) if rows else np.zeros(size + size * size)
+
+    def measure(moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of each domain, and how they answer to moves: rates held at ``least`` don't."""
+        def weigh(tokens: np.ndarray, shares: np.ndarray) -> np.ndarray:
+            free = shares[1 - shares @ moves >= least]
+            weight = tokens[1 - shares @ moves >= least]
+            return np.concatenate([(tokens * rates_after(shares, moves, least)) @ shares,
+                                   ((free * weight[:, None]).T @ free).reshape(-1)])
+        sums = total(weigh)
+        return sums[:size], sums[size:].reshape(size, size)
+
+    moves = np.zeros(size)
+    have, answer = measure(moves)
+    wanted = np.maximum(targets(total(lambda n, p: n @ p) if least > 1 else have), 1e-9)
+    gaps, length = (have - wanted) / wanted, 1.0
+    while np.abs(gaps).max(initial=0) > tolerance and length > SHORTEST:
+        # The gradient is scaled by the answer, in units of the targets, so that small domains get there
+        # as fast. Domains that don't answer any more are left alone.
+        scale = np.sqrt(wanted)
+        step = np.linalg.lstsq(answer / scale / scale[:, None], gaps * scale, rcond=1e-6)[0] / scale
+        have, after = measure(moves + length * step)
+        new = (have - wanted) / wanted
+        if (new ** 2).sum() < (gaps ** 2).sum():
+            moves, gaps, answer, length = moves + length * step, new, after, min(2 * length, 1.0)
+        else:
+            length /= 4
+    return moves, gaps
 
 
 CLASSIFIED = "struct<tokens:bigint, shares:array<double>>"
-RATED = "struct<tokens:bigint, domain:string, share:double, rate:double>"
+RATED = "struct<tokens:bigint, domain:string, share:double, rate:double, gap:double>"
 
 
 def rated_documents(docs: DataFrame, labelled: DataFrame, targets=even_out, least: float = 0.0,
                     name: str = "mix") -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) with a column ``name``: tokens, likeliest domain, its share, and the rate.
+    """``docs`` (``doc_id``, ``text``) with a column ``name``: tokens, likeliest domain, its share, the rate, and the domain's gap.
 
-    Rates are at or above ``least`` and bring the domains to ``targets`` tokens.
+    Rates are at or above ``least`` and bring the domains to ``targets`` tokens. ``gap`` is by what
+    share of its target the domain still misses it: near 0 unless the targets can't be met.
+    Null and empty texts have no tokens and the commonest domains' shares.
     An existing column of that name is replaced. Without labelled texts, rates are 1.
     """
     texts = docs.select("doc_id", F.expr(texts_as_binary()).alias("text"))
@@ -140,7 +154,7 @@ def rated_documents(docs: DataFrame, labelled: DataFrame, targets=even_out, leas
         nothing = F.lit(None)
         return docs.withColumn(name, F.struct(
             tokens.alias("tokens"), nothing.cast("string").alias("domain"), nothing.cast("double").alias("share"),
-            F.lit(1.0).alias("rate")))
+            F.lit(1.0).alias("rate"), nothing.cast("double").alias("gap")))
     names, size = np.array(domains.names, object), len(domains.names)
 
     def classify(text: pa.Array) -> pa.Array:
@@ -151,15 +165,16 @@ def rated_documents(docs: DataFrame, labelled: DataFrame, targets=even_out, leas
     # Texts are classified once; the steps and the rates start from the stored shares.
     table = stored(docs.withColumn(name, F.arrow_udf(classify, CLASSIFIED)(F.expr(texts_as_binary()))),
                    "domain_shares")
-    slopes, step = fit_rates(table.select(F.col(name)["tokens"].alias("tokens"), F.col(name)["shares"].alias("shares")),
-                             size, targets, least)
+    moves, gaps = fit_rates(table.select(F.col(name)["tokens"].alias("tokens"), F.col(name)["shares"].alias("shares")),
+                            size, targets, least)
 
     def rate(classified: pa.Array) -> pa.Array:
         shares = classified.field("shares").flatten().to_numpy().reshape(-1, size)
         return pa.StructArray.from_arrays(
             [classified.field("tokens"), pa.array(names[shares.argmax(axis=1)], pa.string()),
-             pa.array(shares.max(axis=1, initial=0)), pa.array(rates_after(shares, slopes, step, least))],
-            ["tokens", "domain", "share", "rate"])
+             pa.array(shares.max(axis=1, initial=0)), pa.array(rates_after(shares, moves, least)),
+             pa.array(gaps[shares.argmax(axis=1)])],
+            ["tokens", "domain", "share", "rate", "gap"])
 
     return table.withColumn(name, F.arrow_udf(rate, RATED).asNondeterministic()(F.col(name)))
 
@@ -175,6 +190,6 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets=even_out, least:
 
     With ``least`` at 1 every document stays and small domains are repeated.
     """
-    rated = rated_documents(docs, labelled, targets, least, "_mix").withColumn("_copies", copies("_mix.rate"))
-    return rated.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).drop(
-        "_mix", "_copies", "_copy")
+    mix, copy = unused(docs, "_mix", "_copy")
+    rated = rated_documents(docs, labelled, targets, least, mix)
+    return rated.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies(f"{mix}.rate")))).drop(mix, copy)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronolake.llm.storage import numbered, stored
+from chronolake.llm.storage import numbered, stored, unused
 
 SHARDS = 24
 ROW_BYTES = 8       # what a document takes besides its text
@@ -97,10 +97,12 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, capacity: int | None
 
     Needs ``text``. Equal texts share a shard; an empty table stays empty.
     """
-    docs = docs.drop("shard").withColumn("_key", text_key())
-    placed = stored(shard_groups(docs.select(F.col("_key").alias("group_key"), text_size().alias("size")),
+    docs = docs.drop("shard")
+    key, = unused(docs, "_key")
+    docs = docs.withColumn(key, text_key())
+    placed = stored(shard_groups(docs.select(F.col(key).alias("group_key"), text_size().alias("size")),
                                  shards, capacity), "shards")
-    return docs.join(placed, docs["_key"] == placed["group_key"]).drop("_key", "group_key")
+    return docs.join(placed.withColumnRenamed("group_key", key), key).drop(key)
 
 
 def slots(rows: DataFrame, order: list) -> DataFrame:

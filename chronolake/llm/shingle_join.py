@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronolake.llm.components import components
-from chronolake.llm.storage import stored
+from chronolake.llm.storage import stored, unused
 from chronolake.llm.words import (IS_SPACED_WORD, U64, mix, shingles, split_words, text_slices,
                                   texts_as_binary)
 
@@ -282,18 +282,19 @@ def keep_one_of_each(docs: DataFrame, ngram_words: int = NGRAM_WORDS, percent: i
     The row with the smallest ``doc_id`` stays; among rows with that id, one.
     Null and wordless texts all stay.
     """
-    docs = docs.withColumn("_text", F.xxhash64("text"))
+    text, doc_id, key, n = unused(docs, "_text", "_id", "_key", "_n")
+    docs = docs.withColumn(text, F.xxhash64("text"))
     groups = similar_documents(docs, ngram_words, percent).filter("n_shingles > 0")
     rows = groups.groupBy("root", "doc_id", "text_key").agg(F.count("*").alias("n"))
     kept = stored(rows.groupBy("root").agg(F.min(F.struct("doc_id", "text_key", "n")).alias("row"))
-                  .select(F.col("row.doc_id").alias("_id"), F.col("row.text_key").alias("_key"),
-                          F.col("row.n").alias("_n")), "kept")
+                  .select(F.col("row.doc_id").alias(doc_id), F.col("row.text_key").alias(key),
+                          F.col("row.n").alias(n)), "kept")
     keys = F.broadcast(kept) if kept.count() <= BROADCAST_ROWS else kept
-    found = docs.join(keys, docs["doc_id"].eqNullSafe(F.col("_id")) & (docs["_text"] == F.col("_key")), "left")
+    found = docs.join(keys, docs["doc_id"].eqNullSafe(F.col(doc_id)) & (docs[text] == F.col(key)), "left")
     wordless = F.coalesce(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(True))
-    chosen = found.filter(F.col("_n").isNotNull() | wordless)
-    if not kept.filter("_n > 1").isEmpty():
+    chosen = found.filter(F.col(n).isNotNull() | wordless)
+    if not kept.filter(F.col(n) > 1).isEmpty():
         # Only rows that the table repeats need sorting out.
-        many = F.coalesce(F.col("_n"), F.lit(1)) > 1
-        chosen = chosen.filter(~many).unionByName(chosen.filter(many).dropDuplicates(["_id", "_key"]))
-    return chosen.drop("_text", "_id", "_key", "_n")
+        many = F.coalesce(F.col(n), F.lit(1)) > 1
+        chosen = chosen.filter(~many).unionByName(chosen.filter(many).dropDuplicates([doc_id, key]))
+    return chosen.drop(text, doc_id, key, n)

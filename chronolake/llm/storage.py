@@ -1,4 +1,4 @@
-"""Tables that cut lineage, and row numbers over sorted rows."""
+"""Tables that cut lineage, free column names, and row numbers over sorted rows."""
 
 from __future__ import annotations
 
@@ -20,6 +20,16 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def unused(frame: DataFrame, *names: str) -> list[str]:
+    """The names, each lengthened until no column of ``frame`` has it."""
+    taken, found = {c.lower() for c in frame.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        found.append(name)
+    return found
+
+
 def numbered(frame: DataFrame, order: list, name: str = "position") -> DataFrame:
     """``frame`` with gapless row numbers from 0 in the order of ``order``.
 

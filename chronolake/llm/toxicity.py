@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronolake.llm.storage import unused
 from chronolake.llm.words import (BYTE_CODES, IS_ALNUM_WORD, U64, mix, split_words, text_slices,
                                   texts_as_binary)
 
@@ -21,6 +22,8 @@ BEGINNINGS = (4, 5)         # bytes of a word's beginning that are features too
 TOXIC_ROWS = 2_500          # most confirmed toxic texts to learn from
 OTHER_ROWS = 6_000         # most unlabelled texts to learn from
 EPOCHS = 60
+LOST, MISSED = 0.005, 0.02   # shares of labelled clean and toxic texts that may be taken for the other
+TOXIC, CLEAN, UNKNOWN = 1, 0, -1
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,23 +80,35 @@ def train(toxic: pa.Array, others: pa.Array, prior: float, epochs: int = EPOCHS)
     speed, speed_bias = np.zeros(len(useful)), 0.0
     for _ in range(epochs):
         p1, p0 = sigmoid(sums(weights, f1, n1) + bias), sigmoid(sums(weights, f0, n0) + bias)
-        clean = -np.log(1 - p0 + 1e-12).mean() + prior * np.log(1 - p1 + 1e-12).mean()
+        negative = -np.log(1 - p0 + 1e-12).mean() + prior * np.log(1 - p1 + 1e-12).mean()
         # Gradients by text: toxic texts as toxic, and the clean part unless it is negative.
         g1, g0 = -prior * (1 - p1) / len(p1), np.zeros(len(p0))
-        if clean >= 0:
+        if negative >= 0:
             g1, g0 = g1 - prior * p1 / len(p1), p0 / max(len(p0), 1)
         slope = np.bincount(f1, np.repeat(g1, n1), len(useful)) + 1e-5 * weights
         slope += np.bincount(f0, np.repeat(g0, n0), len(useful))
         speed, speed_bias = 0.9 * speed - 20 * step * slope, 0.9 * speed_bias - 2 * (g1.sum() + g0.sum())
         weights, bias = weights + speed, bias + speed_bias
-    # No more of the unlabelled texts may count as toxic than the prior expects.
-    if len(n0):
-        bias -= max(float(np.quantile(sums(weights, f0, n0) + bias, 1 - prior)), 0.0)
     full = np.zeros(1 << BITS, np.float32)
     full[useful] = weights
     return full, float(bias)
 
 
+def learn_weights(texts: pa.Array, kind: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
+    """Weights and bias from texts that are TOXIC, CLEAN or UNKNOWN; the last two are trained on alike.
+
+    Labelled texts correct the bias, as the prior may be wrong for the corpus: few of the clean
+    ones may score as toxic (LOST) and, as far as that allows, few of the toxic ones as clean (MISSED).
+    How many texts of the corpus are toxic doesn't matter for that.
+    """
+    toxic, clean = (texts.filter(pa.array(kind == k)) for k in (TOXIC, CLEAN))
+    weights, bias = train(toxic, texts.filter(pa.array(kind != TOXIC)), prior)
+    if len(clean):
+        low, high = (np.quantile(sums(weights, *features(t)) + bias, q) for t, q in ((clean, 1 - LOST), (toxic, MISSED)))
+        bias -= max(low, min(high, 0.0))
+    return weights, float(bias)
+
+
 def fit(docs: DataFrame, labels: DataFrame, learn: Column | None = None, toxic_rows: int = TOXIC_ROWS,
         other_rows: int = OTHER_ROWS):
     """A column function that scores texts, learned from ``docs`` and ``labels``.
@@ -101,7 +116,8 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column | None = None, toxic_r
     ``labels`` has ``doc_id`` and ``toxic``; ``learn`` limits the rows to learn
     from. At most ``toxic_rows`` confirmed toxic texts and ``other_rows`` texts
     taken as unlabelled are drawn, by a hash of their ids. The class prior is
-    the toxic share of the labelled rows. Without toxic labels or documents every score is 0.
+    the toxic share of the labelled rows. Texts labelled as clean among the latter settle
+    which score means 0.5. Without toxic labels or documents every score is 0.
     """
     learn = F.lit(True) if learn is None else learn
     marks = (labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id")
@@ -115,12 +131,14 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column | None = None, toxic_r
     chosen = marks.filter("toxic = 1").orderBy(order, "doc_id").limit(toxic_rows)
     # Unlabelled texts come from all learnable rows, toxic ones included.
     pool = docs.filter(learn & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-    others = pool.orderBy(order, "doc_id").limit(other_rows).withColumn("toxic", F.lit(0))
+    others = pool.orderBy(order, "doc_id").limit(other_rows).join(
+        marks.withColumnRenamed("toxic", "label"), "doc_id", "left").select(
+            "doc_id", F.when(F.col("label") == 0, CLEAN).otherwise(UNKNOWN).alias("toxic"))
     drawn = F.broadcast(chosen.select("doc_id", "toxic").unionByName(others.select("doc_id", "toxic")))
     rows = docs.select("doc_id", F.expr(texts_as_binary()).alias("text")).join(drawn, "doc_id").toArrow()
-    toxic = np.array(rows["toxic"].to_pylist()) == 1
+    kind = rows["toxic"].to_numpy()
     texts = rows["text"].combine_chunks().cast(pa.large_binary())
-    weights, bias = train(texts.filter(pa.array(toxic)), texts.filter(pa.array(~toxic)), prior)
+    weights, bias = learn_weights(texts, kind, prior)
 
     def score(text: pa.Array) -> pa.Array:
         return pa.array(sigmoid(sums(weights, *features(text)) + bias))
@@ -136,4 +154,5 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> Da
     Null and empty texts have no features and are kept.
     """
     score = fit(docs, labels)
-    return docs.withColumn("_score", score("text")).filter(F.col("_score") < threshold).drop("_score")
+    name, = unused(docs, "_score")
+    return docs.withColumn(name, score("text")).filter(F.col(name) < threshold).drop(name)

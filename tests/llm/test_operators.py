@@ -179,6 +179,52 @@ def test_toxicity(spark, empty):
     assert toxicity.drop_toxic(empty, labels).count() == 0
 
 
+def test_toxic_texts_may_be_commoner_than_their_labels(spark):
+    """A tenth of the labelled texts is toxic, but a fifth of all: most of them must still be found."""
+    toxic = lambda i: i % 10 == 0 or (i >= 2000 and i % 10 in (3, 6))
+    words = lambda i: " ".join(f"w{n}" for n in np.random.default_rng(i).integers(0, 300, 60))
+    docs = spark.createDataFrame([(i, words(i) + (" zorgface grubnik snurdle" if toxic(i) else "")) for i in range(4000)],
+                                 "doc_id long, text string").repartition(4)
+    labels = spark.createDataFrame([(i, int(toxic(i))) for i in range(2000)], "doc_id long, toxic int")
+    left = {r["doc_id"] for r in toxicity.drop_toxic(docs, labels).select("doc_id").collect()}
+    held_out = [i for i in range(2000, 4000) if toxic(i)]
+    assert len(left & set(held_out)) < 0.05 * len(held_out)
+    assert len(left) > 0.98 * sum(not toxic(i) for i in range(4000))
+
+
+@pytest.mark.parametrize("least", [0.0, 1.0])
+def test_a_rare_domain_grows_twentyfold(spark, least):
+    """Two domains with words of their own; the rare one holds one text in two hundred."""
+    rows = [(i, " ".join(f"{'ab'[i % 200 == 0]}{n}" for n in np.random.default_rng(i).integers(0, 50, 40))) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    labels = docs.select("doc_id", F.substring("text", 1, 1).alias("domain"))
+    rated = mixing.rated_documents(docs, labels, lambda now: now * np.array([1, 20]), least).select("mix.*")
+    got = {r["domain"]: r for r in rated.groupBy("domain").agg(F.sum("tokens").alias("now"), F.max(F.abs("gap")).alias("gap"),
+                                                                F.sum(F.col("tokens") * F.col("rate")).alias("mixed")).collect()}
+    assert got["b"]["mixed"] / got["b"]["now"] == pytest.approx(20, rel=0.02) and got["b"]["gap"] <= mixing.TOLERANCE
+    assert got["a"]["mixed"] / got["a"]["now"] == pytest.approx(1, rel=0.01)
+
+
+def test_targets_out_of_reach_leave_a_gap(spark):
+    """No rate below 1 is allowed, so a domain can't be halved."""
+    table = spark.createDataFrame([(10, [1.0, 0.0]), (10, [0.0, 1.0])], "tokens long, shares array<double>")
+    _, gaps = mixing.fit_rates(table, 2, lambda now: now * np.array([0.5, 3]), 1.0)
+    assert gaps[0] == pytest.approx(1) and abs(gaps[1]) < 0.01
+
+
+def test_stages_keep_columns_with_the_names_they_use(spark):
+    names = ["_id", "_key", "_n", "_text", "_score", "_found", "_mix", "_copies", "_copy", "group_key", "position"]
+    docs = spark.createDataFrame([(i, prose(i, 20), *range(i, i + len(names))) for i in range(20)],
+                                 "doc_id long, text string, " + ", ".join(f"`{n}` int" for n in names))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"), F.lit("x").alias("domain"))
+    items = docs.filter("doc_id = 3").select(F.col("doc_id").alias("item_id"), "text")
+    want = {r["doc_id"]: r for r in docs.collect()}
+    for kept in (shingle_join.keep_one_of_each(docs), decontamination.drop_contaminated(docs, items), mixing.mix_documents(docs, labels),
+                 toxicity.drop_toxic(docs, labels), sharding.shard_documents(docs).drop("shard").select(docs.columns)):
+        assert kept.columns == docs.columns
+        assert all(r == want[r["doc_id"]] for r in kept.collect())
+
+
 def test_mixing_meets_targets(spark, empty):
     """Two made-up domains with words of their own, one nine times the other."""
     rows = [(i, " ".join(f"{'ab'[i % 10 == 0]}{n}" for n in np.random.default_rng(i).integers(0, 50, 40)))
