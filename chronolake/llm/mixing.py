@@ -22,7 +22,8 @@ from chronolake.llm.words import IS_SPACED_WORD, split_words, text_slices, texts
 
 LABELLED_ROWS = 3_000       # most labelled texts that the classifier learns from
 TOLERANCE = 0.002           # share of a domain's target by which it may miss it
-SHORTEST = 1e-3             # part of a step below which there is no use in trying
+SHORTEST = 0.02             # part of a step below which there is no use in trying
+PROGRESS = 0.05             # least part of the squared gaps that a step has to remove
 SOFTNESS = 0.8              # power of the text's length by which evidence is discounted
 
 
@@ -93,7 +94,7 @@ def fit_rates(table: DataFrame, size: int, targets=even_out, least: float = 0.0,
 
     ``targets`` maps the tokens now in each domain (in name order) to the tokens wanted.
     A gap is what a domain has beyond its target, as a share of it. Steps go on until all gaps are
-    within ``tolerance``, or until none makes them smaller: then the targets can't be met.
+    within ``tolerance``, or until none makes them notably smaller: then the targets can't be met.
     """
     def total(weigh) -> np.ndarray:
         """Sum over documents of a row of numbers for each."""
@@ -127,7 +128,7 @@ def fit_rates(table: DataFrame, size: int, targets=even_out, least: float = 0.0,
         step = np.linalg.lstsq(answer / scale / scale[:, None], gaps * scale, rcond=1e-6)[0] / scale
         have, after = measure(moves + length * step)
         new = (have - wanted) / wanted
-        if (new ** 2).sum() < (gaps ** 2).sum():
+        if (new ** 2).sum() < (1 - PROGRESS) * (gaps ** 2).sum():
             moves, gaps, answer, length = moves + length * step, new, after, min(2 * length, 1.0)
         else:
             length /= 4
