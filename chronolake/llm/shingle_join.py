@@ -32,6 +32,7 @@ from chronolake.llm.words import (IS_SPACED_WORD, U64, mix, shingles, split_word
 
 NGRAM_WORDS = 5
 PERCENT = 75
+COUNTED_EIGHTHS = 3             # n-grams looked up in other texts; a quarter at least must be to settle a text
 BLOCK_NGRAMS = 2_000_000        # n-grams of a block that one task compares
 BATCH_NGRAMS = 500_000          # n-grams after which a task hands its rows on
 CENTRE_QUERIES = 8              # queries among which a block's centre is chosen
@@ -64,8 +65,8 @@ def _sizes(size: int):
     return sizes
 
 
-def _half_of_ngrams(size: int):
-    """(n-gram, set) rows for the n-grams in the lower half of the hash range.
+def _counted_ngrams(size: int):
+    """(n-gram, set) rows for the n-grams in the lowest COUNTED_EIGHTHS of the hash range.
 
     A rule over the hashes keeps the same n-grams in every document, so those
     found once there are found once anywhere.
@@ -74,7 +75,7 @@ def _half_of_ngrams(size: int):
         for batch in batches:
             grams, ids, held = [], [], 0
             for _, ngrams in ngram_sets(batch["text"], size):
-                low = ngrams[:np.searchsorted(ngrams, U64(1 << 63))].view(np.int64)
+                low = ngrams[:np.searchsorted(ngrams, U64(COUNTED_EIGHTHS << 61))].view(np.int64)
                 grams.append(low)
                 ids.append(np.full(len(low), set_id(ngrams)))
                 held += len(low)
@@ -201,7 +202,7 @@ def _joined(percent: int):
 
 def _candidates(docs: DataFrame, sized: DataFrame, size: int, percent: int) -> DataFrame:
     """``set_id``, ``ngrams`` of the sets that may have a partner other than their equals."""
-    single = (docs.select("text").mapInArrow(_half_of_ngrams(size), "ngram long, set_id long")
+    single = (docs.select("text").mapInArrow(_counted_ngrams(size), "ngram long, set_id long")
               .groupBy("ngram").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other"))
               .filter("set_id = other").groupBy("set_id").agg(F.count("*").alias("single")))
     left = (sized.filter("n_shingles > 0")
