@@ -43,6 +43,7 @@ BLOCK_INDEX = np.dtype([("offset", "<u8"), ("low", "<u4"), ("width", "u1"), ("ex
 DOC_INDEX = np.dtype([("doc_id", "<i8"), ("is_null", "u1"), ("tokens", "<u8")])
 READ_TOKENS = 1 << 20
 CACHED_PIECES = 1_000_000
+MARKS = "!#$%&*+,-./:;=?@"      # without those that letters may follow as one token
 
 
 def pack(values: np.ndarray, width: int) -> np.ndarray:
@@ -114,24 +115,32 @@ def decode_blocks(data: bytes, index: np.ndarray) -> np.ndarray:
 
 
 class Pieces(dict):
-    """Ids (as bytes) of text pieces that follow a single blank.
+    """Ids (as bytes) of text pieces that follow a single blank, or start with their line break.
 
-    Byte-level tokenizers never join characters across a lone blank between
-    words, so each distinct piece is encoded once and looked up afterwards.
+    Byte-level tokenizers never join characters across a lone blank or line
+    break between words, nor letters and marks. So each distinct word and row
+    of marks is encoded once and looked up afterwards.
     """
 
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
-        self.marks = {mark: self.encode(mark) for mark in ",."}
+        # Strings that stand for one id wherever they occur, also within words.
+        self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, np.uint32).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        if piece[-1:] in self.marks and piece[:-1].isalpha():
-            ids = self[piece[:-1]] + self.marks[piece[-1]]
+        line, _, rest = piece.rpartition("\n")
+        word = piece.rstrip(MARKS)
+        if line and rest[:1].isalnum() and (line[-1].isalnum() or line[-1] in MARKS):
+            ids = self[line] + self["\n" + rest]
+        elif word != piece and word.removeprefix("\n").isalpha():
+            ids = self[word] + self[" " + piece[len(word):]]
+        elif piece[:1] in ("\n", " "):
+            ids = self.encode(piece.removeprefix(" "))      # marks after a word have no blank before them
         else:
             ids = self.encode(" " + piece)
         self[piece] = ids
@@ -145,6 +154,8 @@ _LONE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 
 def encode_text(text: str, pieces: Pieces) -> bytes:
     """Token ids of a whole text, exactly as the tokenizer gives them."""
+    if any(token in text for token in pieces.special):
+        return pieces.encode(text)
     first, *rest = _LONE_BLANK.split(text) if _BLANK_RUN.search(text) else text.split(" ")
     return pieces.encode(first) + b"".join(map(pieces.__getitem__, rest))
 
@@ -153,9 +164,7 @@ def _pieces(vocabulary: str) -> Pieces:
     if vocabulary not in _PIECES:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks in parallel
         from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_file(vocabulary)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        _PIECES[vocabulary] = Pieces(tokenizer)
+        _PIECES[vocabulary] = Pieces(Tokenizer.from_file(vocabulary))
     return _PIECES[vocabulary]
 
 
