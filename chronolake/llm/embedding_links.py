@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chronolake.llm.components import components
 from chronolake.llm.storage import stored
 
-TREES = 6
+LEAST_TREES = 6
 SPILL = 0.015           # half width of the band that goes to both sides of a cut
 LEAF_ROWS = 400         # vectors of the whole table that a leaf should hold
 SAMPLE_ROWS = 65_536    # most vectors that the trees are fitted to
@@ -147,7 +147,12 @@ def _linker(width: int, least: float):
     return link
 
 
-def linked_vectors(vectors: DataFrame, least: float = LEAST_COSINE, trees: int = TREES,
+def tree_count(vectors: int, leaf_rows: int) -> int:
+    """Trees that keep the share of missed pairs level: each further cut parts some more."""
+    return max(LEAST_TREES, int(np.ceil(1.2 * np.log2(max(vectors / leaf_rows, 1)))))
+
+
+def linked_vectors(vectors: DataFrame, least: float = LEAST_COSINE, trees: int | None = None,
                    spill: float = SPILL, leaf_rows: int = LEAF_ROWS, sample_rows: int = SAMPLE_ROWS,
                    part_rows: int = PART_ROWS) -> DataFrame:
     """One row per row of ``vectors``: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
@@ -158,7 +163,8 @@ def linked_vectors(vectors: DataFrame, least: float = LEAST_COSINE, trees: int =
     ``kept`` marks that vector. Null, empty and zero vectors and those with
     null or non-finite components have no links. Equal vectors are compared
     once. Links are never wrong; a few may be missing, as pairs are found only
-    where some tree keeps them together.
+    where some tree keeps them together. Without ``trees``, their number grows
+    with the depth that the table needs.
     """
     values = F.col("embedding").cast("array<double>")
     usable = F.coalesce((F.size(values) > 0) & ~F.exists(
@@ -176,7 +182,8 @@ def linked_vectors(vectors: DataFrame, least: float = LEAST_COSINE, trees: int =
     # A draw by hash: the same vectors in every run.
     sample = groups.orderBy("group").limit(sample_rows).select("embedding").toArrow()["embedding"].combine_chunks()
     sample, rng = unit_rows(sample, width), np.random.default_rng(7)
-    forest = [Tree(sample, leaf_rows * len(sample) / count, spill, rng) for _ in range(trees)]
+    forest = [Tree(sample, leaf_rows * len(sample) / count, spill, rng)
+              for _ in range(trees or tree_count(count, leaf_rows))]
     placed = stored(groups.mapInArrow(
         _placer(forest, width), "group long, embedding array<double>, copies long, leaves array<long>"), "leaves")
 
