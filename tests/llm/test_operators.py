@@ -314,3 +314,42 @@ def test_licences(spark):
     assert got == {"a/LICENSE": "MIT", "a/b/x.py": "MIT", "a/b/y.py": "MIT", "a/b/z.py": "Apache-2.0", "c/x.py": None,
                    None: None, "a/b/c/COPYING": "GPL-3.0", "a/b/c/d/x.py": "GPL-3.0"}
     assert licenses.scan_licences(files.limit(0)).count() == 0
+
+
+def test_standard_licence_headers(spark):
+    gpl = ("/*\n * Copyright (C) 2020 A. Writer\n *\n * This program is free software{} you can redistribute it and/or modify\n"
+           " * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation{} either "
+           "version {} of the License, or\n * (at your option) any later version.\n */\nint main() {{}}")
+    bsd = ("Copyright (c) 2020, A. Writer\n\nRedistribution and use in source and binary forms, with or without\nmodification, "
+           "are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain "
+           "the above copyright notice.\n")
+    files = spark.createDataFrame([
+        ("1.c", gpl.format(":", ",", 3), "GPL-3.0"), ("2.c", gpl.format(";", ";", 2), "GPL-2.0"),
+        ("3.js", "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL "
+                 "was not distributed with this\n// file, You can obtain one at https://mozilla.org/MPL/2.0/.\n", "MPL-2.0"),
+        ("4.h", "/* SPDX-License-Identifier: GPL-2.0-only */\nint x;", "GPL-2.0"),
+        ("5.py", "# SPDX-License-Identifier: LGPL-2.1-or-later\n", "LGPL-2.1"), ("6.py", "# SPDX-License-Identifier: ISC\n", None),
+        ("old/COPYING", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n"
+                        " Copyright (C) 1989, 1991 Free Software Foundation, Inc.\n", "GPL-2.0"),
+        ("old/a/b.c", "int y;", "GPL-2.0"), ("old/a/b.c", "int y;", "GPL-2.0"), ("two/LICENSE", bsd, "BSD-2-Clause"),
+        ("three/LICENSE", bsd + "\n3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to "
+         "endorse or promote products derived from\n   this software without specific prior written permission.\n", "BSD-3-Clause"),
+        ("long.txt", "the words of a long text " * 50_000, None)], "path string, text string, licence string")
+    got = [(r["path"], r["licence"]) for r in licenses.scan_licences(files).collect()]
+    assert sorted(got, key=str) == sorted(((r["path"], r["licence"]) for r in files.collect()), key=str)
+
+
+def test_texts_encode_as_the_tokenizer_does():
+    from tokenizers import Tokenizer
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, pieces = Tokenizer.from_file(vocabulary), token_files._pieces(vocabulary)
+    parts = ["ab", "Ça", "x1", "'s", "\n", "\n", " ", " ", "  ", ".", ",", "$$", "\t", "日本", "<|endoftext|>", "!?", "\r\n", "_"]
+    rng = np.random.default_rng(3)
+    for size in rng.integers(0, 12, 3000):
+        text = "".join(rng.choice(parts, size))
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert token_files.encode_text(text, pieces) == np.array(ids, "<u4").tobytes(), text
+
+
+def test_larger_tables_get_more_trees():
+    assert [embedding_links.tree_count(n, 400) for n in (1, 10_000, 1_000_000, 3_000_000)] == [6, 6, 14, 16]
