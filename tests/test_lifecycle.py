@@ -108,6 +108,17 @@ def test_nightly_cycle(spark, arrived):
     assert_same(jobs.nightly_cycle(spark, arrived), duck(arrived, cycle.NIGHTLY_CYCLE_SQL))
 
 
+def test_cycle_reads_each_day_alone(spark, arrived, capsys):
+    readings = jobs.read_readings(spark, arrived)
+    days = list(jobs._arrival_days(spark, arrived))
+    for end, arrivals in days:
+        received = readings.where((F.unix_micros("received_at") >= end - jobs.DAY_US) & (F.unix_micros("received_at") < end))
+        assert arrivals.columns == received.columns
+        assert arrivals.exceptAll(received).isEmpty() and received.exceptAll(arrivals).isEmpty()
+        arrivals.explain()
+        assert "(day#" in (plan := capsys.readouterr().out) and f"= {end // jobs.DAY_US - 1})" in plan.split("PartitionFilters: ")[1]
+
+
 def test_cycle_keeps_summaries_and_can_be_repeated(spark, arrived):
     names = cycle.CycleTables.__dataclass_fields__
     tables = cycle.CycleTables(**{name: new_table_dir(spark, name) for name in names})
