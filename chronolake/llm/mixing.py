@@ -46,7 +46,11 @@ class Domains:
         self.prior = np.log(np.bincount(np.searchsorted(self.names, labels)) / len(labels))
 
     def shares(self, texts: pa.Array) -> np.ndarray:
-        """Posterior share of every domain in each text."""
+        """Posterior share of every domain in each text. Memory is bounded by a slice of the texts, not by all."""
+        return np.concatenate([np.zeros((0, len(self.names))), *(
+            self._shares(texts.slice(low, high - low)) for low, high, _, _ in text_slices(texts))])
+
+    def _shares(self, texts: pa.Array) -> np.ndarray:
         found, counts = features(texts)
         found = self.column[found]
         ends = np.cumsum(counts)

@@ -1,9 +1,11 @@
 """Corpus operators on small rows made up for these tests, odd ones included."""
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +36,18 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def test_domain_shares_take_texts_in_slices():
+    texts = pa.array([prose(i, 400) for i in range(4_000)]).cast(pa.binary())
+    domains = mixing.Domains(texts[:200], ["a", "b"] * 100)
+    tracemalloc.start()
+    shares = domains.shares(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50 << 20
+    assert np.allclose(shares[-5:], domains.shares(texts[-5:])) and shares.shape == (4_000, 2)
+    assert domains.shares(texts[:0]).shape == (0, 2)
+
+
 def test_pack_round_trip():
     rng = np.random.default_rng(0)
     for width in (0, 1, 7, 16, 31):
