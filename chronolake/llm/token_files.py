@@ -22,6 +22,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -129,10 +130,13 @@ class Pieces(dict):
         self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, np.uint32).tobytes()
+        # For a word's few ids an array is several times faster to make than one of numpy.
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
+        if piece.isalnum():
+            ids = self[piece] = self.encode(" " + piece)
+            return ids
         line, _, rest = piece.rpartition("\n")
         word = piece.rstrip(MARKS)
         if line and rest[:1].isalnum() and (line[-1].isalnum() or line[-1] in MARKS):
