@@ -146,6 +146,14 @@ def test_suffix_tree_scores(docs, empty):
     assert all(r["n_known"] == 0 for r in suffix_tree.score_texts(docs, F.lit(True)).collect())
 
 
+def test_suffix_tree_sieves_are_as_large_as_their_rows_need(spark):
+    codes = suffix_tree.mix(np.arange(1, 2001, dtype=np.uint64))
+    bits = suffix_tree.sieve(spark.createDataFrame([(int(c),) for c in codes[:1000].view(np.int64)], "code long"))
+    assert bits.nbytes <= 1 << 14
+    assert suffix_tree._passes(bits, codes[:1000]).all()
+    assert suffix_tree._passes(bits, codes[1000:]).mean() < 0.05
+
+
 def test_suffix_tree_keeps_seldom_contexts(spark):
     """A word that tells the next one in five texts still does so among millions of other tokens."""
     pairs = [(i, f"key{i % 40} door{i % 40} ") for i in range(240)]
