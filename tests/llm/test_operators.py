@@ -1,5 +1,6 @@
 """Corpus operators on small rows made up for these tests, odd ones included."""
 
+import collections
 import os
 import tracemalloc
 import zlib
@@ -154,6 +155,29 @@ def test_suffix_tree_sieves_are_as_large_as_their_rows_need(spark):
     assert suffix_tree._passes(bits, codes[1000:]).mean() < 0.05
 
 
+def test_suffix_tree_counts_several_lengths_in_repeated_passages(spark):
+    numbers = np.random.default_rng(5)
+    shared = [f"w{i}" for i in range(12)]
+    texts = [[*(f"x{i}" for i in numbers.integers(0, 99, 9)), *shared[numbers.integers(0, 4):], f"y{i % 3}"]
+             for i in range(40)]
+    found = collections.Counter(
+        tuple(run) for text in texts for line in [["", *text, ""]]
+        for length in range(1, 9) for run in (line[i:i + length] for i in range(len(line) - length + 1)))
+    frame = spark.createDataFrame([(" ".join(text),) for text in texts], "text string").repartition(3)
+    (_, _, runs), = suffix_tree.runs_in(pa.array([" ".join(text) for text in texts]))
+    ends = np.flatnonzero(runs.place >= 3)
+    codes, n = np.unique(runs.codes(ends, 4), return_counts=True)
+    sieves = [suffix_tree.sieve(spark.createDataFrame([(int(c),) for c in codes[n >= least].view(np.int64)], "code long"))
+              for least in (4, 2)]
+    step = suffix_tree.Step(4, 4, *sieves)
+    passages = suffix_tree.repeated_passages(frame, step)
+    assert sum(len(r["passage"]) for r in passages.collect()) < 8 * len(runs.tokens)
+    for source in (frame, passages):
+        counted = collections.Counter((r["length"], r["n"]) for r in suffix_tree.count_runs(source, step)
+                                      .filter("n >= 4").collect())
+        assert counted == collections.Counter((len(run), n) for run, n in found.items() if len(run) > 4 and n >= 4)
+
+
 def test_suffix_tree_keeps_seldom_contexts(spark):
     """A word that tells the next one in five texts still does so among millions of other tokens."""
     pairs = [(i, f"key{i % 40} door{i % 40} ") for i in range(240)]
