@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chronolake.llm import (decontamination, embedding_links, licenses, mixing, repeated_passages,
                             sharding, shingle_join, suffix_tree, token_files, toxicity)
+from chronolake.session import work_root
 
 SCHEMA = "doc_id long, text string, lang string, shard int, found string"
 
@@ -191,6 +192,17 @@ def test_suffix_tree_keeps_seldom_contexts(spark):
                for i, r in whole.items())
 
 
+def test_suffix_tree_removes_tables_on_the_way(spark):
+    """Only two words together tell the next one. Of all tables, those that the result reads stay."""
+    docs = spark.createDataFrame(
+        [(i, f"{'ab'[i % 2]} then {'xy'[i % 2]}") for i in range(200)] + [(200, "a then y")], "doc_id long, text string")
+    root = work_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    score = {r["doc_id"]: r["score"] for r in suffix_tree.score_texts(docs, F.col("doc_id").isin(0, 200)).collect()}
+    assert score[0] > score[200] + 2
+    assert {name.rsplit("-", 1)[0] for name in set(os.listdir(root)) - before} == {"runs", "scored"}
+
+
 def test_shards(docs, empty):
     placed = sharding.shard_documents(docs, 3)
     rows = placed.collect()
