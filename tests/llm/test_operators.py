@@ -2,6 +2,7 @@
 
 import collections
 import os
+import pickle
 import tracemalloc
 import zlib
 
@@ -154,6 +155,9 @@ def test_suffix_tree_sieves_are_as_large_as_their_rows_need(spark):
     assert bits.nbytes <= 1 << 14
     assert suffix_tree._passes(bits, codes[:1000]).all()
     assert suffix_tree._passes(bits, codes[1000:]).mean() < 0.05
+    step = suffix_tree.Step(1, 1, bits, bits)
+    sent = pickle.dumps(step)
+    assert len(sent) < bits.nbytes and (pickle.loads(sent).tails == bits).all()
 
 
 def test_suffix_tree_counts_several_lengths_in_repeated_passages(spark):
